@@ -21,8 +21,13 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
+#: Layout version of the written tables. Maintained tables resume from their stored state, so a
+#: change in how a table is computed gets a new version folder instead of resuming older state.
+TABLE_LAYOUT = "v2"
+
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "aitlens",
                   extra: dict[str, str] | None = None) -> SparkSession:
@@ -63,7 +68,7 @@ def table_root(spark: SparkSession, base_dir: str) -> str:
     Each input folder gets its own subfolder, so runs over different inputs never mix partitions.
     """
     key = os.path.basename(os.path.normpath(base_dir)) or "input"
-    return f"{work_dir(spark)}/tables/{key}"
+    return f"{work_dir(spark)}/aitlens-tables/{TABLE_LAYOUT}/{key}"
 
 
 def materialize(df):
