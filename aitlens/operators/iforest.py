@@ -74,37 +74,55 @@ def average_path_length(m) -> np.ndarray:
 
 
 def _grow_tree(x: np.ndarray, rng: np.random.Generator, max_depth: int):
-    """Grow one isolation tree; arrays indexed by node (feature -1 marks a leaf)."""
-    feature, threshold, left, right, leaf_path = [], [], [], [], []
-    stack = [(np.arange(x.shape[0]), 0, -1, False)]
-    while stack:
-        rows, depth, parent, is_right = stack.pop()
-        node = len(feature)
-        feature.append(-1)
-        threshold.append(0.0)
-        left.append(-1)
-        right.append(-1)
-        leaf_path.append(0.0)
-        if parent >= 0:
-            (right if is_right else left)[parent] = node
-        sub = x[rows]
-        split = None
-        if depth < max_depth and rows.size > 1:
-            spans = sub.max(axis=0) - sub.min(axis=0)
-            candidates = np.flatnonzero(spans > 0)
-            if candidates.size:
-                f = int(candidates[rng.integers(candidates.size)])
-                lo, hi = sub[:, f].min(), sub[:, f].max()
-                split = (f, float(rng.uniform(lo, hi)))
-        if split is None:
-            leaf_path[node] = depth + float(average_path_length(rows.size))
-            continue
-        f, t = split
-        feature[node], threshold[node] = f, t
-        go_left = sub[:, f] < t
-        stack.append((rows[~go_left], depth + 1, node, True))
-        stack.append((rows[go_left], depth + 1, node, False))
-    return feature, threshold, left, right, leaf_path
+    """Grow one isolation tree level by level; arrays indexed by node (feature -1 marks a leaf).
+
+    All nodes of a depth are split together: per-node feature ranges come from ``reduceat`` over the
+    samples sorted by node, so the cost is a few array operations per level, not per node.
+    """
+    n = x.shape[0]
+    cap = 2 * max(n, 1) + 1
+    feature = np.full(cap, -1, dtype=np.int64)
+    threshold = np.zeros(cap)
+    left = np.full(cap, -1, dtype=np.int64)
+    right = np.full(cap, -1, dtype=np.int64)
+    leaf_path = np.zeros(cap)
+    n_nodes = 1
+    node_of = np.zeros(n, dtype=np.int64)
+    active = np.arange(n)
+    for depth in range(max_depth + 1):
+        if active.size == 0:
+            break
+        order = active[np.argsort(node_of[active], kind="stable")]
+        nodes, starts, sizes = np.unique(node_of[order], return_index=True, return_counts=True)
+        xs = x[order]
+        mins = np.minimum.reduceat(xs, starts, axis=0)
+        spans = np.maximum.reduceat(xs, starts, axis=0) - mins
+        cand = spans > 0
+        n_cand = cand.sum(axis=1)
+        r_feat = rng.random(nodes.size)
+        r_cut = rng.random(nodes.size)
+        split = (n_cand > 0) & (sizes > 1) & (depth < max_depth)
+        leaf_path[nodes[~split]] = depth + average_path_length(sizes[~split])
+        if not split.any():
+            break
+        pick = np.minimum((r_feat * n_cand).astype(np.int64), np.maximum(n_cand - 1, 0))
+        chosen = np.argmax(cand & ((np.cumsum(cand, axis=1) - 1) == pick[:, None]), axis=1)
+        rows = np.arange(nodes.size)
+        cut = mins[rows, chosen] + r_cut * spans[rows, chosen]
+        sn = nodes[split]
+        k = sn.size
+        feature[sn] = chosen[split]
+        threshold[sn] = cut[split]
+        left[sn] = n_nodes + 2 * np.arange(k)
+        right[sn] = n_nodes + 2 * np.arange(k) + 1
+        n_nodes += 2 * k
+        moving = active[feature[node_of[active]] >= 0]
+        cur = node_of[moving]
+        go_left = x[moving, feature[cur]] < threshold[cur]
+        node_of[moving] = np.where(go_left, left[cur], right[cur])
+        active = moving
+    return (feature[:n_nodes].tolist(), threshold[:n_nodes].tolist(), left[:n_nodes].tolist(),
+            right[:n_nodes].tolist(), leaf_path[:n_nodes].tolist())
 
 
 def _fit_session(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -169,11 +187,10 @@ def subsample(features: DataFrame, n_trees: int = N_TREES, max_samples: int = MA
     psi = F.least(F.col("_n"), F.lit(max_samples))
     margin = psi + F.lit(10.0) * F.sqrt(psi.cast("double")) + F.lit(20.0)
     keep = F.least(F.lit(1.0), margin / F.col("_n"))
-    trees = F.filter(F.sequence(F.lit(0), F.lit(n_trees - 1)),
-                     lambda t: _unit_hash(F.lit(seed), t, F.col("session_id"), F.col("row_no")) < F.col("_keep"))
     d = (features.join(n, "session_id").withColumn("_psi", psi.cast("long")).withColumn("_keep", keep)
-         .withColumn("tree_id", F.explode(trees))
-         .withColumn("_u", _unit_hash(F.lit(seed), F.col("tree_id"), F.col("session_id"), F.col("row_no"))))
+         .withColumn("tree_id", F.explode(F.sequence(F.lit(0), F.lit(n_trees - 1))))
+         .withColumn("_u", _unit_hash(F.lit(seed), F.col("tree_id"), F.col("session_id"), F.col("row_no")))
+         .filter(F.col("_u") < F.col("_keep")))
     rank = F.row_number().over(Window.partitionBy("session_id", "tree_id").orderBy("_u", "row_no"))
     return (d.withColumn("_r", rank).filter(F.col("_r") <= F.col("_psi"))
             .withColumn("_tree_seed", F.xxhash64(F.lit(seed), F.lit("tree"), F.col("session_id"), F.col("tree_id")))
@@ -187,14 +204,19 @@ def fit(features: DataFrame, n_trees: int = N_TREES, max_samples: int = MAX_SAMP
     group per session is bounded.
     """
     rows = subsample(features, n_trees, max_samples, seed)
-    return rows.groupBy("session_id").applyInPandas(_fit_session, MODEL_SCHEMA)
+    # Explicit hash partitioning keeps the Python work spread over all cores; adaptive execution would
+    # otherwise merge these small-but-CPU-heavy partitions into one or two.
+    parts = max(1, rows.sparkSession.sparkContext.defaultParallelism * 2)
+    return rows.repartition(parts, "session_id").groupBy("session_id").applyInPandas(_fit_session, MODEL_SCHEMA)
 
 
 def score(features: DataFrame, model: DataFrame, chunk: int = SCORE_CHUNK) -> DataFrame:
     """Isolation score of every sample, scoring bounded chunks of each session."""
+    parts = max(1, features.sparkSession.sparkContext.defaultParallelism * 2)
     samples = features.withColumn("_chunk", F.floor(F.col("row_no") / F.lit(chunk)))
     chunks = features.select("session_id", F.floor(F.col("row_no") / F.lit(chunk)).alias("_chunk")).distinct()
-    forest = model.join(chunks, "session_id")
+    forest = model.join(chunks, "session_id").repartition(parts, "session_id", "_chunk")
+    samples = samples.repartition(parts, "session_id", "_chunk")
     return (samples.groupBy("session_id", "_chunk")
             .cogroup(forest.groupBy("session_id", "_chunk"))
             .applyInPandas(lambda a, b: _score_group(a, b), SCORE_SCHEMA))

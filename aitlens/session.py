@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -72,11 +73,13 @@ def table_root(spark: SparkSession, base_dir: str) -> str:
 
 
 def materialize(df):
-    """Persist ``df`` to the shared checkpoint folder and return it with its lineage cut.
+    """Write ``df`` as a staging table in the shared work folder and return it read back.
 
     Used at the boundaries of derived tables (samples, log events, detector rows, text vectors) that
-    several later steps read; it keeps plans short and survives the loss of executors, unlike
-    caching in executor memory.
+    several later steps read. The plan runs once, lineage is cut, and the staged files survive the
+    loss of executors (unlike executor-memory caching).
     """
-    work_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{work_dir(spark)}/aitlens-stage/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
