@@ -183,26 +183,86 @@ def detect_anomalies(spark: SparkSession, base_dir: str) -> DataFrame:
                       "iso_score", F.coalesce("iso_outlier", F.lit(False)).alias("iso_outlier"))
 
 
-# DuckDB statement of the limit classification, used by the tests as an independent check.
-LIMIT_CLASSIFY_SQL = """
-WITH s AS (
-  SELECT session_id, row_no, min(ts) AS ts, any_value(eps_bus_voltage_v) eps_bus_voltage_v,
-         any_value(eps_load_current_a) eps_load_current_a, any_value(eps_soc_pct) eps_soc_pct,
-         any_value(tcs_radiator_temp_c) tcs_radiator_temp_c, any_value(tcs_cpu_temp_c) tcs_cpu_temp_c,
-         any_value(aocs_wheel_speed_rpm) aocs_wheel_speed_rpm, any_value(comms_rx_power_dbm) comms_rx_power_dbm
-  FROM telemetry
-  WHERE regexp_full_match(ts, '[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})?')
-    AND try_cast(ts AS TIMESTAMPTZ) IS NOT NULL
+# DuckDB statements of some of the jobs above, used by the tests as independent checks. Each reads the
+# landed tables registered as views under their own names.
+_VALID_SAMPLES_SQL = """
+  WITH t AS (
+    SELECT *, try_cast(CASE WHEN regexp_matches(ts, '(Z|[+-][0-9]{2}:[0-9]{2})$') THEN ts ELSE ts || 'Z' END
+                       AS TIMESTAMPTZ) AS tsp
+    FROM telemetry
+    WHERE regexp_full_match(ts, '[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})?')
+  )
+  SELECT session_id, row_no, arg_min(tsp, received_at) FILTER (WHERE tsp IS NOT NULL) AS ts,
+         arg_min(eps_bus_voltage_v, received_at) FILTER (WHERE eps_bus_voltage_v IS NOT NULL AND NOT isnan(eps_bus_voltage_v)) AS eps_bus_voltage_v,
+         arg_min(eps_load_current_a, received_at) FILTER (WHERE eps_load_current_a IS NOT NULL AND NOT isnan(eps_load_current_a)) AS eps_load_current_a,
+         arg_min(eps_soc_pct, received_at) FILTER (WHERE eps_soc_pct IS NOT NULL AND NOT isnan(eps_soc_pct)) AS eps_soc_pct,
+         arg_min(tcs_radiator_temp_c, received_at) FILTER (WHERE tcs_radiator_temp_c IS NOT NULL AND NOT isnan(tcs_radiator_temp_c)) AS tcs_radiator_temp_c,
+         arg_min(tcs_cpu_temp_c, received_at) FILTER (WHERE tcs_cpu_temp_c IS NOT NULL AND NOT isnan(tcs_cpu_temp_c)) AS tcs_cpu_temp_c,
+         arg_min(aocs_wheel_speed_rpm, received_at) FILTER (WHERE aocs_wheel_speed_rpm IS NOT NULL AND NOT isnan(aocs_wheel_speed_rpm)) AS aocs_wheel_speed_rpm,
+         arg_min(comms_rx_power_dbm, received_at) FILTER (WHERE comms_rx_power_dbm IS NOT NULL AND NOT isnan(comms_rx_power_dbm)) AS comms_rx_power_dbm
+  FROM t
   GROUP BY session_id, row_no
-), l AS (
-  UNPIVOT s ON eps_bus_voltage_v, eps_load_current_a, eps_soc_pct, tcs_radiator_temp_c, tcs_cpu_temp_c,
-     aocs_wheel_speed_rpm, comms_rx_power_dbm INTO NAME parameter VALUE value
+"""
+
+_SAMPLES_SQL = f"""
+WITH v AS ({_VALID_SAMPLES_SQL}), s AS (SELECT * FROM v WHERE ts IS NOT NULL)
+"""
+
+LIMIT_CLASSIFY_SQL = _SAMPLES_SQL + """
+, l AS (
+  SELECT session_id, row_no, parameter, value FROM s UNPIVOT INCLUDE NULLS (value FOR parameter IN (
+     eps_bus_voltage_v, eps_load_current_a, eps_soc_pct, tcs_radiator_temp_c, tcs_cpu_temp_c,
+     aocs_wheel_speed_rpm, comms_rx_power_dbm))
 )
 SELECT l.session_id, l.row_no, l.parameter, upper(split_part(l.parameter, '_', 1)) AS subsystem,
        CASE WHEN isnan(l.value) THEN NULL ELSE l.value END AS value,
-       CASE WHEN isnan(l.value) THEN 'NOMINAL'
+       CASE WHEN l.value IS NULL OR isnan(l.value) THEN 'NOMINAL'
             WHEN l.value <= p.red_low OR l.value >= p.red_high THEN 'RED'
             WHEN l.value <= p.yellow_low OR l.value >= p.yellow_high THEN 'YELLOW'
             ELSE 'NOMINAL' END AS status
 FROM l JOIN param_limits p ON p.parameter = l.parameter
 """
+
+SAMPLE_GAPS_SQL = _SAMPLES_SQL + """
+, o AS (
+  SELECT session_id, row_no, ts, lag(row_no) OVER w AS prev_row_no, lag(ts) OVER w AS prev_ts
+  FROM s WINDOW w AS (PARTITION BY session_id ORDER BY row_no)
+)
+SELECT session_id, row_no, prev_row_no, (epoch_us(ts) - epoch_us(prev_ts)) / 1e6 AS gap_s
+FROM o WHERE prev_ts IS NOT NULL AND (epoch_us(ts) - epoch_us(prev_ts)) / 1e6 > 10
+"""
+
+TELEMETRY_DOWNSAMPLE_SQL = _SAMPLES_SQL + """
+, i AS (
+  SELECT *, row_number() OVER (PARTITION BY session_id ORDER BY row_no) - 1 AS k,
+         count(*) OVER (PARTITION BY session_id) AS n,
+         min(ts) OVER (PARTITION BY session_id) AS t0
+  FROM s
+)
+SELECT session_id, row_no, round_even((epoch_us(ts) - epoch_us(t0)) / 1e6, 1) AS t_rel_s,
+       round_even(CASE WHEN isnan(eps_bus_voltage_v) THEN NULL ELSE eps_bus_voltage_v END, 4) AS eps_bus_voltage_v,
+       round_even(CASE WHEN isnan(eps_load_current_a) THEN NULL ELSE eps_load_current_a END, 4) AS eps_load_current_a,
+       round_even(CASE WHEN isnan(eps_soc_pct) THEN NULL ELSE eps_soc_pct END, 4) AS eps_soc_pct,
+       round_even(CASE WHEN isnan(tcs_radiator_temp_c) THEN NULL ELSE tcs_radiator_temp_c END, 4) AS tcs_radiator_temp_c,
+       round_even(CASE WHEN isnan(tcs_cpu_temp_c) THEN NULL ELSE tcs_cpu_temp_c END, 4) AS tcs_cpu_temp_c,
+       round_even(CASE WHEN isnan(aocs_wheel_speed_rpm) THEN NULL ELSE aocs_wheel_speed_rpm END, 4) AS aocs_wheel_speed_rpm,
+       round_even(CASE WHEN isnan(comms_rx_power_dbm) THEN NULL ELSE comms_rx_power_dbm END, 4) AS comms_rx_power_dbm
+FROM i WHERE k % greatest(1, n // 600) = 0
+"""
+
+DUPLICATE_REPORT_SQL = """
+WITH r AS (
+  SELECT session_id, row_no, count(*) AS rows_, count(DISTINCT received_at) AS arrivals,
+         bool_or(NOT coalesce(regexp_full_match(ts, '[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})?')
+                 AND try_cast(CASE WHEN regexp_matches(ts, '(Z|[+-][0-9]{2}:[0-9]{2})$') THEN ts ELSE ts || 'Z' END
+                              AS TIMESTAMPTZ) IS NOT NULL, false)) AS invalid
+  FROM telemetry GROUP BY session_id, row_no
+)
+SELECT session_id, sum(rows_)::BIGINT AS n_rows, count(*) AS n_distinct, (sum(rows_) - count(*))::BIGINT AS n_repeats,
+       count(*) FILTER (WHERE arrivals >= 2) AS n_resent, count(*) FILTER (WHERE invalid) AS n_invalid_ts
+FROM r GROUP BY session_id
+"""
+
+SESSION_DISCOVERY_SQL = """
+SELECT DISTINCT session_id FROM log_lines WHERE session_id IN (SELECT session_id FROM telemetry)
+"""

@@ -73,8 +73,12 @@ def read_log_files(spark: SparkSession, paths: list[str] | str,
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
-    """One row per (session_id, file_name, line_no); a line shipped twice carries the same text."""
-    return lines.select(*LOG_KEY, "line").dropDuplicates(LOG_KEY)
+    """One row per (session_id, file_name, line_no): the text of the earliest shipment.
+
+    A line shipped twice carries the same text; taking the earliest arrival (then the lowest line id)
+    keeps the choice deterministic even if it did not.
+    """
+    return lines.groupBy(*LOG_KEY).agg(F.min_by("line", F.struct("received_at", "line_id")).alias("line"))
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:

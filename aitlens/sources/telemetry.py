@@ -51,10 +51,21 @@ def typed_rows(raw: DataFrame) -> DataFrame:
     )
 
 
+def _earliest_with_value(col: str) -> F.Column:
+    """Value of ``col`` from the earliest-arriving copy that carries one (NULL when no copy does)."""
+    return F.min_by(F.col(col), F.when(F.col(col).isNotNull(), F.struct("received_at", "ts_text"))).alias(col)
+
+
 def samples_without_time(raw: DataFrame) -> DataFrame:
-    """Distinct valid samples (no ``t_rel_s`` yet)."""
+    """Distinct valid samples (no ``t_rel_s`` yet).
+
+    Copies of a sample are resolved column by column to the earliest arrival carrying a value, so a
+    re-sent row fills values a first copy lacked and the result never depends on which copy a task
+    meets first. The grouping is a hash aggregate with map-side partial aggregation.
+    """
     rows = typed_rows(raw).filter(F.col("ts").isNotNull())
-    return rows.drop("ts_text", "received_at").dropDuplicates(SAMPLE_KEY)
+    value_cols = [c for c in rows.columns if c not in ("session_id", "row_no", "ts_text", "received_at")]
+    return rows.groupBy(*SAMPLE_KEY).agg(*[_earliest_with_value(c) for c in value_cols])
 
 
 def with_relative_time(samples: DataFrame) -> DataFrame:

@@ -45,7 +45,7 @@ def parse_iso(text):
 
 
 def log_events(lines: pd.DataFrame) -> pd.DataFrame:
-    d = lines.drop_duplicates(["session_id", "file_name", "line_no"]).copy()
+    d = lines.sort_values(["received_at", "line_id"]).drop_duplicates(["session_id", "file_name", "line_no"]).copy()
     rows = []
     for r in d.itertuples():
         raw = r.line[:-1] if r.line.endswith("\r") else r.line
@@ -70,7 +70,12 @@ def log_events(lines: pd.DataFrame) -> pd.DataFrame:
 
 
 def samples(tm: pd.DataFrame) -> pd.DataFrame:
-    d = tm.drop_duplicates(["session_id", "row_no"]).copy()
+    tm = tm.sort_values(["received_at", "ts"]).copy()
+    for p in PARAMS:
+        tm[p] = tm[p].astype(float)
+    first = tm.groupby(["session_id", "row_no"])[PARAMS].first()          # first non-NaN per column
+    d = tm.drop_duplicates(["session_id", "row_no"]).drop(columns=PARAMS).merge(
+        first.reset_index(), on=["session_id", "row_no"])
     d["ts_p"] = [parse_iso(x) for x in d.ts]
     d = d[d.ts_p.notna()].copy()
     d["ts"] = d.ts_p
