@@ -43,7 +43,12 @@ def classify(long: DataFrame, limits: DataFrame) -> DataFrame:
 
 
 def sample_index(samples: DataFrame) -> DataFrame:
-    """Samples with ``sample_idx``: 0-based position in row_no order within the session."""
+    """Samples with ``sample_idx``: 0-based position in row_no order within the session.
+
+    Samples that already carry the index (the staged samples table does) are returned unchanged.
+    """
+    if "sample_idx" in samples.columns:
+        return samples
     return dense_index(samples, ["session_id"], "row_no", out="sample_idx")
 
 
@@ -73,8 +78,11 @@ def rolling_z(long_idx: DataFrame, window: int = Z_WINDOW, min_count: int = Z_MI
 
 def detector_rows(samples: DataFrame, long: DataFrame, limits: DataFrame, **z_args) -> DataFrame:
     """Long-form rows with limits, status, z and z_flag: the shared input of flags and events."""
-    idx = sample_index(samples).select("session_id", "row_no", "sample_idx")
-    long_idx = long.join(idx, ["session_id", "row_no"])
+    if "sample_idx" in long.columns:
+        long_idx = long
+    else:
+        idx = sample_index(samples).select("session_id", "row_no", "sample_idx")
+        long_idx = long.join(idx, ["session_id", "row_no"])
     return classify(rolling_z(long_idx, **z_args), limits)
 
 
@@ -165,7 +173,8 @@ def downsample(samples: DataFrame, target: int = 600) -> DataFrame:
     from aitlens.sources.telemetry import PARAMETER_COLUMNS
 
     idx = sample_index(samples)
-    n = idx.groupBy("session_id").agg(F.count(F.lit(1)).alias("_n"))
+    n = idx.groupBy("session_id").agg(F.max("sample_idx").alias("_last")).select(
+        "session_id", (F.col("_last") + 1).alias("_n"))
     step = F.greatest(F.lit(1), F.floor(F.col("_n") / F.lit(target)))
     kept = idx.join(n, "session_id").filter((F.col("sample_idx") % step) == 0)
     present = [c for c in PARAMETER_COLUMNS if c in samples.columns]

@@ -8,10 +8,11 @@ value inside the node's range, up to depth ``ceil(log2(psi))``. A sample's score
 
 Spark plan:
 
-* Sampling: every (sample, tree) gets a seeded hash key in [0, 1). A Bernoulli pre-filter keeps a
-  margin above ``psi`` keys per tree and the ``psi`` smallest keys are the tree's subsample, so only
-  ~psi rows per tree are shuffled, independent of the session size and of the partitioning.
-* Fit: ``groupBy(session).applyInPandas`` grows the session's trees from at most n_trees x 256 rows.
+* Sampling: every (sample, tree) gets a key in [0, 1) from a seeded hash of the sample; an Arrow-batched
+  pass keeps samples whose key passes a pre-filter for some tree, carrying their tree lists, and each
+  tree's subsample is its ``psi`` smallest keys. Results do not depend on the partitioning.
+* Fit: ``groupBy(session).applyInPandas`` grows the session's trees from its candidates, at most about
+  n_trees x (psi + margin) rows whatever the session size.
 * Score: samples are cut into chunks of bounded size; each chunk is cogrouped with its session's forest
   and scored by vectorised numpy traversal. The forest is copied once per chunk, not once per sample.
 * Outliers: the exact 0.98 quantile per session with linear interpolation, found by counting scores in
@@ -125,18 +126,60 @@ def _grow_tree(x: np.ndarray, rng: np.random.Generator, max_depth: int):
             right[:n_nodes].tolist(), leaf_path[:n_nodes].tolist())
 
 
-def _fit_session(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Grow every tree of one session from its subsample rows (at most n_trees x psi rows)."""
-    out = []
+_MASK64 = np.uint64(0xFFFFFFFFFFFFFFFF)
+
+
+def _mix64(x: np.ndarray) -> np.ndarray:
+    """SplitMix64 finaliser: a fast, well-mixed 64-bit hash of 64-bit integers (vectorised)."""
+    with np.errstate(over="ignore"):
+        z = (x + np.uint64(0x9E3779B97F4A7C15)) & _MASK64
+        z = ((z ^ (z >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)) & _MASK64
+        z = ((z ^ (z >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)) & _MASK64
+        return z ^ (z >> np.uint64(31))
+
+
+def _tree_keys(row_hash: np.ndarray, n_trees: int) -> np.ndarray:
+    """Uniform [0, 1) key of every (row, tree): shape (rows, n_trees), a function of the row hash only."""
+    trees = np.arange(n_trees, dtype=np.uint64) * np.uint64(0xD1B54A32D192ED03)
+    with np.errstate(over="ignore"):
+        h = _mix64(row_hash.astype(np.uint64)[:, None] ^ trees[None, :])
+    return (h >> np.uint64(11)).astype(np.float64) / float(1 << 53)
+
+
+def _in_some_tree(n_trees: int):
+    """Arrow-batch filter: keep samples whose key passes the pre-filter for at least one tree."""
+    def run(batches):
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            keys = _tree_keys(pdf["_row_hash"].to_numpy().astype(np.int64).view(np.uint64), n_trees)
+            hit = (keys < pdf["_keep"].to_numpy()[:, None]).any(axis=1)
+            if hit.any():
+                yield pdf[hit]
+    return run
+
+
+def _fit_session(pdf: pd.DataFrame, n_trees: int = N_TREES) -> pd.DataFrame:
+    """Grow every tree of one session: tree t takes the psi candidates with the smallest keys for t."""
     session = pdf["session_id"].iloc[0]
-    for tree_id, rows in pdf.groupby("tree_id", sort=True):
-        rows = rows.sort_values("_u")
-        x = np.vstack(rows["features"].to_numpy()).astype(np.float64)
-        psi = int(rows["_psi"].iloc[0])
-        rng = np.random.default_rng(np.uint64(int(rows["_tree_seed"].iloc[0]) & ((1 << 63) - 1)))
-        max_depth = int(math.ceil(math.log2(max(psi, 2))))
-        feat, thr, lft, rgt, path = _grow_tree(x, rng, max_depth)
-        out.append({"session_id": session, "tree_id": int(tree_id), "psi": psi, "n_features": x.shape[1],
+    psi = int(pdf["_psi"].iloc[0])
+    keep = float(pdf["_keep"].iloc[0])
+    base_seed = int(pdf["_tree_seed"].iloc[0]) & ((1 << 63) - 1)
+    pdf = pdf.sort_values("row_no", kind="stable")
+    x_all = np.vstack(pdf["features"].to_numpy()).astype(np.float64)
+    keys = _tree_keys(pdf["_row_hash"].to_numpy().astype(np.int64).view(np.uint64), n_trees)
+    keys = np.where(keys < keep, keys, np.inf)
+    max_depth = int(math.ceil(math.log2(max(psi, 2))))
+    out = []
+    for tree_id in range(n_trees):
+        col = keys[:, tree_id]
+        take = min(psi, int(np.isfinite(col).sum()))
+        if take == 0:
+            continue
+        chosen = np.argsort(col, kind="stable")[:take]
+        rng = np.random.default_rng([base_seed, tree_id])
+        feat, thr, lft, rgt, path = _grow_tree(x_all[chosen], rng, max_depth)
+        out.append({"session_id": session, "tree_id": tree_id, "psi": psi, "n_features": x_all.shape[1],
                     "feature": feat, "threshold": thr, "left": lft, "right": rgt, "leaf_path": path})
     return pd.DataFrame(out, columns=[f.name for f in MODEL_SCHEMA.fields])
 
@@ -175,39 +218,48 @@ def feature_rows(standardised: DataFrame) -> DataFrame:
         "session_id", "row_no", F.col("_f.std_value").alias("features"))
 
 
-def _unit_hash(*cols) -> F.Column:
-    """Seeded hash of the columns mapped to [0, 1)."""
-    return F.xxhash64(*cols).bitwiseAND(F.lit((1 << 53) - 1)).cast("double") / F.lit(float(1 << 53))
+CANDIDATE_SCHEMA = T.StructType([
+    T.StructField("session_id", T.StringType()), T.StructField("row_no", T.LongType()),
+    T.StructField("features", T.ArrayType(T.DoubleType())), T.StructField("_psi", T.LongType()),
+    T.StructField("_keep", T.DoubleType()), T.StructField("_row_hash", T.LongType()),
+    T.StructField("_tree_seed", T.LongType()),
+])
+
 
+def candidates(features: DataFrame, n_trees: int = N_TREES, max_samples: int = MAX_SAMPLES,
+               seed: int = SEED) -> DataFrame:
+    """Samples that may enter some tree's subsample.
 
-def subsample(features: DataFrame, n_trees: int = N_TREES, max_samples: int = MAX_SAMPLES,
-              seed: int = SEED) -> DataFrame:
-    """Rows (session, tree, sample) of every tree's subsample of ``psi = min(max_samples, n)`` samples."""
+    Every (sample, tree) has a key in [0, 1) from a seeded hash of (session, row_no); tree t's
+    subsample is the ``psi = min(max_samples, n)`` samples with the smallest keys for t. Keys above a
+    bound chosen so that about ``psi + 10 sqrt(psi) + 20`` keys per tree pass are dropped first, so a
+    session ships at most about ``n_trees * (psi + margin)`` rows to its fit whatever its size. When
+    the bound is 1 (small sessions) every sample passes and the vectorised filter is skipped.
+    """
     n = features.groupBy("session_id").agg(F.count(F.lit(1)).alias("_n"))
     psi = F.least(F.col("_n"), F.lit(max_samples))
     margin = psi + F.lit(10.0) * F.sqrt(psi.cast("double")) + F.lit(20.0)
-    keep = F.least(F.lit(1.0), margin / F.col("_n"))
-    d = (features.join(n, "session_id").withColumn("_psi", psi.cast("long")).withColumn("_keep", keep)
-         .withColumn("tree_id", F.explode(F.sequence(F.lit(0), F.lit(n_trees - 1))))
-         .withColumn("_u", _unit_hash(F.lit(seed), F.col("tree_id"), F.col("session_id"), F.col("row_no")))
-         .filter(F.col("_u") < F.col("_keep")))
-    rank = F.row_number().over(Window.partitionBy("session_id", "tree_id").orderBy("_u", "row_no"))
-    return (d.withColumn("_r", rank).filter(F.col("_r") <= F.col("_psi"))
-            .withColumn("_tree_seed", F.xxhash64(F.lit(seed), F.lit("tree"), F.col("session_id"), F.col("tree_id")))
-            .select("session_id", "tree_id", "row_no", "features", "_u", "_psi", "_tree_seed"))
+    d = (features.join(n, "session_id")
+         .withColumn("_psi", psi.cast("long"))
+         .withColumn("_keep", F.least(F.lit(1.0), margin / F.col("_n")))
+         .withColumn("_row_hash", F.xxhash64(F.lit(seed), F.col("session_id"), F.col("row_no")))
+         .withColumn("_tree_seed", F.xxhash64(F.lit(seed), F.lit("tree"), F.col("session_id")))
+         .select(*CANDIDATE_SCHEMA.fieldNames()))
+    small = d.filter(F.col("_keep") >= 1.0)
+    large = d.filter(F.col("_keep") < 1.0).mapInPandas(_in_some_tree(n_trees), CANDIDATE_SCHEMA)
+    return small.unionByName(large)
 
 
 def fit(features: DataFrame, n_trees: int = N_TREES, max_samples: int = MAX_SAMPLES, seed: int = SEED) -> DataFrame:
     """The forest table: one row per (session, tree) with node arrays.
 
-    A session's training rows are at most ``n_trees * max_samples`` whatever its size, so one pandas
-    group per session is bounded.
+    Explicit hash partitioning by session keeps the Python work spread over all cores; adaptive
+    execution would otherwise merge these small-but-CPU-heavy partitions into one or two.
     """
-    rows = subsample(features, n_trees, max_samples, seed)
-    # Explicit hash partitioning keeps the Python work spread over all cores; adaptive execution would
-    # otherwise merge these small-but-CPU-heavy partitions into one or two.
+    rows = candidates(features, n_trees, max_samples, seed)
     parts = max(1, rows.sparkSession.sparkContext.defaultParallelism * 2)
-    return rows.repartition(parts, "session_id").groupBy("session_id").applyInPandas(_fit_session, MODEL_SCHEMA)
+    return rows.repartition(parts, "session_id").groupBy("session_id").applyInPandas(
+        lambda pdf: _fit_session(pdf, n_trees), MODEL_SCHEMA)
 
 
 def score(features: DataFrame, model: DataFrame, chunk: int = SCORE_CHUNK) -> DataFrame:

@@ -68,7 +68,7 @@ class Campaign:
     # ---- telemetry ---------------------------------------------------------------------------------
     @cached_property
     def samples(self) -> DataFrame:
-        return materialize(telemetry.telemetry_samples(self.raw_telemetry))
+        return materialize(detect.sample_index(telemetry.telemetry_samples(self.raw_telemetry)))
 
     @cached_property
     def telemetry_quarantine(self) -> DataFrame:

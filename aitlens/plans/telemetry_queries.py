@@ -34,7 +34,7 @@ def telemetry_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def telemetry_long(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per sample and limited parameter."""
-    return Campaign(spark, base_dir).long
+    return Campaign(spark, base_dir).long.drop("sample_idx")
 
 
 def limit_classify(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -100,7 +100,7 @@ def _previous_sample(samples: DataFrame) -> DataFrame:
     Uses the chunked dense index: the predecessor of position i is position i - 1, found by an
     equi-join, so no window spans a whole session.
     """
-    idx = detect.sample_index(samples.select("session_id", "row_no", "ts"))
+    idx = detect.sample_index(samples).select("session_id", "row_no", "ts", "sample_idx")
     prev = idx.select("session_id", (F.col("sample_idx") + 1).alias("sample_idx"),
                       F.col("row_no").alias("prev_row_no"), F.col("ts").alias("prev_ts"))
     return idx.join(prev, ["session_id", "sample_idx"])

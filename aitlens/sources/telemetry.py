@@ -94,7 +94,7 @@ def telemetry_long(samples: DataFrame, limits: DataFrame) -> DataFrame:
     configuration is collected to the driver.
     """
     present = [c for c in PARAMETER_COLUMNS if c in samples.columns]
-    long = samples.unpivot(["session_id", "row_no", "ts", "t_rel_s"], present, "parameter", "value")
+    ids = ["session_id", "row_no", "ts", "t_rel_s"] + (["sample_idx"] if "sample_idx" in samples.columns else [])
+    long = samples.unpivot(ids, present, "parameter", "value")
     dims = bounded_broadcast(limits.select("parameter", "param_ord"))
-    return long.join(dims, "parameter").select(
-        "session_id", "row_no", "ts", "t_rel_s", "parameter", "param_ord", "value")
+    return long.join(dims, "parameter").select(*ids[:4], "parameter", "param_ord", "value", *ids[4:])
