@@ -12,7 +12,9 @@ Scale plan, without comparing all event pairs:
   one text vector. Candidate template pairs share a term (equi-join on term) or a subsystem; a pair with
   neither has similarity at most w^2/(1+w^2) for time weight w, far below any useful threshold, and this
   bound is checked at run time.
-* Event pairs are expanded only from candidate template pairs and filtered by the exact distance.
+* Event pairs are expanded only from candidate template pairs and filtered by the exact distance. For
+  same-subsystem pairs sharing no term the link needs both scaled times above an exact bound (the
+  similarity is monotone in each), so only late events of such templates are paired.
 * Components use a star per template (its events are linked to one another for any ``eps`` above the
   template's own bound, checked at run time) plus the cross-template links, then iterative minimum-label
   propagation with pointer jumping, checkpointing each round so lineage stays short.
@@ -80,6 +82,31 @@ def unrelated_bound(time_weight: float) -> float:
     return 1 - w2 / (1 + w2)
 
 
+def min_scaled_time(h_a: int, h_b: int, eps: float = EPS, time_weight: float = TIME_WEIGHT) -> float:
+    """Smallest scaled time of an event (with terms if ``h_a``) that can link to a same-subsystem event
+    (with terms if ``h_b``) sharing no term with it; ``inf`` when no such link is possible.
+
+    With no shared term the similarity is (1 + ta tb) / sqrt((h_a + 1 + ta^2)(h_b + 1 + tb^2)). For a
+    fixed ta it peaks at tb = ta (h_b + 1) (clipped to the time weight), and that peak grows with ta,
+    so the feasible ta form an interval [t_min, w] found by bisection. Used only to prune candidates.
+    """
+    w, need = time_weight, 1.0 - eps
+
+    def peak(ta: float) -> float:
+        tb = min(w, ta * (h_b + 1))
+        return (1 + ta * tb) / math.sqrt((h_a + 1 + ta * ta) * (h_b + 1 + tb * tb))
+
+    if peak(0.0) >= need:
+        return 0.0
+    if peak(w) < need:
+        return math.inf
+    lo, hi = 0.0, w
+    for _ in range(60):
+        mid = (lo + hi) / 2
+        lo, hi = (lo, mid) if peak(mid) >= need else (mid, hi)
+    return max(0.0, lo - 1e-9)
+
+
 def _distance(dot, same, ta, tb, ha, hb) -> F.Column:
     na = F.sqrt(ha + F.lit(1.0) + ta * ta)
     nb = F.sqrt(hb + F.lit(1.0) + tb * tb)
@@ -102,15 +129,24 @@ def event_links(sig: DataFrame, vectors: DataFrame, eps: float = EPS, time_weigh
                            F.col("a.subsystem").alias("sub_a"), F.col("a.masked").alias("msg_a"),
                            F.col("b.subsystem").alias("sub_b"), F.col("b.masked").alias("msg_b"))
                   .agg(F.sum(F.col("a.weight") * F.col("b.weight")).alias("dot")))
-    tmpl = nodes.select(*tkey).distinct()
+    # Same-subsystem template pairs sharing no term: two templates with terms can only link events whose
+    # scaled times both reach an exact bound, so only templates (and events) that late are paired;
+    # pairs involving a token-less template (rare) can link at any time and are kept whole.
+    t11 = min_scaled_time(1, 1, eps, time_weight)
+    late = nodes.filter((F.col("h") == 0) | (F.col("tau") >= F.lit(t11)))
+    tmpl = nodes.groupBy(*tkey).agg(F.max("h").alias("th"), (F.max("tau") >= F.lit(t11)).alias("tl"))
     ta_, tb_ = tmpl.alias("a"), tmpl.alias("b")
+    pairable = ((F.col("a.th") + F.col("b.th")) < 2) | (F.col("a.tl") & F.col("b.tl"))
     sub_pairs = (ta_.join(tb_, (F.col("a.session_id") == F.col("b.session_id"))
-                          & (F.col("a.subsystem") == F.col("b.subsystem")) & (F.col("a.masked") < F.col("b.masked")))
+                          & (F.col("a.subsystem") == F.col("b.subsystem")) & (F.col("a.masked") < F.col("b.masked"))
+                          & pairable)
                  .select(F.col("a.session_id").alias("session_id"), F.col("a.subsystem").alias("sub_a"),
                          F.col("a.masked").alias("msg_a"), F.col("b.subsystem").alias("sub_b"),
-                         F.col("b.masked").alias("msg_b")))
+                         F.col("b.masked").alias("msg_b"), (F.col("a.th") + F.col("b.th")).alias("_hh")))
     pkey = ["session_id", "sub_a", "msg_a", "sub_b", "msg_b"]
-    cand = text_pairs.join(sub_pairs, pkey, "full").withColumn("dot", F.coalesce("dot", F.lit(0.0)))
+    sub_only = sub_pairs.join(text_pairs, pkey, "left_anti")
+    both_terms = sub_only.filter(F.col("_hh") == 2).drop("_hh")
+    token_less = sub_only.filter(F.col("_hh") < 2).drop("_hh")
 
     ev = nodes.select("session_id", "subsystem", "masked", "file_name", "line_no", "tau", "h")
     ea = ev.select("session_id", F.col("subsystem").alias("sub_a"), F.col("masked").alias("msg_a"),
@@ -119,7 +155,18 @@ def event_links(sig: DataFrame, vectors: DataFrame, eps: float = EPS, time_weigh
     eb = ev.select("session_id", F.col("subsystem").alias("sub_b"), F.col("masked").alias("msg_b"),
                    F.col("file_name").alias("fb"), F.col("line_no").alias("lb"), F.col("tau").alias("tb"),
                    F.col("h").alias("hb"))
-    cross = (cand.join(ea, ["session_id", "sub_a", "msg_a"]).join(eb, ["session_id", "sub_b", "msg_b"])
+    ea_late = late.select("session_id", F.col("subsystem").alias("sub_a"), F.col("masked").alias("msg_a"),
+                          F.col("file_name").alias("fa"), F.col("line_no").alias("la"), F.col("tau").alias("ta"),
+                          F.col("h").alias("ha"))
+    eb_late = late.select("session_id", F.col("subsystem").alias("sub_b"), F.col("masked").alias("msg_b"),
+                          F.col("file_name").alias("fb"), F.col("line_no").alias("lb"), F.col("tau").alias("tb"),
+                          F.col("h").alias("hb"))
+    text_cross = text_pairs.join(ea, ["session_id", "sub_a", "msg_a"]).join(eb, ["session_id", "sub_b", "msg_b"])
+    late_cross = (both_terms.withColumn("dot", F.lit(0.0)).join(ea_late, ["session_id", "sub_a", "msg_a"])
+                  .join(eb_late, ["session_id", "sub_b", "msg_b"]))
+    bare_cross = (token_less.withColumn("dot", F.lit(0.0)).join(ea, ["session_id", "sub_a", "msg_a"])
+                  .join(eb, ["session_id", "sub_b", "msg_b"]))
+    cross = (text_cross.unionByName(late_cross).unionByName(bare_cross)
              .withColumn("same", (F.col("sub_a") == F.col("sub_b")).cast("double")))
     eb_same = eb.withColumnRenamed("sub_b", "sub_a").withColumnRenamed("msg_b", "msg_a")
     within = (ea.join(eb_same, ["session_id", "sub_a", "msg_a"]).filter(F.struct("fa", "la") < F.struct("fb", "lb"))

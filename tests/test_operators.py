@@ -1,7 +1,7 @@
 """Operator-level tests on small frames built here (all rows below are made up for the tests)."""
 
 import math
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 import numpy as np
 import pandas as pd
@@ -202,3 +202,33 @@ def test_iforest_deterministic_and_finds_outliers(spark):
     flags = iforest.outliers(spark.createDataFrame(s1)).toPandas()
     n = len(flags)
     assert flags.iso_outlier.sum() == n - 1 - math.floor(0.98 * (n - 1))
+
+
+# ---- clustering against all pairs on generated logs ----------------------------------------------------
+def test_links_match_all_pairs_on_generated_logs(spark):
+    """Made-up log lines: few words, shared and disjoint vocabularies, token-less messages, NULL stamps."""
+    from aitlens.operators import cluster, textvec
+
+    rng = np.random.default_rng(21)
+    words = ["valve", "pump", "bus", "link", "lost", "high", "low", "reset", "temp", "rate"]
+    lines = []
+    for s in ("A", "B"):
+        for i in range(70):
+            k = int(rng.integers(0, 4))
+            msg = " ".join(rng.choice(words, size=k)) if k else str(rng.choice(["!!", "-", "x"]))
+            if rng.random() < 0.3:
+                msg += f" {int(rng.integers(0, 99))}"
+            level = str(rng.choice(["WARNING", "ERROR", "CRITICAL"]))
+            sub = str(rng.choice(["EPS", "TCS", "COMMS"]))
+            stamp = (T0 + timedelta(seconds=int(rng.integers(0, 5000)))).strftime("%Y-%m-%dT%H:%M:%S")
+            if rng.random() < 0.05:
+                stamp = "2026-13-01T00:00:00"
+            lines.append((len(lines), s, f"test_session_{s}.log", i + 1, f"{stamp} [{level}] {sub} | {msg}", T0))
+    df = spark.createDataFrame(lines, logs.LOG_LINES_SCHEMA)
+    ev = logs.log_events(df)
+    sig = cluster.significant_events(ev)
+    vec = textvec.event_vectors(sig)
+    got = {(r.session_id, r.file_a, r.line_a, r.file_b, r.line_b) for r in cluster.event_links(sig, vec).collect()}
+    want_links, _, _ = bf.incidents(bf.log_events(df.toPandas()))
+    want = {tuple(x[:5]) for x in want_links}
+    assert got == want and len(want) > 50
