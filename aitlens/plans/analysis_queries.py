@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from aitlens.functions.text import strip_ws
 from aitlens.functions.time import seconds_between
 from aitlens.operators import briefing, kb
 from aitlens.plans.campaign import Campaign
@@ -98,7 +99,7 @@ def session_discovery(spark: SparkSession, base_dir: str) -> DataFrame:
 def session_overview(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per session seen in the catalogue, the log or the telemetry."""
     c = Campaign(spark, base_dir)
-    cat = c.sessions.select("session_id", F.upper(F.trim("test_type")).alias("test_type"),
+    cat = c.sessions.select("session_id", F.upper(strip_ws(F.col("test_type"))).alias("test_type"),
                             F.lit(True).alias("in_catalog"))
     log_n = c.log_lines.select("session_id").distinct().withColumn("has_log", F.lit(True))
     tm_n = c.raw_telemetry.select("session_id").distinct().withColumn("has_telemetry", F.lit(True))

@@ -176,9 +176,8 @@ def approx_top_codes(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     ev = Campaign(spark, base_dir).log_events.filter(F.col("code").isNotNull())
     counts = ev.groupBy("code").agg(F.count(F.lit(1)).alias("n_est"))
-    total = counts.agg(F.sum("n_est").alias("_N"))
-    return counts.join(F.broadcast(total), F.lit(True)).filter(
-        F.col("n_est") >= F.lit(0.01) * F.col("_N")).select("code", "n_est")
+    total = counts.agg(F.sum("n_est")).scalar()
+    return counts.filter(F.col("n_est") >= F.lit(0.01) * total).select("code", "n_est")
 
 
 def kb_check(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -83,7 +83,7 @@ def telemetry_samples(raw: DataFrame) -> DataFrame:
 def telemetry_quarantine(raw: DataFrame) -> DataFrame:
     """Distinct rows whose stamp is not a valid ISO stamp of a real date-time; stamp text unchanged."""
     rows = typed_rows(raw).filter(F.col("ts").isNull())
-    return rows.select("session_id", "row_no", F.col("ts_text").alias("ts")).dropDuplicates(SAMPLE_KEY)
+    return rows.groupBy(*SAMPLE_KEY).agg(F.min_by("ts_text", F.struct("received_at", "ts_text")).alias("ts"))
 
 
 def telemetry_long(samples: DataFrame, limits: DataFrame) -> DataFrame:
