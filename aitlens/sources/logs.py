@@ -57,7 +57,7 @@ def read_log_files(spark: SparkSession, paths: list[str] | str,
     Each file is read whole (logs are rotated, so a file is bounded) and split on line breaks;
     bad UTF-8 bytes become replacement characters. The session id comes from the file name.
     """
-    raw = spark.read.option("wholetext", "true").text(paths)
+    raw = spark.read.text(paths, wholetext=True)
     named = raw.select(F.col("_metadata.file_name").alias("file_name"),
                        F.make_valid_utf8(F.col("value")).alias("value"))
     lines = named.select(

@@ -98,3 +98,43 @@ def telemetry_long(samples: DataFrame, limits: DataFrame) -> DataFrame:
     long = samples.unpivot(ids, present, "parameter", "value")
     dims = bounded_broadcast(limits.select("parameter", "param_ord"))
     return long.join(dims, "parameter").select(*ids[:4], "parameter", "param_ord", "value", *ids[4:])
+
+
+def read_telemetry_csv(spark: SparkSession, paths: list[str] | str,
+                       session_pattern: str = r"telemetry_(.+?)\.csv$") -> DataFrame:
+    """Raw per-session telemetry CSV files -> landed rows (session_id, row_no, ts, parameters, ...).
+
+    ``row_no`` is the line number inside the file (the header is line 1), computed without reading a
+    file in one piece: lines are counted per file split, split offsets come from prefix sums over the
+    (small) table of splits, and a line's position inside its split follows the reader's order. Each
+    file's header names its columns, so files may carry any subset of the parameters; missing ones are
+    NULL. The session id comes from the file name; ``received_at`` is the file's modification time.
+    """
+    from pyspark.sql import Window
+
+    lines = spark.read.text(paths).select(
+        F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_name").alias("_name"),
+        F.col("_metadata.file_block_start").alias("_blk"),
+        F.col("_metadata.file_modification_time").alias("received_at"),
+        F.monotonically_increasing_id().alias("_mid"), F.regexp_replace("value", r"\r$", "").alias("_line"))
+    counts = lines.groupBy("_file", "_blk").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = counts.withColumn("_off", F.coalesce(F.sum("_n").over(
+        Window.partitionBy("_file").orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    pos = F.row_number().over(Window.partitionBy("_file", "_blk").orderBy("_mid"))
+    numbered = (lines.withColumn("_pos", pos).join(offsets.drop("_n"), ["_file", "_blk"])
+                .withColumn("row_no", (F.col("_off") + F.col("_pos")).cast("long")))
+    header = numbered.filter(F.col("row_no") == 1).select("_file", F.split(F.trim("_line"), r"\s*,\s*").alias("_cols"))
+    data = numbered.filter(F.col("row_no") > 1).join(header, "_file")
+    record = F.map_from_arrays(F.col("_cols"), F.split(F.col("_line"), ","))
+    stamp_col = F.coalesce(record["timestamp"], record["ts"])
+
+    def number(name: str) -> F.Column:
+        return F.trim(record[name]).try_cast("double")
+
+    return data.select(
+        F.regexp_extract("_name", session_pattern, 1).alias("session_id"), "row_no",
+        F.trim(stamp_col).alias("ts"),
+        *[number(c).alias(c) for c in PARAMETER_COLUMNS],
+        F.trim(record["obc_frame_counter"]).try_cast("long").alias("obc_frame_counter"),
+        "received_at",
+    )
