@@ -82,4 +82,25 @@ def materialize(df):
     spark = df.sparkSession
     path = f"{work_dir(spark)}/aitlens-stage/{uuid.uuid4().hex}"
     df.write.parquet(path)
+    _STAGED.append(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+#: Staging folders written by this process, in creation order.
+_STAGED: list[str] = []
+
+
+def release_staging(spark: SparkSession) -> int:
+    """Delete the staging folders this process wrote with ``materialize``; returns how many.
+
+    Call it once every DataFrame derived from staged tables has been consumed (written or collected).
+    Only folders created by this process are removed.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    removed = 0
+    while _STAGED:
+        path = jvm.org.apache.hadoop.fs.Path(_STAGED.pop())
+        if path.getFileSystem(conf).delete(path, True):
+            removed += 1
+    return removed
