@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from aitlens.functions.text import mask_numbers
 from aitlens.sources.config import SIGNIFICANT_LEVELS, severity_rank
-from aitlens.session import materialize, work_dir
+from aitlens.session import materialize
 
 EPS = 0.45
 TIME_WEIGHT = 0.6
@@ -210,24 +210,21 @@ def _component_edges(nodes: DataFrame, links: DataFrame, eps: float, time_weight
 def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     """(session_id, node, label): label = smallest node of the node's component (nodes on edges only).
 
-    Minimum-label propagation with pointer jumping; each round is checkpointed to the shared
-    checkpoint folder and the loop stops when no label changes (one count per round).
+    Minimum-label propagation with pointer jumping; each round's labels are staged in the shared
+    folder (cutting lineage) and the loop stops when no label changes (one count per round).
     """
-    spark = edges.sparkSession
-    work_dir(spark)
-    und = edges.select("session_id", "u", "v").unionByName(
-        edges.select("session_id", F.col("v").alias("u"), F.col("u").alias("v"))).distinct()
-    und = und.checkpoint()
+    und = materialize(edges.select("session_id", "u", "v").unionByName(
+        edges.select("session_id", F.col("v").alias("u"), F.col("u").alias("v"))).distinct())
     labels = und.groupBy("session_id", "u").agg(F.least(F.min("v"), F.first("u")).alias("label"))
-    labels = labels.withColumnRenamed("u", "node").checkpoint()
+    labels = materialize(labels.withColumnRenamed("u", "node"))
     for _ in range(max_rounds):
         nb = (und.join(labels.withColumnRenamed("node", "v").withColumnRenamed("label", "_lv"), ["session_id", "v"])
               .groupBy("session_id", "u").agg(F.min("_lv").alias("_m")).withColumnRenamed("u", "node"))
         step = labels.join(nb, ["session_id", "node"]).select(
             "session_id", "node", F.least("label", "_m").alias("label"))
         hop = step.select("session_id", F.col("node").alias("label"), F.col("label").alias("_ll"))
-        jumped = step.join(hop, ["session_id", "label"], "left").select(
-            "session_id", "node", F.least("label", F.coalesce("_ll", "label")).alias("label")).checkpoint()
+        jumped = materialize(step.join(hop, ["session_id", "label"], "left").select(
+            "session_id", "node", F.least("label", F.coalesce("_ll", "label")).alias("label")))
         changed = (jumped.join(labels.withColumnRenamed("label", "_old"), ["session_id", "node"])
                    .filter(F.col("label") != F.col("_old")).limit(1).count())
         labels = jumped

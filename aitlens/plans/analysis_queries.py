@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from aitlens.functions.text import strip_ws
 from aitlens.functions.time import seconds_between
 from aitlens.operators import briefing, kb
+from aitlens.operators.intervals import overlap_join
 from aitlens.plans.campaign import Campaign
 from aitlens.plans.store import write_table
 
@@ -141,20 +142,17 @@ def kpi_summary(spark: SparkSession, base_dir: str) -> DataFrame:
         F.coalesce("total", z).alias("log_total"))
 
 
-def _fault_hits(faults: DataFrame, events: DataFrame) -> DataFrame:
-    f = faults.select("fault_id", "session_id", "subsystem", "label", "start_s", "end_s")
-    e = events.select("session_id", "subsystem", "t_start_s", "t_end_s")
-    return f.join(e, ["session_id", "subsystem"], "left").withColumn(
-        "_hit", (F.col("t_end_s") >= F.col("start_s")) & (F.col("t_start_s") <= F.col("end_s")))
-
-
 def _fault_detection(c: Campaign) -> DataFrame:
-    hits = _fault_hits(c.faults, c.anomaly_events)
-    per = hits.groupBy("fault_id", "session_id", "label", "start_s").agg(
-        F.count_if(F.coalesce("_hit", F.lit(False))).alias("n_events"),
-        F.min(F.when(F.col("_hit"), F.col("t_start_s"))).alias("first_start_s"))
-    return per.select(
-        "fault_id", "session_id", "label", (F.col("n_events") > 0).alias("detected"), "n_events", "first_start_s",
+    f = c.faults.select("fault_id", "session_id", "subsystem", "label",
+                        F.col("start_s").cast("double").alias("start_s"), F.col("end_s").cast("double").alias("end_s"))
+    e = c.anomaly_events.select("session_id", "subsystem", "t_start_s", "t_end_s")
+    hits = overlap_join(f.select("fault_id", "session_id", "subsystem", "start_s", "end_s"), e,
+                        ["session_id", "subsystem"], ("start_s", "end_s"), ("t_start_s", "t_end_s"))
+    per = hits.groupBy("fault_id").agg(F.count(F.lit(1)).alias("_n"), F.min("t_start_s").alias("first_start_s"))
+    d = f.join(per, "fault_id", "left")
+    n = F.coalesce(F.col("_n"), F.lit(0)).cast("long")
+    return d.select(
+        "fault_id", "session_id", "label", (n > 0).alias("detected"), n.alias("n_events"), "first_start_s",
         F.greatest(F.lit(0.0), F.col("first_start_s") - F.col("start_s")).alias("delay_s"))
 
 
@@ -181,10 +179,12 @@ def false_alarm_events(spark: SparkSession, base_dir: str) -> DataFrame:
     """Anomaly events overlapping no injected fault of their session and subsystem."""
     c = Campaign(spark, base_dir)
     ev = c.anomaly_events
-    f = c.faults.select("session_id", "subsystem", "start_s", "end_s")
-    cond = ((ev.session_id == f.session_id) & (ev.subsystem == f.subsystem)
-            & (ev.t_end_s >= f.start_s) & (ev.t_start_s <= f.end_s))
-    return ev.join(f, cond, "left_anti").select(
+    f = c.faults.select("session_id", "subsystem", F.col("start_s").cast("double").alias("start_s"),
+                        F.col("end_s").cast("double").alias("end_s"))
+    key = ["session_id", "parameter", "first_row_no"]
+    covered = overlap_join(ev.select(*key, "subsystem", "t_start_s", "t_end_s"), f, ["session_id", "subsystem"],
+                           ("t_start_s", "t_end_s"), ("start_s", "end_s")).select(*key).distinct()
+    return ev.join(covered, key, "left_anti").select(
         "session_id", "parameter", "first_row_no", "severity", "t_start_s", "t_end_s", "n_samples")
 
 
