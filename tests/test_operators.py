@@ -232,3 +232,29 @@ def test_links_match_all_pairs_on_generated_logs(spark):
     want_links, _, _ = bf.incidents(bf.log_events(df.toPandas()))
     want = {tuple(x[:5]) for x in want_links}
     assert got == want and len(want) > 50
+
+
+def test_overlap_join_matches_all_pairs(spark):
+    from aitlens.operators.intervals import overlap_join
+
+    rng = np.random.default_rng(13)
+
+    def spans(n, prefix):
+        out = []
+        for i in range(n):
+            a = float(rng.uniform(-500, 20000))
+            b = a + float(rng.choice([0.0, rng.uniform(0, 30), rng.uniform(0, 9000), -rng.uniform(0, 50)]))
+            if rng.random() < 0.05:
+                b = None
+            out.append((str(rng.choice(["S1", "S2"])), f"{prefix}{i}", a, b))
+        return out
+
+    left = spans(150, "L")
+    right = spans(300, "R")
+    ldf = spark.createDataFrame(left, "session_id string, lid string, ls double, le double")
+    rdf = spark.createDataFrame(right, "session_id string, rid string, rs double, re double")
+    got = [(r.lid, r.rid) for r in overlap_join(ldf, rdf, ["session_id"], ("ls", "le"), ("rs", "re"), pad=30.0,
+                                                 width=600.0).collect()]
+    want = [(l[1], r[1]) for l in left for r in right
+            if l[0] == r[0] and None not in (l[3], r[3]) and r[3] >= l[2] - 30 and r[2] <= l[3] + 30]
+    assert sorted(got) == sorted(want) and len(got) == len(set(got)) and len(want) > 100
