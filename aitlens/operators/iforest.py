@@ -74,28 +74,65 @@ def average_path_length(m) -> np.ndarray:
     return np.where(m <= 1.0, 0.0, c)
 
 
-def _grow_tree(x: np.ndarray, rng: np.random.Generator, max_depth: int):
-    """Grow one isolation tree level by level; arrays indexed by node (feature -1 marks a leaf).
+_MASK64 = np.uint64(0xFFFFFFFFFFFFFFFF)
+
+
+def _mix64(x: np.ndarray) -> np.ndarray:
+    """SplitMix64 finaliser: a fast, well-mixed 64-bit hash of 64-bit integers (vectorised)."""
+    with np.errstate(over="ignore"):
+        z = (x + np.uint64(0x9E3779B97F4A7C15)) & _MASK64
+        z = ((z ^ (z >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)) & _MASK64
+        z = ((z ^ (z >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)) & _MASK64
+        return z ^ (z >> np.uint64(31))
+
+
+def _tree_keys(row_hash: np.ndarray, n_trees: int) -> np.ndarray:
+    """Uniform [0, 1) key of every (row, tree): shape (rows, n_trees), a function of the row hash only."""
+    trees = np.arange(n_trees, dtype=np.uint64) * np.uint64(0xD1B54A32D192ED03)
+    with np.errstate(over="ignore"):
+        h = _mix64(row_hash.astype(np.uint64)[:, None] ^ trees[None, :])
+    return (h >> np.uint64(11)).astype(np.float64) / float(1 << 53)
 
-    All nodes of a depth are split together: per-node feature ranges come from ``reduceat`` over the
-    samples sorted by node, so the cost is a few array operations per level, not per node.
+
+def _in_some_tree(n_trees: int):
+    """Arrow-batch filter: keep samples whose key passes the pre-filter for at least one tree."""
+    def run(batches):
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            keys = _tree_keys(pdf["_row_hash"].to_numpy().astype(np.int64).view(np.uint64), n_trees)
+            hit = (keys < pdf["_keep"].to_numpy()[:, None]).any(axis=1)
+            if hit.any():
+                yield pdf[hit]
+    return run
+
+
+def _grow_forest(x: np.ndarray, subsets: list[np.ndarray], rng: np.random.Generator, max_depth: int):
+    """Grow one isolation tree per subset, all trees together, level by level.
+
+    Nodes of every tree share one numbering while growing; each depth is one set of vectorised
+    operations over all trees' samples (per-node ranges via ``reduceat`` on samples sorted by node).
+    Returns per-tree (feature, threshold, left, right, leaf_path) lists with tree-local node ids.
     """
-    n = x.shape[0]
-    cap = 2 * max(n, 1) + 1
+    n_trees = len(subsets)
+    rows = np.concatenate(subsets) if subsets else np.zeros(0, dtype=np.int64)
+    node_of = np.repeat(np.arange(n_trees), [len(s_) for s_ in subsets]).astype(np.int64)
+    cap = 2 * rows.size + n_trees + 1
     feature = np.full(cap, -1, dtype=np.int64)
     threshold = np.zeros(cap)
     left = np.full(cap, -1, dtype=np.int64)
     right = np.full(cap, -1, dtype=np.int64)
     leaf_path = np.zeros(cap)
-    n_nodes = 1
-    node_of = np.zeros(n, dtype=np.int64)
-    active = np.arange(n)
+    tree_of = np.full(cap, -1, dtype=np.int64)
+    tree_of[:n_trees] = np.arange(n_trees)
+    n_nodes = n_trees
+    active = np.arange(rows.size)
     for depth in range(max_depth + 1):
         if active.size == 0:
             break
         order = active[np.argsort(node_of[active], kind="stable")]
         nodes, starts, sizes = np.unique(node_of[order], return_index=True, return_counts=True)
-        xs = x[order]
+        xs = x[rows[order]]
         mins = np.minimum.reduceat(xs, starts, axis=0)
         spans = np.maximum.reduceat(xs, starts, axis=0) - mins
         cand = spans > 0
@@ -108,55 +145,36 @@ def _grow_tree(x: np.ndarray, rng: np.random.Generator, max_depth: int):
             break
         pick = np.minimum((r_feat * n_cand).astype(np.int64), np.maximum(n_cand - 1, 0))
         chosen = np.argmax(cand & ((np.cumsum(cand, axis=1) - 1) == pick[:, None]), axis=1)
-        rows = np.arange(nodes.size)
-        cut = mins[rows, chosen] + r_cut * spans[rows, chosen]
+        idx = np.arange(nodes.size)
+        cut = mins[idx, chosen] + r_cut * spans[idx, chosen]
         sn = nodes[split]
         k = sn.size
         feature[sn] = chosen[split]
         threshold[sn] = cut[split]
         left[sn] = n_nodes + 2 * np.arange(k)
         right[sn] = n_nodes + 2 * np.arange(k) + 1
+        tree_of[left[sn]] = tree_of[sn]
+        tree_of[right[sn]] = tree_of[sn]
         n_nodes += 2 * k
         moving = active[feature[node_of[active]] >= 0]
         cur = node_of[moving]
-        go_left = x[moving, feature[cur]] < threshold[cur]
+        go_left = x[rows[moving], feature[cur]] < threshold[cur]
         node_of[moving] = np.where(go_left, left[cur], right[cur])
         active = moving
-    return (feature[:n_nodes].tolist(), threshold[:n_nodes].tolist(), left[:n_nodes].tolist(),
-            right[:n_nodes].tolist(), leaf_path[:n_nodes].tolist())
-
-
-_MASK64 = np.uint64(0xFFFFFFFFFFFFFFFF)
-
-
-def _mix64(x: np.ndarray) -> np.ndarray:
-    """SplitMix64 finaliser: a fast, well-mixed 64-bit hash of 64-bit integers (vectorised)."""
-    with np.errstate(over="ignore"):
-        z = (x + np.uint64(0x9E3779B97F4A7C15)) & _MASK64
-        z = ((z ^ (z >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)) & _MASK64
-        z = ((z ^ (z >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)) & _MASK64
-        return z ^ (z >> np.uint64(31))
-
-
-def _tree_keys(row_hash: np.ndarray, n_trees: int) -> np.ndarray:
-    """Uniform [0, 1) key of every (row, tree): shape (rows, n_trees), a function of the row hash only."""
-    trees = np.arange(n_trees, dtype=np.uint64) * np.uint64(0xD1B54A32D192ED03)
-    with np.errstate(over="ignore"):
-        h = _mix64(row_hash.astype(np.uint64)[:, None] ^ trees[None, :])
-    return (h >> np.uint64(11)).astype(np.float64) / float(1 << 53)
-
-
-def _in_some_tree(n_trees: int):
-    """Arrow-batch filter: keep samples whose key passes the pre-filter for at least one tree."""
-    def run(batches):
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            keys = _tree_keys(pdf["_row_hash"].to_numpy().astype(np.int64).view(np.uint64), n_trees)
-            hit = (keys < pdf["_keep"].to_numpy()[:, None]).any(axis=1)
-            if hit.any():
-                yield pdf[hit]
-    return run
+    tree_of = tree_of[:n_nodes]
+    by_tree = np.argsort(tree_of, kind="stable")
+    counts = np.bincount(tree_of, minlength=n_trees)
+    first = np.cumsum(counts) - counts
+    local = np.empty(n_nodes, dtype=np.int64)
+    local[by_tree] = np.arange(n_nodes) - first[tree_of[by_tree]]
+    lft = np.where(left[:n_nodes] >= 0, local[np.maximum(left[:n_nodes], 0)], -1)
+    rgt = np.where(right[:n_nodes] >= 0, local[np.maximum(right[:n_nodes], 0)], -1)
+    out = []
+    for t in range(n_trees):
+        ids = by_tree[first[t]:first[t] + counts[t]]
+        out.append((feature[ids].tolist(), threshold[ids].tolist(), lft[ids].tolist(), rgt[ids].tolist(),
+                    leaf_path[ids].tolist()))
+    return out
 
 
 def _fit_session(pdf: pd.DataFrame, n_trees: int = N_TREES) -> pd.DataFrame:
@@ -169,18 +187,21 @@ def _fit_session(pdf: pd.DataFrame, n_trees: int = N_TREES) -> pd.DataFrame:
     x_all = np.vstack(pdf["features"].to_numpy()).astype(np.float64)
     keys = _tree_keys(pdf["_row_hash"].to_numpy().astype(np.int64).view(np.uint64), n_trees)
     keys = np.where(keys < keep, keys, np.inf)
+    take = min(psi, keys.shape[0])
+    part = np.argpartition(keys, take - 1, axis=0)[:take] if take < keys.shape[0] else \
+        np.tile(np.arange(keys.shape[0])[:, None], (1, n_trees))
+    subsets, tree_ids = [], []
+    for t in range(n_trees):
+        sel = part[:, t]
+        sel = np.sort(sel[np.isfinite(keys[sel, t])])
+        if sel.size:
+            subsets.append(sel)
+            tree_ids.append(t)
     max_depth = int(math.ceil(math.log2(max(psi, 2))))
-    out = []
-    for tree_id in range(n_trees):
-        col = keys[:, tree_id]
-        take = min(psi, int(np.isfinite(col).sum()))
-        if take == 0:
-            continue
-        chosen = np.argsort(col, kind="stable")[:take]
-        rng = np.random.default_rng([base_seed, tree_id])
-        feat, thr, lft, rgt, path = _grow_tree(x_all[chosen], rng, max_depth)
-        out.append({"session_id": session, "tree_id": tree_id, "psi": psi, "n_features": x_all.shape[1],
-                    "feature": feat, "threshold": thr, "left": lft, "right": rgt, "leaf_path": path})
+    trees = _grow_forest(x_all, subsets, np.random.default_rng(base_seed), max_depth)
+    out = [{"session_id": session, "tree_id": t, "psi": psi, "n_features": x_all.shape[1], "feature": f,
+            "threshold": th, "left": lf, "right": rg, "leaf_path": lp}
+           for t, (f, th, lf, rg, lp) in zip(tree_ids, trees)]
     return pd.DataFrame(out, columns=[f.name for f in MODEL_SCHEMA.fields])
 
 
@@ -211,6 +232,26 @@ def _score_group(samples: pd.DataFrame, forest: pd.DataFrame) -> pd.DataFrame:
                          "row_no": samples["row_no"].to_numpy(), "iso_score": score})
 
 
+def wide_features(samples: DataFrame, limits: DataFrame) -> DataFrame:
+    """One row per sample: standardised values of the limited parameters, in configuration order.
+
+    Computed from the wide samples with one per-session aggregate (partial, map-side) and a
+    projection. A parameter the session never recorded becomes a constant 0: trees only split on
+    features that vary, so it takes no part, exactly as if it were left out. NULL values are 0 (the
+    session mean after standardising); zero spread divides by 1.
+    """
+    order = sorted((r.param_ord, r.parameter) for r in limits.select("param_ord", "parameter").limit(10_001).collect()
+                   if r.parameter in samples.columns)
+    cols = [p for _, p in order]
+    stats = samples.groupBy("session_id").agg(
+        *[F.avg(c).alias(f"_m{i}") for i, c in enumerate(cols)],
+        *[F.stddev_pop(c).alias(f"_s{i}") for i, c in enumerate(cols)])
+    feats = [F.coalesce((F.col(c) - F.col(f"_m{i}"))
+                        / F.when(F.col(f"_s{i}") == 0, F.lit(1.0)).otherwise(F.col(f"_s{i}")), F.lit(0.0))
+             for i, c in enumerate(cols)]
+    return samples.join(stats, "session_id").select("session_id", "row_no", F.array(*feats).alias("features"))
+
+
 def feature_rows(standardised: DataFrame) -> DataFrame:
     """One row per sample: its feature vector (parameters present in the session, configuration order)."""
     return standardised.groupBy("session_id", "row_no").agg(
@@ -333,7 +374,7 @@ class IsolationForestJob:
     """Features, model, scores and outlier flags of the per-session forests."""
 
     samples: DataFrame
-    standardised: DataFrame
+    limits: DataFrame
     n_trees: int = N_TREES
     max_samples: int = MAX_SAMPLES
     seed: int = SEED
@@ -341,7 +382,7 @@ class IsolationForestJob:
 
     @cached_property
     def features(self) -> DataFrame:
-        return materialize(feature_rows(self.standardised))
+        return materialize(wide_features(self.samples, self.limits))
 
     @cached_property
     def model(self) -> DataFrame:

@@ -134,7 +134,7 @@ class Campaign:
     def iforest(self):
         from aitlens.operators import iforest
 
-        return iforest.IsolationForestJob(self.samples, self.standardised)
+        return iforest.IsolationForestJob(self.samples, self.limits)
 
     @cached_property
     def multivariate_events(self) -> DataFrame:
