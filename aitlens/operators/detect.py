@@ -76,14 +76,19 @@ def rolling_z(long_idx: DataFrame, window: int = Z_WINDOW, min_count: int = Z_MI
             .drop("_block", "_is_halo", "_n", "_mean", "_sd"))
 
 
-def detector_rows(samples: DataFrame, long: DataFrame, limits: DataFrame, **z_args) -> DataFrame:
-    """Long-form rows with limits, status, z and z_flag: the shared input of flags and events."""
+def z_rows(samples: DataFrame, long: DataFrame, **z_args) -> DataFrame:
+    """Long-form rows with z and z_flag (sample positions joined in when the long form lacks them)."""
     if "sample_idx" in long.columns:
         long_idx = long
     else:
         idx = sample_index(samples).select("session_id", "row_no", "sample_idx")
         long_idx = long.join(idx, ["session_id", "row_no"])
-    return classify(rolling_z(long_idx, **z_args), limits)
+    return rolling_z(long_idx, **z_args)
+
+
+def detector_rows(samples: DataFrame, long: DataFrame, limits: DataFrame, **z_args) -> DataFrame:
+    """Long-form rows with limits, status, z and z_flag: the shared input of flags and events."""
+    return classify(z_rows(samples, long, **z_args), limits)
 
 
 def sample_flags(samples: DataFrame, rows: DataFrame) -> DataFrame:

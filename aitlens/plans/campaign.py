@@ -84,7 +84,8 @@ class Campaign:
 
     @cached_property
     def detector_rows(self) -> DataFrame:
-        return materialize(detect.detector_rows(self.samples, self.long, self.limits))
+        # Stage the z result only; the limit columns come back through a broadcast join.
+        return detect.classify(materialize(detect.z_rows(self.samples, self.long)), self.limits)
 
     @cached_property
     def sample_flags(self) -> DataFrame:
