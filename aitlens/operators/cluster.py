@@ -12,9 +12,10 @@ Scale plan, without comparing all event pairs:
   one text vector. Candidate template pairs share a term (equi-join on term) or a subsystem; a pair with
   neither has similarity at most w^2/(1+w^2) for time weight w, far below any useful threshold, and this
   bound is checked at run time.
-* Event pairs are expanded only from candidate template pairs and filtered by the exact distance. For
-  same-subsystem pairs sharing no term the link needs both scaled times above an exact bound (the
-  similarity is monotone in each), so only late events of such templates are paired.
+* Event pairs are expanded only from candidate template pairs and filtered by the exact distance. The
+  best similarity an event can reach with any partner of a given template grows with its scaled time,
+  so each side is first cut at an exact lower bound (closed form for term-sharing pairs, bisection for
+  pairs sharing only a subsystem); only events that can still link are paired.
 * Components use a star per template (its events are linked to one another for any ``eps`` above the
   template's own bound, checked at run time) plus the cross-template links, then iterative minimum-label
   propagation with pointer jumping, checkpointing each round so lineage stays short.
@@ -161,7 +162,17 @@ def event_links(sig: DataFrame, vectors: DataFrame, eps: float = EPS, time_weigh
     eb_late = late.select("session_id", F.col("subsystem").alias("sub_b"), F.col("masked").alias("msg_b"),
                           F.col("file_name").alias("fb"), F.col("line_no").alias("lb"), F.col("tau").alias("tb"),
                           F.col("h").alias("hb"))
-    text_cross = text_pairs.join(ea, ["session_id", "sub_a", "msg_a"]).join(eb, ["session_id", "sub_b", "msg_b"])
+    # Term-sharing pairs: with D = dot + same and both norms 2 + tau^2, the best similarity an event can
+    # reach grows with its scaled time, so tau >= sqrt(max(0, (4c^2 - D^2) / (2 (1 - c^2)))) (c = 1 - eps)
+    # is necessary on both sides; events below it are dropped before pairs are formed.
+    c2 = (1.0 - eps) ** 2
+    dd = F.col("dot") + (F.col("sub_a") == F.col("sub_b")).cast("double")
+    t_need = F.sqrt(F.greatest(F.lit(0.0), (F.lit(4 * c2) - dd * dd) / F.lit(2 * (1 - c2)))) - F.lit(1e-9)
+    tp = text_pairs.withColumn("_tneed", t_need)
+    side_a = tp.join(ea, ["session_id", "sub_a", "msg_a"]).filter(F.col("ta") >= F.col("_tneed"))
+    side_b = (tp.select(*pkey, "_tneed").join(eb, ["session_id", "sub_b", "msg_b"])
+              .filter(F.col("tb") >= F.col("_tneed")).drop("_tneed"))
+    text_cross = side_a.drop("_tneed").join(side_b, pkey)
     late_cross = (both_terms.withColumn("dot", F.lit(0.0)).join(ea_late, ["session_id", "sub_a", "msg_a"])
                   .join(eb_late, ["session_id", "sub_b", "msg_b"]))
     bare_cross = (token_less.withColumn("dot", F.lit(0.0)).join(ea, ["session_id", "sub_a", "msg_a"])
