@@ -104,8 +104,11 @@ def analysis_document(spark: SparkSession, base_dir: str) -> DataFrame:
         nest(t["telemetry_preview"], "telemetry_preview", ["parameter"]),
     ]
     doc = reduce(lambda a, b: a.join(b, "session_id", "left"), parts, ids)
-    body = F.struct(*[F.col(x) for x in doc.columns])
-    return doc.select("session_id", F.to_json(body).alias("document"))
+    # Every document carries every part: missing lists become empty lists, missing values stay null.
+    fields = [F.coalesce(F.col(f.name), F.array().cast(f.dataType)).alias(f.name)
+              if f.dataType.typeName() == "array" else F.col(f.name) for f in doc.schema.fields]
+    body = F.struct(*fields)
+    return doc.select("session_id", F.to_json(body, {"ignoreNullFields": "false"}).alias("document"))
 
 
 # ---- maintained tables ---------------------------------------------------------------------------------
