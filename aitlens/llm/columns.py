@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -50,3 +52,34 @@ def pieces(batch: pa.RecordBatch, column: str, limit: int = 1 << 23) -> Iterator
     rows = max(1, int(batch.num_rows * limit / max(limit, batch.column(column).nbytes)))
     for start in range(0, batch.num_rows, rows):
         yield batch.slice(start, rows)
+
+
+#: Bits of a presence table, 1 MB.
+PRESENCE = 1 << 23
+
+
+def presence(values: DataFrame) -> Broadcast:
+    """A table of fixed size that tells of 64-bit numbers whether they may be among those of a one-column frame."""
+    value = F.col(values.columns[0])
+    bit = F.pmod(value, F.lit(PRESENCE))
+    filled = (values.groupBy(F.shiftright(bit, 6).cast("int").alias("slot"))
+              .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit.bitwiseAND(F.lit(63)).cast("int"))).alias("bits"))
+              .toArrow())
+    table = np.zeros(PRESENCE // 64, np.int64)
+    table[filled.column("slot").to_numpy()] = filled.column("bits").to_numpy()
+    return values.sparkSession.sparkContext.broadcast(table)
+
+
+def may_be_present(table: Broadcast, values: np.ndarray) -> np.ndarray:
+    """Whether each number may be among those of the table; False is certain."""
+    place = values.astype(np.int64) % PRESENCE
+    return (table.value[place >> 6] >> (place & 63)) & 1 == 1
+
+
+def where_present(rows: DataFrame, column: str, table: Broadcast) -> DataFrame:
+    """The rows whose number in ``column`` may be in the table, to spare a join the others."""
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(may_be_present(table, batch.column(column).to_numpy())))
+
+    return rows.mapInArrow(keep, rows.schema)

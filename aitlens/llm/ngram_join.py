@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aitlens.llm.columns import append, pieces
+from aitlens.llm.columns import append, pieces, presence, where_present
 from aitlens.llm.components import components
 from aitlens.llm.textbytes import blocks, mix, word_shingles
 from aitlens.session import materialize
@@ -102,6 +102,8 @@ def _families(rows: DataFrame) -> DataFrame:
     held = rows.select("group_id", F.explode("prefix").alias("shingle"))
     shared = (held.groupBy("shingle").agg(F.min("group_id").alias("b"), F.max("group_id").alias("last"))
               .where("b < last").select("shingle", "b"))
+    shared = materialize(shared)
+    held = where_present(held, "shingle", presence(shared.select("shingle")))
     ties = held.join(shared, "shingle").select(F.col("group_id").alias("a"), "b")
     return components(ties).select(F.col("node").alias("group_id"), F.col("component").alias("family"))
 
@@ -146,8 +148,10 @@ def _links(docs: DataFrame, members: DataFrame, key: str, text: str, words: int,
     above = F.transform(each, lambda q: pair(F.col("level"), F.col("part"), F.col("level") + 1, q))
     below = F.transform(each, lambda q: pair(F.col("level") - 1, q, F.col("level"), F.col("part")))
     tasks = F.when(F.col("cuts") == 0, F.array(F.lit(""))).otherwise(F.concat(same, above, below))
-    texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    dealt = (texts.join(cut.select("key", "family", tasks.alias("tasks")), "key")
+    cut = materialize(cut.select("key", "family", tasks.alias("tasks")))
+    texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), F.xxhash64(F.col(key)).alias("hash"))
+    texts = where_present(texts, "hash", presence(cut.select(F.xxhash64("key"))))
+    dealt = (texts.join(cut, "key")
              .select("key", "text", F.explode("tasks").alias("task"), "family")
              .select("key", "text", F.xxhash64("family", "task").alias("task"))
              .repartition("task").sortWithinPartitions("task"))

@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aitlens.llm.columns import append
+from aitlens.llm.columns import append, may_be_present, presence
 from aitlens.llm.textbytes import RangeHash, blocks, lower_case, text_bytes, word_spans
 from aitlens.session import materialize
 
@@ -40,8 +40,6 @@ CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 NO_DIGIT = re.compile(r"[^0-9]+")
 WORD = re.compile(r"[0-9a-z\x80-\U0010ffff]+")
-#: Bits of the table of candidate terms.
-TABLE = 1 << 23
 
 
 def _passes_luhn(digits: str) -> bool:
@@ -114,20 +112,14 @@ def _telling_terms(texts: DataFrame, reach: int, support: int, disclosure: float
                        .groupBy("value", "term").agg(F.sum("count").alias("together"), F.count("*").alias("wordings"),
                                                      F.max("count").alias("largest")))
     candidates = seen.where((F.col("wordings") >= support) & (F.col("largest") * 2 <= F.col("together")))
-    bit = F.pmod("term", F.lit(TABLE))
-    filled = (candidates.groupBy(F.shiftright(bit, 6).cast("int").alias("slot"))
-              .agg(F.bit_or(F.expr(f"shiftleft(1L, cast(pmod(term, {TABLE}) & 63 as int))")).alias("bits")).toArrow())
-    table = np.zeros(TABLE // 64, np.int64)
-    table[filled.column("slot").to_numpy()] = filled.column("bits").to_numpy()
-    shared = texts.sparkSession.sparkContext.broadcast(table)
+    table = presence(candidates.select("term"))
 
     def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        candidate = np.unpackbits(shared.value.view(np.uint8), bitorder="little").astype(bool)
-        for batch in batches if candidate.any() else ():
+        for batch in batches if table.value.any() else ():
             for first, _, data, offsets in blocks(lower_case(batch.column("text"))):
                 starts, ends = word_spans(data)
                 terms = RangeHash(data).ranges(starts, ends).view(np.int64)
-                hit = np.flatnonzero(candidate[terms % TABLE])
+                hit = np.flatnonzero(may_be_present(table, terms))
                 place = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
                 rows = np.searchsorted(offsets, starts[hit], "right") - 1
                 yield pa.RecordBatch.from_arrays([
