@@ -4,8 +4,9 @@ Order the shingles of all documents from rare to common. Two sets that are simil
 one of the first few shingles of each, its prefix. Documents with the same prefix and size form one group,
 and only groups take part in the join on prefix shingles.
 
-The join does not spell out pairs. Groups that share a shingle are tied to one of them, and what hangs
-together becomes a family: every possible link lies within one. A family is then expanded to its members,
+Pairs of groups must share enough of their prefixes to be similar at all. A shingle in many prefixes is not
+spelled out in pairs; its groups are tied to one of them instead. What hangs together becomes a family: every
+possible link lies within one. A family is then expanded to its members,
 once for each different set, and their true overlap is counted. A large family is cut into blocks by size
 and hash, and pairs of blocks whose sizes fit are verified side by side, so no task grows with a family. From
 each block pair only links that connect something new come back; components are complete all the same.
@@ -33,6 +34,8 @@ from aitlens.session import materialize
 
 CELLS = 1 << 20
 SLOTS = 16
+#: Shingles in up to so many prefixes are joined to pairs.
+FEW = 32
 #: The most different sets, and the most shingles, that one block holds.
 MEMBERS, SHINGLES = 1000, 1_500_000
 
@@ -97,14 +100,26 @@ def _prefixes(docs: DataFrame, text: str, words: int, percent: int) -> DataFrame
     return append(docs, text, "n_shingles long, one long, two long, group_id long, prefix array<long>", start)
 
 
-def _families(rows: DataFrame) -> DataFrame:
-    """(group_id, family) for groups tied to others by a common prefix shingle."""
-    held = rows.select("group_id", F.explode("prefix").alias("shingle"))
-    shared = (held.groupBy("shingle").agg(F.min("group_id").alias("b"), F.max("group_id").alias("last"))
-              .where("b < last").select("shingle", "b"))
-    shared = materialize(shared)
-    held = where_present(held, "shingle", presence(shared.select("shingle")))
-    ties = held.join(shared, "shingle").select(F.col("group_id").alias("a"), "b")
+def _families(rows: DataFrame, percent: int) -> DataFrame:
+    """(group_id, family) for groups that may hold similar documents.
+
+    Shingles in a few prefixes are joined to pairs of groups. Similar groups share many of them: whatever
+    else they share lies behind one of the two prefixes, where only so many shingles are left. Shingles in
+    many prefixes tie all their groups to one.
+    """
+    held = rows.select("group_id", "n_shingles", F.explode("prefix").alias("shingle"))
+    shared = materialize(held.groupBy("shingle").agg(F.min("group_id").alias("least"), F.max("group_id").alias("last"))
+                         .where("least < last").select("shingle"))
+    held = where_present(held, "shingle", presence(shared)).join(shared, "shingle").distinct()
+    counts = held.groupBy("shingle").agg(F.count("*").alias("groups"), F.min("group_id").alias("b"))
+    held = materialize(held.join(counts, "shingle"))
+    few = held.where(F.col("groups") <= FEW).select("shingle", F.col("group_id").alias("a"), F.col("n_shingles").alias("n"))
+    other = few.select("shingle", F.col("a").alias("b"), F.col("n").alias("m"))
+    behind = F.floor((F.greatest("n", "m") * percent + 99) / 100) - 1
+    needed = F.ceil((F.col("n") + F.col("m")) * percent / (100 + percent)) - behind
+    pairs = (few.join(other, "shingle").where((F.col("a") < F.col("b")) & (F.least("n", "m") * 100 >= F.greatest("n", "m") * percent))
+             .groupBy("a", "b", "n", "m").count().where(F.col("count") >= needed).select("a", "b"))
+    ties = pairs.unionByName(held.where(F.col("groups") > FEW).select(F.col("group_id").alias("a"), "b"))
     return components(ties).select(F.col("node").alias("group_id"), F.col("component").alias("family"))
 
 
@@ -192,7 +207,7 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
     rows = materialize(_prefixes(texts, "text", words, percent))
     whole = ["one", "two", "n_shingles", "group_id"]
     sets = materialize(rows.where("n_shingles > 0").groupBy(*whole).agg(F.min("key").alias("first")))
-    members = (sets.join(_families(rows), "group_id", "left")
+    members = (sets.join(_families(rows, percent), "group_id", "left")
                .select(F.col("first").alias("key"), "n_shingles", F.coalesce("family", "group_id").alias("family")))
     joined = components(_links(texts, members, "key", "text", words, percent))
     named = sets.join(joined.withColumnRenamed("node", "first"), "first", "left").select(
