@@ -108,9 +108,9 @@ def _families(rows: DataFrame, percent: int) -> DataFrame:
     many prefixes tie all their groups to one.
     """
     held = rows.select("group_id", "n_shingles", F.explode("prefix").alias("shingle"))
-    shared = materialize(held.groupBy("shingle").agg(F.min("group_id").alias("least"), F.max("group_id").alias("last"))
-                         .where("least < last").select("shingle"))
-    held = where_present(held, "shingle", presence(shared)).join(shared, "shingle").distinct()
+    shared = (held.groupBy("shingle").agg(F.min("group_id").alias("least"), F.max("group_id").alias("last"))
+              .where("least < last").select("shingle"))
+    held = held.join(shared, "shingle").distinct()
     counts = held.groupBy("shingle").agg(F.count("*").alias("groups"), F.min("group_id").alias("b"))
     held = materialize(held.join(counts, "shingle"))
     few = held.where(F.col("groups") <= FEW).select("shingle", F.col("group_id").alias("a"), F.col("n_shingles").alias("n"))
