@@ -42,11 +42,12 @@ ENDINGS = ("s", "t", "re", "ve", "m", "ll", "d")
 @functools.cache
 def character_classes() -> np.ndarray:
     """Blank, letter, digit or other, for every code point."""
-    every = "".join(map(chr, [*range(0xD800), *[32] * 0x800, *range(0xE000, 0x110000)]))
     classes = np.full(0x110000, OTHER, np.uint8)
-    for name, kind in (("L", LETTER), ("N", DIGIT)):
-        for run in regex.finditer(rf"\p{{{name}}}+", every):
-            classes[run.start():run.end()] = kind
+    for start in (x for x in range(0, 0x110000, 0x800) if x != 0xD800):
+        every = "".join(map(chr, range(start, start + 0x800)))
+        for name, kind in (("L", LETTER), ("N", DIGIT)):
+            for run in regex.finditer(rf"\p{{{name}}}+", every):
+                classes[start + run.start():start + run.end()] = kind
     classes[SPACE] = BLANK
     return classes
 
@@ -120,7 +121,7 @@ class Vocabulary:
 class Encoder:
     """Turns texts into tokens; keeps the tokens of the words it has met, up to ``memory`` words."""
 
-    def __init__(self, vocabulary: Vocabulary, buffer: int | None = None, memory: int = 1_000_000):
+    def __init__(self, vocabulary: Vocabulary, buffer: int | None = None, memory: int = 300_000):
         self.vocabulary = vocabulary
         self.buffer = buffer or 2 * vocabulary.lookahead
         self.memory = memory
@@ -287,7 +288,7 @@ def _encoder(content: str) -> Encoder:
     return _LOADED[key]
 
 
-def _batches(texts: list[str], limit: int = 1 << 20):
+def _batches(texts: list[str], limit: int = 1 << 18):
     """Runs of texts of about ``limit`` characters."""
     start, size = 0, 0
     for k, text in enumerate(texts):

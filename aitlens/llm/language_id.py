@@ -77,7 +77,9 @@ class ContextTrees:
         for order in range(4):
             mask = (1 << 8 * (order + 1)) - 1
             tables = {x: np.unique(counts[x][0].astype(np.int64) & mask, return_inverse=True) for x in languages}
-            strings = np.unique(np.concatenate([t[0] for t in tables.values()])) if languages else known[:0]
+            # Every part of a four-byte string counts, so that each context has a number as well.
+            parts = [counts[x][0].astype(np.int64) >> 8 * k & mask for x in languages for k in range(4 - order)]
+            strings = np.unique(np.concatenate([known[:0], *parts]))
             context = strings >> 8
             before = np.searchsorted(known, context) + (order > 0)
             table = np.zeros((len(known) + (order > 0), 256), np.int32)
