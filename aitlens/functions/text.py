@@ -27,7 +27,7 @@ def strip_ws(col: Column) -> Column:
 
 def drop_one_trailing_cr(col: Column) -> Column:
     """Remove exactly one trailing carriage return, as left by CRLF files."""
-    return F.regexp_replace(col, r"\r$", "")
+    return F.regexp_replace(col, r"\r\z", "")
 
 
 def mask_numbers(col: Column) -> Column:

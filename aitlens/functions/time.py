@@ -26,7 +26,7 @@ def iso_to_utc(text: Column) -> Column:
 
 def parse_stamp(text: Column) -> Column:
     """Strict stamp text -> UTC instant; NULL when the layout is wrong or the date-time is not real."""
-    return F.when(text.rlike(f"^{STAMP_LAYOUT}$"), iso_to_utc(text))
+    return F.when(text.rlike(rf"^{STAMP_LAYOUT}\z"), iso_to_utc(text))
 
 
 def seconds_between(later: Column, earlier: Column) -> Column:
