@@ -300,7 +300,7 @@ def _batches(texts: list[str], limit: int = 1 << 18):
         yield texts[start:]
 
 
-def tokenize(docs: DataFrame, vocabulary: str, text: str = "text") -> DataFrame:
+def tokenize(docs: DataFrame, vocabulary: str, text: str = "text", keep_text: bool = True) -> DataFrame:
     """Add the tokens of every text (``ids``) and their number; ``vocabulary`` is a file's content."""
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
@@ -319,10 +319,10 @@ def tokenize(docs: DataFrame, vocabulary: str, text: str = "text") -> DataFrame:
 
         return compute
 
-    return append(docs, text, "ids array<int>, n_tokens long", start)
+    return append(docs, text, "ids array<int>, n_tokens long", start, keep_text)
 
 
-def digests(docs: DataFrame, vocabulary: str, text: str = "text") -> DataFrame:
+def digests(docs: DataFrame, vocabulary: str, text: str = "text", keep_text: bool = True) -> DataFrame:
     """Add the number of tokens and SHA-256 digests of the tokens and of their plain decoding.
 
     The plain decoding, of a vocabulary that names no decoder, is the tokens' strings joined by blanks.
@@ -346,10 +346,10 @@ def digests(docs: DataFrame, vocabulary: str, text: str = "text") -> DataFrame:
 
         return compute
 
-    return append(docs, text, "n_tokens long, ids_sha256 string, decoded_sha256 string", start)
+    return append(docs, text, "n_tokens long, ids_sha256 string, decoded_sha256 string", start, keep_text)
 
 
 def document_tokens(spark: SparkSession, sf_dir: str, vocabulary: str | None = None) -> DataFrame:
     """Encode and decode every document; ``vocabulary`` is a path and defaults to the folder in TOKENIZER_DIR."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
-    return digests(docs, read_vocabulary(vocabulary or os.environ["TOKENIZER_DIR"])).drop("text")
+    return digests(docs, read_vocabulary(vocabulary or os.environ["TOKENIZER_DIR"]), keep_text=False)

@@ -23,26 +23,28 @@ def sampled(key: str, share):
 
 
 def append(docs: DataFrame, column: str, results: str,
-           start: Callable[[], Callable[[pa.Array], dict[str, object]]]) -> DataFrame:
+           start: Callable[[], Callable[[pa.Array], dict[str, object]]], keep: bool = True) -> DataFrame:
     """Add columns computed from one column, usually the text, batch by batch.
 
     ``results`` declares the new columns (``"score double, n long"``). ``start`` runs once per task and
     returns the function that turns the column into the new columns. A new column replaces an
-    input column of the same name.
+    input column of the same name. The column computed from goes unless ``keep``; it crosses to Python once.
     """
     new = T.StructType.fromDDL(results)
     names = {f.name.lower() for f in new}
-    kept = [f for f in docs.schema if f.name.lower() not in names]
-    source = docs.select(*[F.col(f"`{f.name}`") for f in kept], F.col(f"`{column}`").alias("#input"))
+    own = column.lower()
+    kept = [f for f in docs.schema if f.name.lower() not in names and (keep or f.name.lower() != own)]
+    source = docs.select(*[F.col(f"`{f.name}`") for f in kept if f.name.lower() != own], F.col(f"`{column}`").alias("#input"))
+    returned = ["#input" if f.name.lower() == own else f.name for f in kept]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compute = start()
         for batch in batches:
             for part in pieces(batch, "#input"):
                 made = compute(part.column("#input"))
-                columns = [*part.columns[:-1], *[made[f.name] for f in new]]
+                columns = [*[part.column(x) for x in returned], *[made[f.name] for f in new]]
                 yield pa.RecordBatch.from_arrays([x if isinstance(x, pa.Array) else pa.array(x) for x in columns],
-                                                 [*part.schema.names[:-1], *[f.name for f in new]])
+                                                 [f.name for f in [*kept, *new]])
 
     return source.mapInArrow(run, T.StructType([*kept, *new]))
 

@@ -105,9 +105,26 @@ class ContextTrees:
             shorter = (strings, price)
         return cls(languages, ids, bits, escapes)
 
-    def code_lengths(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """Bits that each language's tree needs for each text: one row per text, one column per language."""
+    def code_lengths(self, data: np.ndarray, offsets: np.ndarray, most: int = 1 << 18) -> np.ndarray:
+        """Bits that each language's tree needs for each text: one row per text, one column per language.
+
+        The bytes are priced in stretches of ``most``, so that memory does not grow with the length of a text.
+        """
         data, offsets = _windows(data, offsets)
+        bits = np.zeros((len(offsets) - 1, len(self.languages)))
+        lead = np.zeros(len(data), bool)
+        lead[(offsets[:-1, None] + np.arange(3)).ravel()] = True
+        for start in range(0, len(data), most):
+            end, before = min(start + most, len(data)), min(start, 3)
+            price = self._prices(data[start - before:end])[before:]
+            price[lead[start:end]] = 0
+            first, last = np.searchsorted(offsets, start, "right") - 1, np.searchsorted(offsets, end)
+            cuts = np.maximum(offsets[first:last], start) - start
+            bits[first:last] += np.add.reduceat(price, cuts, axis=0, dtype=np.float64)
+        return bits
+
+    def _prices(self, data: np.ndarray) -> np.ndarray:
+        """Bits for each byte and language; right from the fourth byte on, when all contexts are known."""
         level = [self.ids[0][0][data]]
         for order in (1, 2, 3):
             previous = np.zeros(len(data), np.int32)
@@ -122,8 +139,7 @@ class ContextTrees:
             price[missing[found]] += self.bits[order - 1][level[order - 1][missing[found]]]
             missing = missing[~found]
         price[missing] += self.escapes[0][0] + 8
-        price[(offsets[:-1, None] + np.arange(3)).ravel()] = 0
-        return np.add.reduceat(price, offsets[:-1], axis=0, dtype=np.float64)
+        return price
 
 
 def train(docs: DataFrame, key: str = "doc_id", text: str = "text", language: str = "lang",
@@ -161,7 +177,7 @@ def train(docs: DataFrame, key: str = "doc_id", text: str = "text", language: st
     return ContextTrees.fit(counts)
 
 
-def identify(docs: DataFrame, trees: ContextTrees, text: str = "text") -> DataFrame:
+def identify(docs: DataFrame, trees: ContextTrees, text: str = "text", keep_text: bool = True) -> DataFrame:
     """Add ``lang_pred``, its ``score`` and ``bits_per_byte`` to every row.
 
     ``score`` is the language's share of probability when all languages are equally likely beforehand.
@@ -192,7 +208,7 @@ def identify(docs: DataFrame, trees: ContextTrees, text: str = "text") -> DataFr
 
         return compute
 
-    return append(docs, text, "lang_pred string, score double, bits_per_byte double", start)
+    return append(docs, text, "lang_pred string, score double, bits_per_byte double", start, keep_text)
 
 
 def recognised(docs: DataFrame, trees: ContextTrees, text: str = "text", most_bits: float = 10.0) -> DataFrame:
@@ -201,12 +217,14 @@ def recognised(docs: DataFrame, trees: ContextTrees, text: str = "text", most_bi
     Rows go when the text has no letters, or when even the best tree needs more than ``most_bits`` bits for a
     byte. Plain storage takes 8; a few rare bytes, such as a key within a short text, may cost a little more.
     """
-    judged = identify(docs.select(F.struct("*").alias("#row"), F.col(text)), trees, text)
-    return judged.where(F.col("bits_per_byte") <= most_bits).select("#row.*")
+    others = [c for c in docs.columns if c != text]
+    judged = identify(docs.select(F.struct(*others).alias("#row"), text), trees, text)
+    return judged.where(F.col("bits_per_byte") <= most_bits).select(
+        *[F.col(text) if c == text else F.col("#row")[c].alias(c) for c in docs.columns])
 
 
 def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Predict the language of every document; a quarter of them, held out, takes no part in training."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet").withColumn("held_out", fold("doc_id", 4) == 2)
     trees = train(docs.where("not held_out"))
-    return identify(docs.select("doc_id", "held_out", "text"), trees).drop("text")
+    return identify(docs.select("doc_id", "held_out", "text"), trees, keep_text=False)

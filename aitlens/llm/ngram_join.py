@@ -97,7 +97,8 @@ def _prefixes(docs: DataFrame, text: str, words: int, percent: int) -> DataFrame
                     "group_id": group.view(np.int64), "prefix": pa.array(prefixes, pa.list_(pa.int64()))}
         return compute
 
-    return append(docs, text, "n_shingles long, one long, two long, group_id long, prefix array<long>", start)
+    return append(docs, text, "n_shingles long, one long, two long, group_id long, prefix array<long>", start,
+                  keep=False)
 
 
 def _families(rows: DataFrame, percent: int) -> DataFrame:

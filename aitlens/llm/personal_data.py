@@ -156,8 +156,7 @@ def find_personal_data(docs: DataFrame, text: str = "text", reach: int = 5, supp
             [[dict(zip(("kind", "start", "end"), x, strict=True)) for x in find_patterns(t or "")]
              for t in column.to_pylist()], pa.list_(item))}
 
-    judged = append(docs.withColumn("#id", F.xxhash64(content)), text, f"found {SPANS}", start)
-    judged = judged if keep_text else judged.drop(text)
+    judged = append(docs.withColumn("#id", F.xxhash64(content)), text, f"found {SPANS}", start, keep_text)
     return (judged.join(terms.withColumnRenamed("text_id", "#id"), "#id", "left")
             .withColumn("found", F.concat("found", F.coalesce("terms", F.array().cast(SPANS)))).drop("#id", "terms"))
 

@@ -134,7 +134,8 @@ def train(docs: DataFrame, toxic: str = "toxic", key: str = "doc_id", text: str
     return ToxicityModel(chosen, weights, bias)
 
 
-def score(docs: DataFrame, model: ToxicityModel, text: str = "text", threshold: float = 0.7) -> DataFrame:
+def score(docs: DataFrame, model: ToxicityModel, text: str = "text", threshold: float = 0.7,
+          keep_text: bool = True) -> DataFrame:
     """Add ``score`` (0 to 1, higher: more likely toxic) and ``predicted`` (1 from ``threshold`` on)."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -144,7 +145,7 @@ def score(docs: DataFrame, model: ToxicityModel, text: str = "text", threshold:
             return {"score": scores, "predicted": (scores >= threshold).astype(np.int32)}
         return compute
 
-    return append(docs, text, "score double, predicted int", start)
+    return append(docs, text, "score double, predicted int", start, keep_text)
 
 
 def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -153,4 +154,4 @@ def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
         "doc_id", (fold("doc_id", 3) == 1).alias("held_out"), "text")
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     model = train(docs.where("not held_out").join(labels, "doc_id", "left"))
-    return score(docs, model).drop("text")
+    return score(docs, model, keep_text=False)

@@ -42,7 +42,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokens of every document, with the vocabulary in the folder named by TOKENIZER_DIR."""
     vocabulary = bpe.read_vocabulary(os.environ["TOKENIZER_DIR"])
-    return bpe.tokenize(docs, vocabulary).select("doc_id", "lang", "source", "n_tokens", "ids")
+    return bpe.tokenize(docs, vocabulary, keep_text=False).select("doc_id", "lang", "source", "n_tokens", "ids")
 
 
 STAGES = [

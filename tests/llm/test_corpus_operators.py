@@ -54,6 +54,16 @@ def test_code_lengths_follow_the_counts():
     assert bits[0, 0] == pytest.approx(2.0)  # each byte: seen once in its context, against one escape
 
 
+def test_long_texts_are_priced_in_stretches(docs):
+    trees = language_id.train(docs.where("doc_id < 40"))
+    texts = [prose(1), "", "é", prose(2, "de", 300)]
+    data = np.frombuffer("".join(texts).encode(), np.uint8)
+    offsets = np.cumsum([0, *[len(x.encode()) for x in texts]])
+    whole = trees.code_lengths(data, offsets)
+    for most in (1, 5, 64):
+        assert trees.code_lengths(data, offsets, most) == pytest.approx(whole, rel=1e-5)
+
+
 def test_toxicity(spark):
     rows = [(k, prose(k) + (" scoundrel" if k % 5 == 0 else ""), int(k % 5 == 0) if k % 2 else None) for k in range(400)]
     docs = spark.createDataFrame([*rows, (400, None, None), (401, "", 0)], "doc_id long, text string, toxic int")
