@@ -12,6 +12,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+#: Rows that Spark hands to Python at a time. Its own default suits numbers: so many texts fill tens of megabytes.
+TEXTS_PER_BATCH = 1000
+ROWS_PER_BATCH = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
 def fold(key: str, parts: int):
     """Deal rows into ``parts`` folds by the CRC-32 of the key written as text; NULL goes to fold 0."""
     return F.coalesce(F.crc32(F.col(key).cast("string").cast("binary")) % parts, F.lit(0))
@@ -29,7 +34,12 @@ def append(docs: DataFrame, column: str, results: str,
     ``results`` declares the new columns (``"score double, n long"``). ``start`` runs once per task and
     returns the function that turns the column into the new columns. A new column replaces an
     input column of the same name. The column computed from goes unless ``keep``; it crosses to Python once.
+
+    Unless the session is set to smaller batches, its batches become ``TEXTS_PER_BATCH`` rows from here on.
     """
+    conf = docs.sparkSession.conf
+    if not 0 < int(conf.get(ROWS_PER_BATCH)) <= TEXTS_PER_BATCH:
+        conf.set(ROWS_PER_BATCH, TEXTS_PER_BATCH)
     new = T.StructType.fromDDL(results)
     names = {f.name.lower() for f in new}
     own = column.lower()
@@ -45,6 +55,7 @@ def append(docs: DataFrame, column: str, results: str,
                 columns = [*[part.column(x) for x in returned], *[made[f.name] for f in new]]
                 yield pa.RecordBatch.from_arrays([x if isinstance(x, pa.Array) else pa.array(x) for x in columns],
                                                  [f.name for f in [*kept, *new]])
+        pa.default_memory_pool().release_unused()
 
     return source.mapInArrow(run, T.StructType([*kept, *new]))
 
