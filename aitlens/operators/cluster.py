@@ -240,8 +240,8 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
                    .filter(F.col("label") != F.col("_old")).limit(1).count())
         labels = jumped
         if changed == 0:
-            break
-    return labels
+            return labels
+    raise RuntimeError(f"components still change after {max_rounds} rounds")
 
 
 def top_k_per_group(df: DataFrame, keys: list[str], order: list[F.Column], k: int, out: str,

@@ -227,7 +227,9 @@ def _score_group(samples: pd.DataFrame, forest: pd.DataFrame) -> pd.DataFrame:
             active = feat[node] >= 0
         total += path[node]
     mean_path = total / len(forest)
-    score = np.power(2.0, -mean_path / float(average_path_length(psi)))
+    # A forest grown on one sample tells nothing: its score is that of an average path.
+    usual = float(average_path_length(psi))
+    score = np.power(2.0, -mean_path / usual) if usual > 0 else np.full(len(samples), 0.5)
     return pd.DataFrame({"session_id": samples["session_id"].to_numpy(),
                          "row_no": samples["row_no"].to_numpy(), "iso_score": score})
 
@@ -240,8 +242,8 @@ def wide_features(samples: DataFrame, limits: DataFrame) -> DataFrame:
     features that vary, so it takes no part, exactly as if it were left out. NULL values are 0 (the
     session mean after standardising); zero spread divides by 1.
     """
-    order = sorted((r.param_ord, r.parameter) for r in limits.select("param_ord", "parameter").limit(10_001).collect()
-                   if r.parameter in samples.columns)
+    order = sorted((r.param_ord, r.parameter) for r in limits.select("param_ord", "parameter")
+                   .where(F.col("parameter").isin(samples.columns)).distinct().collect())
     cols = [p for _, p in order]
     stats = samples.groupBy("session_id").agg(
         *[F.avg(c).alias(f"_m{i}") for i, c in enumerate(cols)],

@@ -31,8 +31,3 @@ def write_table(spark: SparkSession, base_dir: str, name: str, df: DataFrame,
         writer = writer.partitionBy(partition_by)
     writer.parquet(path)
     return spark.read.schema(df.schema).parquet(path).select(*df.columns)
-
-
-def read_written(spark: SparkSession, base_dir: str, name: str, like: DataFrame) -> DataFrame:
-    """Read a table written by ``write_table`` with the schema of ``like``."""
-    return spark.read.schema(like.schema).parquet(table_location(spark, base_dir, name)).select(*like.columns)

@@ -7,6 +7,7 @@ unset (local runs and tests) does ``work_dir`` create a private one.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -27,7 +28,7 @@ RECOMMENDED_CONF = {
 
 #: Layout version of the written tables. Maintained tables resume from their stored state, so a
 #: change in how a table is computed gets a new version folder instead of resuming older state.
-TABLE_LAYOUT = "v3"
+TABLE_LAYOUT = "v4"
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "aitlens",
@@ -49,13 +50,15 @@ def work_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables.
 
     Taken from ``spark.checkpoint.dir`` (or the context's checkpoint folder). When neither is set, a
-    private folder is created and registered as the checkpoint folder, which is only suitable for a
-    single machine.
+    private folder is created and registered as the checkpoint folder. Only a local session may do
+    that: executors on other machines would not see the folder.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
     if not path:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         path = tempfile.mkdtemp(prefix="aitlens-work-")
         spark.sparkContext.setCheckpointDir(path)
     elif spark.sparkContext.getCheckpointDir() is None:
@@ -66,9 +69,11 @@ def work_dir(spark: SparkSession) -> str:
 def table_root(spark: SparkSession, base_dir: str) -> str:
     """Folder for the tables written from the input folder ``base_dir``.
 
-    Each input folder gets its own subfolder, so runs over different inputs never mix partitions.
+    Each input folder gets its own subfolder, named by a digest of its whole path, so runs over
+    different inputs never mix partitions.
     """
-    key = os.path.basename(os.path.normpath(base_dir)) or "input"
+    path = base_dir.rstrip("/")
+    key = f"{os.path.basename(path) or 'input'}-{hashlib.sha256(path.encode()).hexdigest()[:16]}"
     return f"{work_dir(spark)}/aitlens-tables/{TABLE_LAYOUT}/{key}"
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from conftest import dataset_dirs
 from aitlens.plans import maintain
 from aitlens.plans.campaign import Campaign
+from aitlens.session import table_root
 
 
 def _base(root):
@@ -32,19 +33,25 @@ def test_merge_twice_and_resume(spark, data_root):
     maintain.merge_log_lines(spark, path, loads[0][1])
     again = _rows(maintain.read_or_empty(spark, path, maintain.LOG_EVENTS_SCHEMA), ["session_id", "file_name", "line_no"])
     assert first == again
-    # A run stopped after load 0 (recorded) resumes with the remaining loads and ends equal to a full ingest.
-    maintain.record_load(spark, path, 0)
-    assert maintain.applied_loads(spark, path) == {0}
-    final = maintain.upsert_log_events(spark, c.log_lines, path, n_loads=3)
+    # Half of the lines have landed; the next run finds the rest and ends equal to a full ingest.
     key = ["session_id", "file_name", "line_no"]
+    half = maintain.arrival_loads(c.log_lines, 2)[0][1]
+    some = _rows(maintain.upsert_log_events(spark, half, path, n_loads=2), key)
+    final = maintain.upsert_log_events(spark, c.log_lines, path, n_loads=3)
+    assert len(some) < final.count()
     assert _rows(final, key) == _rows(c.log_events, key)
-    assert maintain.applied_loads(spark, path) == {0, 1, 2}
+
+
+def test_tables_of_folders_with_one_name_stay_apart(spark):
+    assert table_root(spark, "/a/data") != table_root(spark, "/b/data") and table_root(spark, "/a/data/") == table_root(spark, "/a/data")
 
 
 def test_samples_upsert_equals_ingest(spark, data_root):
     c = Campaign(spark, _base(data_root))
     folder = tempfile.mkdtemp(prefix="aitlens-maintain-")
-    got = maintain.upsert_samples(spark, c.raw_telemetry, f"{folder}/s", f"{folder}/q", n_loads=4)
+    half = maintain.arrival_loads(c.raw_telemetry, 2)[0][1]
+    maintain.upsert_samples(spark, half, f"{folder}/s", f"{folder}/q", n_loads=1)
+    got = maintain.upsert_samples(spark, c.raw_telemetry, f"{folder}/s", f"{folder}/q", n_loads=2)
     key = ["session_id", "row_no"]
     assert _rows(got, key) == _rows(c.samples, key)
     q = maintain.read_or_empty(spark, f"{folder}/q", maintain.QUARANTINE_SCHEMA)

@@ -30,7 +30,7 @@ ODD_LINES = [
     "   ",
     "",
     "2026-03-14T09:00:00 [INFO    ] EPS     | Bus voltage 30.91 V (EPS-4000)",
-    "2026-03-14T09:00:30Z [ERROR   ] EPS     | Bus voltage out-of-limit RED LOW (26.4 V) (EPS-8102)",
+    "2026-03-14T09:00:30Z [DEBUG   ] EGSE    | Ground station heartbeat ok, round trip 5 ms (EGSE-3000)",
     "2026-03-14 09:01:02.500+01:00 [WARNING] TCS | glued code(TCS-5000)",
     "2026-13-14T09:01:02 [ERROR   ] COMMS   | impossible month keeps parsed (COMMS-611)",
     "2026-03-14T09:01:05 [error   ] COMMS   | lower-case level",
@@ -162,9 +162,10 @@ def test_rule_briefing_text_and_replies(spark):
         (2, "S", 1, "m", T0, '{"explanation": "only"}'),
         (3, "S", 1, "m", T0, '[1, 2]'), (4, "S", 1, "m", T0, '{"severity": "ERR'),
         (5, "S", 1, "m", T0, ''), (6, "S", 1, "m", T0, None),
+        (7, "S", 1, "m", T0, '{"explanation": "a"} more words'), (8, "S", 1, "m", T0, '{"explanation": "a"}, {}'),
     ], "reply_id long, session_id string, incident_id int, model string, requested_at timestamp, body string")
     p = {x.reply_id: x for x in briefing.parse_replies(replies).collect()}
-    assert [p[i].valid for i in range(1, 7)] == [True, True, False, False, False, False]
+    assert [p[i].valid for i in range(1, 9)] == [True, True] + [False] * 6
     assert p[1].severity == "ERROR" and p[1].likely_causes == ["c"] and p[1].references == []
     assert p[2].severity is None and p[2].explanation == "only"
     assert p[3].explanation is None
@@ -183,6 +184,12 @@ def test_quantile_per_group_is_exact(spark):
         assert got[s] == pytest.approx(np.percentile(g.v, 98), abs=1e-12)
 
 
+def test_a_session_of_one_sample_has_a_score(spark):
+    one = spark.createDataFrame([("S", 1, [0.0, 0.0])], "session_id string, row_no long, features array<double>")
+    flags = iforest.outliers(iforest.score(one, iforest.fit(one, n_trees=5))).collect()
+    assert [(r.iso_score, r.iso_outlier) for r in flags] == [(0.5, False)]
+
+
 def test_iforest_deterministic_and_finds_outliers(spark):
     rng = np.random.default_rng(11)
     rows = []
