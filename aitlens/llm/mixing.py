@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 from aitlens.session import materialize
 
 BLOCKS = 1024
+#: Up to so many sources (one short row each) their plan is sent to every task, so no source is gathered in one task.
+BROADCAST_SOURCES = 100_000
 
 
 def temperature_weights(tokens: np.ndarray, most_repeats: float = 2.0, entropy: float | None = None) -> np.ndarray:
@@ -81,15 +83,16 @@ def mix(docs: DataFrame, key: str = "doc_id", source: str = "source", text: str
         list(zip(names, weight.tolist(), full.astype(int).tolist(), left.tolist(), strict=True)),
         "`#source` string, weight double, full int, left double")
     order = F.xxhash64("#source", "block", "full")
-    last = sizes.join(plan.where("left > 0"), "#source").withColumn("of_block", order)
+    small = F.broadcast if len(names) <= BROADCAST_SOURCES else lambda sources: sources
+    last = sizes.join(small(plan.where("left > 0")), "#source").withColumn("of_block", order)
     blocks = _cut(last, "block", "of_block").withColumnRenamed("last", "last_block")
-    within = last.drop("left").join(blocks, "#source").where("of_block = last_block")
+    within = last.drop("left").join(small(blocks), "#source").where("of_block = last_block")
     step = F.shiftright(F.xxhash64("row", "full"), 44)
     rows = _cut(within.withColumn("step", step), "step", "step").select("#source", F.col("last").alias("last_step"))
     plan = plan.join(blocks.select("#source", "last_block"), "#source", "left").join(rows, "#source", "left")
 
     joined = named.withColumn("block", block).withColumn("row", F.xxhash64(F.col(key))).select(
-        F.struct(*docs.columns).alias("#row"), "#source", "block", "row").join(plan, "#source")
+        F.struct(*docs.columns).alias("#row"), "#source", "block", "row").join(small(plan), "#source")
     taken = (order < F.col("last_block")) | ((order == F.col("last_block")) & (step <= F.col("last_step")))
     passes = F.col("full") + F.coalesce(taken, F.lit(False)).cast("int")
     repeated = joined.where(passes > 0).withColumn("pass_no", F.explode(F.sequence(F.lit(0), passes - 1)))
