@@ -16,9 +16,9 @@ Scale plan, without comparing all event pairs:
   best similarity an event can reach with any partner of a given template grows with its scaled time,
   so each side is first cut at an exact lower bound (closed form for term-sharing pairs, bisection for
   pairs sharing only a subsystem); only events that can still link are paired.
-* Components use a star per template (its events are linked to one another for any ``eps`` above the
-  template's own bound, checked at run time) plus the cross-template links, then iterative minimum-label
-  propagation with pointer jumping, checkpointing each round so lineage stays short.
+* Incidents need no event pairs: the events of a template all link for any ``eps`` above the template's own
+  bound (checked at run time), so components are found between templates, by iterative minimum-label
+  propagation with pointer jumping; each round is staged so lineage stays short.
 """
 
 from __future__ import annotations
@@ -114,12 +114,14 @@ def _distance(dot, same, ta, tb, ha, hb) -> F.Column:
     return F.lit(1.0) - (dot + same + ta * tb) / (na * nb)
 
 
-def event_links(sig: DataFrame, vectors: DataFrame, eps: float = EPS, time_weight: float = TIME_WEIGHT,
-                nodes: DataFrame | None = None) -> DataFrame:
-    """Unordered pairs of significant events of a session with distance <= ``eps``."""
+def _template_pairs(nodes: DataFrame, vectors: DataFrame, eps: float,
+                    time_weight: float) -> DataFrame:
+    """Pairs of templates whose events can link: those sharing terms (with their product ``dot``) or a subsystem.
+
+    ``need`` is the smallest scaled time an event must have to link across the pair.
+    """
     if eps >= unrelated_bound(time_weight):
         raise ValueError("eps this large links events that share nothing; candidate pruning would be inexact")
-    nodes = nodes if nodes is not None else _nodes(sig, vectors, time_weight)
     tkey = ["session_id", "subsystem", "masked"]
     tv = (vectors.join(nodes.select(*EVENT_KEY, "subsystem", "masked"), EVENT_KEY)
           .select(*tkey, "term", "weight").dropDuplicates([*tkey, "term"]))
@@ -134,7 +136,6 @@ def event_links(sig: DataFrame, vectors: DataFrame, eps: float = EPS, time_weigh
     # scaled times both reach an exact bound, so only templates (and events) that late are paired;
     # pairs involving a token-less template (rare) can link at any time and are kept whole.
     t11 = min_scaled_time(1, 1, eps, time_weight)
-    late = nodes.filter((F.col("h") == 0) | (F.col("tau") >= F.lit(t11)))
     tmpl = nodes.groupBy(*tkey).agg(F.max("h").alias("th"), (F.max("tau") >= F.lit(t11)).alias("tl"))
     ta_, tb_ = tmpl.alias("a"), tmpl.alias("b")
     pairable = ((F.col("a.th") + F.col("b.th")) < 2) | (F.col("a.tl") & F.col("b.tl"))
@@ -146,8 +147,23 @@ def event_links(sig: DataFrame, vectors: DataFrame, eps: float = EPS, time_weigh
                          F.col("b.masked").alias("msg_b"), (F.col("a.th") + F.col("b.th")).alias("_hh")))
     pkey = ["session_id", "sub_a", "msg_a", "sub_b", "msg_b"]
     sub_only = sub_pairs.join(text_pairs, pkey, "left_anti")
-    both_terms = sub_only.filter(F.col("_hh") == 2).drop("_hh")
-    token_less = sub_only.filter(F.col("_hh") < 2).drop("_hh")
+    # Term-sharing pairs: with D = dot + same and both norms 2 + tau^2, the best similarity an event can
+    # reach grows with its scaled time, so tau >= sqrt(max(0, (4c^2 - D^2) / (2 (1 - c^2)))) (c = 1 - eps)
+    # is necessary on both sides; events below it are dropped before pairs are formed.
+    c2 = (1.0 - eps) ** 2
+    dd = F.col("dot") + (F.col("sub_a") == F.col("sub_b")).cast("double")
+    t_need = F.sqrt(F.greatest(F.lit(0.0), (F.lit(4 * c2) - dd * dd) / F.lit(2 * (1 - c2)))) - F.lit(1e-9)
+    late = F.when(F.col("_hh") == 2, F.lit(t11)).otherwise(F.lit(0.0))
+    return text_pairs.withColumn("need", t_need).unionByName(
+        sub_only.select(*pkey, F.lit(0.0).alias("dot"), late.alias("need")))
+
+
+def event_links(sig: DataFrame, vectors: DataFrame, eps: float = EPS, time_weight: float = TIME_WEIGHT,
+                nodes: DataFrame | None = None) -> DataFrame:
+    """Unordered pairs of significant events of a session with distance <= ``eps``."""
+    nodes = nodes if nodes is not None else _nodes(sig, vectors, time_weight)
+    pairs_of_templates = _template_pairs(nodes, vectors, eps, time_weight)
+    pkey = ["session_id", "sub_a", "msg_a", "sub_b", "msg_b"]
 
     ev = nodes.select("session_id", "subsystem", "masked", "file_name", "line_no", "tau", "h")
     ea = ev.select("session_id", F.col("subsystem").alias("sub_a"), F.col("masked").alias("msg_a"),
@@ -156,29 +172,11 @@ def event_links(sig: DataFrame, vectors: DataFrame, eps: float = EPS, time_weigh
     eb = ev.select("session_id", F.col("subsystem").alias("sub_b"), F.col("masked").alias("msg_b"),
                    F.col("file_name").alias("fb"), F.col("line_no").alias("lb"), F.col("tau").alias("tb"),
                    F.col("h").alias("hb"))
-    ea_late = late.select("session_id", F.col("subsystem").alias("sub_a"), F.col("masked").alias("msg_a"),
-                          F.col("file_name").alias("fa"), F.col("line_no").alias("la"), F.col("tau").alias("ta"),
-                          F.col("h").alias("ha"))
-    eb_late = late.select("session_id", F.col("subsystem").alias("sub_b"), F.col("masked").alias("msg_b"),
-                          F.col("file_name").alias("fb"), F.col("line_no").alias("lb"), F.col("tau").alias("tb"),
-                          F.col("h").alias("hb"))
-    # Term-sharing pairs: with D = dot + same and both norms 2 + tau^2, the best similarity an event can
-    # reach grows with its scaled time, so tau >= sqrt(max(0, (4c^2 - D^2) / (2 (1 - c^2)))) (c = 1 - eps)
-    # is necessary on both sides; events below it are dropped before pairs are formed.
-    c2 = (1.0 - eps) ** 2
-    dd = F.col("dot") + (F.col("sub_a") == F.col("sub_b")).cast("double")
-    t_need = F.sqrt(F.greatest(F.lit(0.0), (F.lit(4 * c2) - dd * dd) / F.lit(2 * (1 - c2)))) - F.lit(1e-9)
-    tp = text_pairs.withColumn("_tneed", t_need)
-    side_a = tp.join(ea, ["session_id", "sub_a", "msg_a"]).filter(F.col("ta") >= F.col("_tneed"))
-    side_b = (tp.select(*pkey, "_tneed").join(eb, ["session_id", "sub_b", "msg_b"])
-              .filter(F.col("tb") >= F.col("_tneed")).drop("_tneed"))
-    text_cross = side_a.drop("_tneed").join(side_b, pkey)
-    late_cross = (both_terms.withColumn("dot", F.lit(0.0)).join(ea_late, ["session_id", "sub_a", "msg_a"])
-                  .join(eb_late, ["session_id", "sub_b", "msg_b"]))
-    bare_cross = (token_less.withColumn("dot", F.lit(0.0)).join(ea, ["session_id", "sub_a", "msg_a"])
-                  .join(eb, ["session_id", "sub_b", "msg_b"]))
-    cross = (text_cross.unionByName(late_cross).unionByName(bare_cross)
-             .withColumn("same", (F.col("sub_a") == F.col("sub_b")).cast("double")))
+    side_a = (pairs_of_templates.join(ea, ["session_id", "sub_a", "msg_a"]).filter(F.col("ta") >= F.col("need"))
+              .drop("need"))
+    side_b = (pairs_of_templates.select(*pkey, "need").join(eb, ["session_id", "sub_b", "msg_b"])
+              .filter(F.col("tb") >= F.col("need")).drop("need"))
+    cross = side_a.join(side_b, pkey).withColumn("same", (F.col("sub_a") == F.col("sub_b")).cast("double"))
     eb_same = eb.withColumnRenamed("sub_b", "sub_a").withColumnRenamed("msg_b", "msg_a")
     within = (ea.join(eb_same, ["session_id", "sub_a", "msg_a"]).filter(F.struct("fa", "la") < F.struct("fb", "lb"))
               .select("session_id", "fa", "la", "fb", "lb", "ta", "tb", "ha", "hb",
@@ -198,24 +196,60 @@ def event_links(sig: DataFrame, vectors: DataFrame, eps: float = EPS, time_weigh
     )
 
 
-def _component_edges(nodes: DataFrame, links: DataFrame, eps: float, time_weight: float) -> DataFrame:
-    """Edges with the same components as ``links`` but linear in the number of events per template."""
+def _linked_templates(nodes: DataFrame, vectors: DataFrame, templates: DataFrame, eps: float,
+                      time_weight: float, cells: int = 64) -> DataFrame:
+    """Edges (session_id, u, v) between the roots of templates of which any two events link.
+
+    A template's own events all link, so one link settles a pair of templates. Moving the earlier event of a
+    pair towards the later one never lowers the similarity, so the best pair is an event with the last event
+    of the other template at or before it. That event is looked up per cell of scaled time; the latest time
+    of the cells before is carried in. The work grows with the events, not with their pairs.
+    """
+    tkey = ["session_id", "subsystem", "masked"]
+    cell = F.least(F.floor(F.col("tau") / F.lit(time_weight) * cells), F.lit(cells - 1)).cast("int")
+    times = nodes.select(*tkey, "tau").distinct().withColumn("cell", cell)
+    carried = (times.groupBy(*tkey, "cell").agg(F.max("tau").alias("tau"))
+               .withColumn("next", F.lead("cell", 1, cells - 1).over(Window.partitionBy(*tkey).orderBy("cell")))
+               .where("next > cell").withColumn("cell", F.explode(F.sequence(F.col("cell") + 1, F.col("next"))))
+               .select(*times.columns))
+    times = times.unionByName(carried)
+    pairs = materialize(_template_pairs(nodes, vectors, eps, time_weight))
+
+    def side(x: str) -> DataFrame:
+        keys = {"subsystem": f"sub_{x}", "masked": f"msg_{x}"}
+        return (pairs.join(times.withColumnsRenamed(keys), ["session_id", *keys.values()]).where("tau >= need")
+                .select(*pairs.columns, "cell", "tau", F.col("tau").alias(f"t{x}")))
+
+    pkey = ["session_id", "sub_a", "msg_a", "sub_b", "msg_b"]
+    upto = Window.partitionBy(*pkey, "cell").orderBy("tau").rangeBetween(Window.unboundedPreceding, 0)
+    met = side("a").unionByName(side("b"), allowMissingColumns=True).select(
+        *pkey, "dot", F.coalesce("ta", F.max("ta").over(upto)).alias("ta"),
+        F.coalesce("tb", F.max("tb").over(upto)).alias("tb")).where("ta IS NOT NULL AND tb IS NOT NULL")
+    roots = {x: templates.select("session_id", F.col("subsystem").alias(f"sub_{x}"), F.col("masked").alias(f"msg_{x}"),
+                                 F.col("root").alias(end), F.col("h").alias(f"h{x}")) for x, end in (("a", "u"), ("b", "v"))}
+    same = (F.col("sub_a") == F.col("sub_b")).cast("double")
+    distance = _distance(F.col("dot"), same, F.col("ta"), F.col("tb"), F.col("ha"), F.col("hb"))
+    return (met.join(roots["a"], ["session_id", "sub_a", "msg_a"]).join(roots["b"], ["session_id", "sub_b", "msg_b"])
+            .where(distance <= F.lit(eps)).select("session_id", "u", "v").distinct())
+
+
+def incident_labels(nodes: DataFrame, vectors: DataFrame, eps: float = EPS,
+                    time_weight: float = TIME_WEIGHT) -> DataFrame:
+    """(session_id, node, label) of every event with a link; events of one incident share the label."""
     node = F.struct("file_name", "line_no")
     if eps < clique_bound(time_weight):
-        return links.select("session_id", F.struct(F.col("file_a").alias("file_name"), F.col("line_a").alias("line_no")).alias("u"),
-                            F.struct(F.col("file_b").alias("file_name"), F.col("line_b").alias("line_no")).alias("v"))
+        links = event_links(nodes, vectors, eps, time_weight, nodes=nodes)
+        return connected_components(links.select(
+            "session_id", F.struct(F.col("file_a").alias("file_name"), F.col("line_a").alias("line_no")).alias("u"),
+            F.struct(F.col("file_b").alias("file_name"), F.col("line_b").alias("line_no")).alias("v")))
     tkey = ["session_id", "subsystem", "masked"]
-    keyed = nodes.select(*tkey, node.alias("u"))
-    roots = keyed.groupBy(*tkey).agg(F.min("u").alias("v"), F.count(F.lit(1)).alias("_n")).filter(F.col("_n") >= 2)
-    star = keyed.join(roots, tkey).filter(F.col("u") != F.col("v")).select("session_id", "u", "v")
-    n_of = nodes.select("session_id", node.alias("_node"), F.struct("subsystem", "masked").alias("_t"))
-    lk = (links.select("session_id",
-                       F.struct(F.col("file_a").alias("file_name"), F.col("line_a").alias("line_no")).alias("u"),
-                       F.struct(F.col("file_b").alias("file_name"), F.col("line_b").alias("line_no")).alias("v")))
-    lk = (lk.join(n_of.withColumnRenamed("_node", "u").withColumnRenamed("_t", "_tu"), ["session_id", "u"])
-          .join(n_of.withColumnRenamed("_node", "v").withColumnRenamed("_t", "_tv"), ["session_id", "v"])
-          .filter(F.col("_tu") != F.col("_tv")).select("session_id", "u", "v"))
-    return star.unionByName(lk)
+    templates = materialize(nodes.groupBy(*tkey).agg(
+        F.min(node).alias("root"), F.max("h").alias("h"), F.count(F.lit(1)).alias("n")))
+    joined = connected_components(_linked_templates(nodes, vectors, templates, eps, time_weight))
+    label = F.coalesce(F.col("label"), F.when(F.col("n") > 1, F.col("root")))
+    labels = (templates.join(joined.withColumnRenamed("node", "root"), ["session_id", "root"], "left")
+              .select(*tkey, label.alias("label")).where("label IS NOT NULL"))
+    return nodes.join(labels, tkey).select("session_id", node.alias("node"), "label")
 
 
 def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
@@ -261,7 +295,6 @@ def top_k_per_group(df: DataFrame, keys: list[str], order: list[F.Column], k: in
 
 @dataclass
 class Clustering:
-    links: DataFrame
     members: DataFrame
     incidents: DataFrame
     noise: DataFrame
@@ -269,10 +302,9 @@ class Clustering:
 
 def cluster_incidents(sig: DataFrame, vectors: DataFrame, events: DataFrame | None = None,
                       eps: float = EPS, time_weight: float = TIME_WEIGHT) -> Clustering:
-    """Links, incident membership, incidents and noise events of the significant events."""
+    """Incident membership, incidents and noise events of the significant events."""
     nodes = materialize(_nodes(sig, vectors, time_weight))
-    links = materialize(event_links(sig, vectors, eps, time_weight, nodes=nodes))
-    labels = connected_components(_component_edges(nodes, links, eps, time_weight))
+    labels = materialize(incident_labels(nodes, vectors, eps, time_weight))
     node = F.struct("file_name", "line_no")
     members = sig.withColumn("node", node).join(labels, ["session_id", "node"])
     null_last_t = [F.col("t_rel_s").isNull(), F.col("t_rel_s")]
@@ -303,4 +335,4 @@ def cluster_incidents(sig: DataFrame, vectors: DataFrame, events: DataFrame | No
                   .select("session_id", "file_name", "line_no", "incident_id"))
     noise = (sig.join(member_ids.select(*EVENT_KEY), EVENT_KEY, "left_anti")
              .select("session_id", "file_name", "line_no", "level", "subsystem", "message", "code", "t_rel_s"))
-    return Clustering(links=links, members=member_ids, incidents=incidents, noise=noise)
+    return Clustering(members=member_ids, incidents=incidents, noise=noise)

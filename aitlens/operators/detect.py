@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from aitlens.operators.ordering import dense_index, gap_runs, with_halo
 from aitlens.sources.config import bounded_broadcast, subsystem_of
+from aitlens.sources.telemetry import parameter_columns
 
 #: Detector defaults.
 Z_WINDOW = 60
@@ -175,16 +176,13 @@ def standardise(long: DataFrame) -> DataFrame:
 
 def downsample(samples: DataFrame, target: int = 600) -> DataFrame:
     """Keep every step-th sample of each session (step = max(1, n // target)), values rounded."""
-    from aitlens.sources.telemetry import PARAMETER_COLUMNS
-
     idx = sample_index(samples)
     n = idx.groupBy("session_id").agg(F.max("sample_idx").alias("_last")).select(
         "session_id", (F.col("_last") + 1).alias("_n"))
     step = F.greatest(F.lit(1), F.floor(F.col("_n") / F.lit(target)))
     kept = idx.join(n, "session_id").filter((F.col("sample_idx") % step) == 0)
-    present = [c for c in PARAMETER_COLUMNS if c in samples.columns]
     return kept.select("session_id", "row_no", F.bround("t_rel_s", 1).alias("t_rel_s"),
-                       *[F.bround(c, 4).alias(c) for c in present])
+                       *[F.bround(c, 4).alias(c) for c in parameter_columns(samples)])
 
 
 def preview(thinned: DataFrame, limits: DataFrame, channels: DataFrame) -> DataFrame:
@@ -193,10 +191,7 @@ def preview(thinned: DataFrame, limits: DataFrame, channels: DataFrame) -> DataF
     ``channels`` holds the (session_id, parameter) pairs to chart. Each array is at most about
     2 x target long, so collecting it per channel is bounded.
     """
-    from aitlens.sources.telemetry import PARAMETER_COLUMNS
-
-    present = [c for c in PARAMETER_COLUMNS if c in thinned.columns]
-    long = thinned.unpivot(["session_id", "row_no", "t_rel_s"], present, "parameter", "value")
+    long = thinned.unpivot(["session_id", "row_no", "t_rel_s"], parameter_columns(thinned), "parameter", "value")
     series = long.join(channels, ["session_id", "parameter"]).groupBy("session_id", "parameter").agg(
         F.sort_array(F.collect_list(F.struct("row_no", "t_rel_s", "value"))).alias("_pts"))
     dims = bounded_broadcast(limits.select("parameter", "unit", "nominal", "yellow_low", "yellow_high",

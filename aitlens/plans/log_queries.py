@@ -112,7 +112,8 @@ def event_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def event_links(spark: SparkSession, base_dir: str) -> DataFrame:
     """Pairs of significant events close in text, subsystem and time."""
-    return Campaign(spark, base_dir).clustering.links
+    c = Campaign(spark, base_dir)
+    return cluster.event_links(c.significant, c.vectors)
 
 
 def incidents(spark: SparkSession, base_dir: str) -> DataFrame:

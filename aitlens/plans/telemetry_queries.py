@@ -14,7 +14,7 @@ from aitlens.operators import detect
 from aitlens.plans.campaign import Campaign
 from aitlens.plans.store import write_table
 from aitlens.sources.config import subsystem_of
-from aitlens.sources.telemetry import PARAMETER_COLUMNS, SAMPLE_COLUMNS
+from aitlens.sources.telemetry import sample_columns
 from aitlens.functions.time import seconds_between
 
 
@@ -22,7 +22,7 @@ def telemetry_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Typed samples (valid stamps, repeats dropped) written as the samples table; bad rows quarantined."""
     c = Campaign(spark, base_dir)
     write_table(spark, base_dir, "telemetry_quarantine", c.telemetry_quarantine)
-    return write_table(spark, base_dir, "samples", c.samples).select(*SAMPLE_COLUMNS)
+    return write_table(spark, base_dir, "samples", c.samples).select(*sample_columns(c.samples))
 
 
 def telemetry_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:

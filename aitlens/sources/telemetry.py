@@ -15,26 +15,38 @@ from pyspark.sql import types as T
 from aitlens.functions.time import parse_stamp, seconds_between
 from aitlens.sources.config import bounded_broadcast
 
-#: Measured parameters of the telemetry files, in file order.
+#: Parameters that CSV files are read for unless others are named, in file order.
 PARAMETER_COLUMNS = [
     "eps_bus_voltage_v", "eps_load_current_a", "eps_soc_pct", "tcs_radiator_temp_c",
     "tcs_cpu_temp_c", "aocs_wheel_speed_rpm", "comms_rx_power_dbm",
 ]
 
-TELEMETRY_SCHEMA = T.StructType(
-    [T.StructField("session_id", T.StringType()), T.StructField("row_no", T.LongType()),
-     T.StructField("ts", T.StringType())]
-    + [T.StructField(c, T.DoubleType()) for c in PARAMETER_COLUMNS]
-    + [T.StructField("obc_frame_counter", T.LongType()), T.StructField("received_at", T.TimestampType())]
-)
+#: Columns of telemetry and sample tables that are never measurements, even where they hold numbers.
+NOT_MEASURED = ["session_id", "row_no", "t_rel_s", "sample_idx", "obc_frame_counter"]
 
 SAMPLE_KEY = ["session_id", "row_no"]
-SAMPLE_COLUMNS = ["session_id", "row_no", "ts", "t_rel_s", *PARAMETER_COLUMNS, "obc_frame_counter"]
+
+
+def parameter_columns(rows: DataFrame) -> list[str]:
+    """Measured parameters of a telemetry or samples table: its numeric columns, in table order."""
+    return [f.name for f in rows.schema.fields if isinstance(f.dataType, T.NumericType) and f.name not in NOT_MEASURED]
+
+
+def sample_columns(rows: DataFrame) -> list[str]:
+    """Columns of the samples of a telemetry or samples table."""
+    return ["session_id", "row_no", "ts", "t_rel_s", *parameter_columns(rows), "obc_frame_counter"]
 
 
 def read_telemetry(spark: SparkSession, path: str) -> DataFrame:
-    """Landed telemetry rows with their explicit schema (no inference)."""
-    return spark.read.schema(TELEMETRY_SCHEMA).parquet(path)
+    """Landed telemetry rows of a Parquet table."""
+    return landed_rows(spark.read.parquet(path))
+
+
+def landed_rows(rows: DataFrame) -> DataFrame:
+    """Rows with their types; every numeric column besides the row and frame numbers is a parameter."""
+    return rows.select("session_id", F.col("row_no").cast("long"), "ts",
+                       *[F.col(c).cast("double").alias(c) for c in parameter_columns(rows)],
+                       F.col("obc_frame_counter").cast("long"), F.col("received_at").cast("timestamp"))
 
 
 def nan_to_null(col: str) -> F.Column:
@@ -44,10 +56,9 @@ def nan_to_null(col: str) -> F.Column:
 
 def typed_rows(raw: DataFrame) -> DataFrame:
     """Parse the stamp of every landed row (``ts_utc`` NULL when invalid); values NaN -> NULL."""
-    present = [c for c in PARAMETER_COLUMNS if c in raw.columns]
     return raw.select(
         "session_id", "row_no", F.col("ts").alias("ts_text"), parse_stamp(F.col("ts")).alias("ts"),
-        *[nan_to_null(c) for c in present], "obc_frame_counter", "received_at",
+        *[nan_to_null(c) for c in parameter_columns(raw)], "obc_frame_counter", "received_at",
     )
 
 
@@ -72,7 +83,7 @@ def with_relative_time(samples: DataFrame) -> DataFrame:
     """Add ``t_rel_s`` from the session's earliest valid stamp (partial aggregate + join)."""
     starts = samples.groupBy("session_id").agg(F.min("ts").alias("_t0"))
     out = samples.join(starts, "session_id").withColumn("t_rel_s", seconds_between(F.col("ts"), F.col("_t0")))
-    return out.select(*[c for c in SAMPLE_COLUMNS if c in out.columns])
+    return out.select(*sample_columns(out))
 
 
 def telemetry_samples(raw: DataFrame) -> DataFrame:
@@ -93,15 +104,15 @@ def telemetry_long(samples: DataFrame, limits: DataFrame) -> DataFrame:
     broadcast limits, so only parameters that are both measured and limited survive and no
     configuration is collected to the driver.
     """
-    present = [c for c in PARAMETER_COLUMNS if c in samples.columns]
     ids = ["session_id", "row_no", "ts", "t_rel_s"] + (["sample_idx"] if "sample_idx" in samples.columns else [])
-    long = samples.unpivot(ids, present, "parameter", "value")
+    long = samples.unpivot(ids, parameter_columns(samples), "parameter", "value")
     dims = bounded_broadcast(limits.select("parameter", "param_ord"))
     return long.join(dims, "parameter").select(*ids[:4], "parameter", "param_ord", "value", *ids[4:])
 
 
 def read_telemetry_csv(spark: SparkSession, paths: list[str] | str,
-                       session_pattern: str = r"telemetry_(.+?)\.csv$") -> DataFrame:
+                       session_pattern: str = r"telemetry_(.+?)\.csv$",
+                       parameters: list[str] = PARAMETER_COLUMNS) -> DataFrame:
     """Raw per-session telemetry CSV files -> landed rows (session_id, row_no, ts, parameters, ...).
 
     ``row_no`` is the line number inside the file (the header is line 1), computed without reading a
@@ -134,7 +145,7 @@ def read_telemetry_csv(spark: SparkSession, paths: list[str] | str,
     return data.select(
         F.regexp_extract("_name", session_pattern, 1).alias("session_id"), "row_no",
         F.trim(stamp_col).alias("ts"),
-        *[number(c).alias(c) for c in PARAMETER_COLUMNS],
+        *[number(c).alias(c) for c in parameters],
         F.trim(record["obc_frame_counter"]).try_cast("long").alias("obc_frame_counter"),
         "received_at",
     )

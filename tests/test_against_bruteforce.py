@@ -7,6 +7,7 @@ import pytest
 
 import bruteforce as bf
 from conftest import dataset_dirs
+from aitlens.operators import cluster
 from aitlens.plans import log_queries, telemetry_queries
 from aitlens.plans.campaign import Campaign
 
@@ -71,7 +72,7 @@ def test_incidents_match_all_pairs(spark, data_root):
         c = Campaign(spark, base)
         ev = bf.log_events(pd.read_parquet(f"{base}/log_lines.parquet"))
         links, incs, members = bf.incidents(ev)
-        got_links = _pdf(c.clustering.links)
+        got_links = _pdf(cluster.event_links(c.significant, c.vectors))
         want_links = pd.DataFrame(links, columns=["session_id", "file_a", "line_a", "file_b", "line_b", "distance"])
         _compare(got_links, want_links, ["session_id", "file_a", "line_a", "file_b", "line_b"], ["distance"], tol=1e-9)
         got_inc = _pdf(c.incidents)

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 import bruteforce as bf
 from aitlens.functions.text import mask_numbers, terms
-from aitlens.operators import briefing, detect, iforest, kb
+from aitlens.operators import briefing, cluster, detect, iforest, kb
 from aitlens.operators.ordering import dense_index, gap_runs
-from aitlens.sources import logs
+from aitlens.sources import logs, telemetry
 from aitlens.sources.config import HINTS_SCHEMA, KB_SCHEMA, LIMITS_SCHEMA
 
 T0 = datetime(2026, 3, 14, 9, 0, 0, tzinfo=timezone.utc)
@@ -236,9 +236,45 @@ def test_links_match_all_pairs_on_generated_logs(spark):
     sig = cluster.significant_events(ev)
     vec = textvec.event_vectors(sig)
     got = {(r.session_id, r.file_a, r.line_a, r.file_b, r.line_b) for r in cluster.event_links(sig, vec).collect()}
-    want_links, _, _ = bf.incidents(bf.log_events(df.toPandas()))
+    want_links, _, want_members = bf.incidents(bf.log_events(df.toPandas()))
     want = {tuple(x[:5]) for x in want_links}
     assert got == want and len(want) > 50
+    members = cluster.cluster_incidents(sig, vec).members.collect()
+    assert {(r.session_id, r.file_name, r.line_no, r.incident_id) for r in members} == set(want_members)
+    assert len({(s, k) for s, _, _, k in want_members}) > 3
+
+
+def test_template_pairs_link_like_all_event_pairs(spark):
+    """Two templates belong together exactly if any two of their events link, whatever their times."""
+    rng = np.random.default_rng(5)
+    rows, weights = [], []
+    for s in range(60):                       # two templates a session: same terms in part, few events each
+        shared = float(rng.uniform(0.0, 0.9))
+        subs = ("EPS", "EPS" if s % 2 else "TCS")
+        for t in range(2):
+            for i in range(int(rng.integers(1, 5))):
+                key = (f"S{s}", f"f{t}", i)
+                rows.append((*key, subs[t], f"m{t}", float(rng.uniform(0, 0.6)), 1.0))
+                weights += [(*key, "both", shared ** 0.5), (*key, f"own{t}", (1 - shared) ** 0.5)]
+    nodes = spark.createDataFrame(rows, "session_id string, file_name string, line_no long, subsystem string, "
+                                        "masked string, tau double, h double")
+    vectors = spark.createDataFrame(weights, "session_id string, file_name string, line_no long, term string, weight double")
+    links = cluster.event_links(nodes, vectors, nodes=nodes).where("file_a <> file_b")
+    want = {r.session_id for r in links.select("session_id").distinct().collect()}
+    labels = cluster.incident_labels(nodes, vectors).collect()
+    files = {}
+    for r in labels:
+        files.setdefault((r.session_id, r.label), set()).add(r.node.file_name)
+    assert {s for (s, _), f in files.items() if len(f) == 2} == want and 5 < len(want) < 55
+
+
+def test_new_parameter_needs_only_a_column_and_limits(spark):
+    rows = spark.createDataFrame([("S", i + 2, f"2026-01-05T00:00:0{i}Z", 20.0 + i, i, T0) for i in range(3)],
+                                 "session_id string, row_no long, ts string, pl_ccd_temp_c double, "
+                                 "obc_frame_counter long, received_at timestamp")
+    limits = spark.createDataFrame([("pl_ccd_temp_c", 8), ("eps_soc_pct", 3)], "parameter string, param_ord int")
+    long = telemetry.telemetry_long(telemetry.telemetry_samples(telemetry.landed_rows(rows)), limits)
+    assert sorted((r.parameter, r.value) for r in long.collect()) == [("pl_ccd_temp_c", v) for v in (20.0, 21.0, 22.0)]
 
 
 def test_overlap_join_matches_all_pairs(spark):
