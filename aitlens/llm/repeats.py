@@ -165,6 +165,13 @@ def _repeated_windows(texts: DataFrame, runs: DataFrame) -> DataFrame:
     return marked.where("same").select("row", "start").unionByName(across.select("row", "start"))
 
 
+def _covered(runs: DataFrame, windows: DataFrame) -> DataFrame:
+    """(row, #runs) of all that repeats. Copies of a text share its row, and each run is listed once for all of them."""
+    whole = runs.where("whole").select("row", "start", "size").distinct()
+    return (whole.unionByName(windows.select("row", "start", F.lit(1).alias("size"))).groupBy("row")
+            .agg(F.collect_list(F.struct("start", "size")).alias("#runs")))
+
+
 def remove_repeats(docs: DataFrame, text: str = "text") -> DataFrame:
     """Add ``n_bytes``, ``n_removed``, ``n_spans`` (removed runs), ``removed`` (their starts and ends) and ``kept``.
 
@@ -175,9 +182,7 @@ def remove_repeats(docs: DataFrame, text: str = "text") -> DataFrame:
     texts = docs.select(number.alias("row"), content.alias("text"))
     runs = _marked_runs(texts)
     single = texts.where(F.octet_length("text") >= LENGTH).dropDuplicates(["row"])
-    windows = _repeated_windows(single, runs).select("row", "start", F.lit(1).alias("size"))
-    covered = (runs.where("whole").select("row", "start", "size").unionByName(windows).groupBy("row")
-               .agg(F.collect_list(F.struct("start", "size")).alias("#runs")))
+    covered = _covered(runs, _repeated_windows(single, runs))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

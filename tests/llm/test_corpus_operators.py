@@ -116,6 +116,16 @@ def test_repeats(docs, empty):
     assert repeats.remove_repeats(empty).count() == 0
 
 
+def test_runs_of_many_copies_are_listed_once(spark):
+    def listed(copies):
+        texts = spark.createDataFrame([(1, prose(1))] * copies, "row long, text string").repartition(3)
+        runs = repeats._marked_runs(texts)
+        windows = repeats._repeated_windows(texts.dropDuplicates(["row"]), runs)
+        return repeats._covered(runs, windows).select(F.size("#runs")).first()[0]
+
+    assert listed(60) == listed(2) > 0
+
+
 def test_document_measures(docs):
     for r in host_rules.judge(docs.select("doc_id", "source", F.col("text"), F.col("text").alias("copy"))).collect():
         words = re.findall(r"[^\x20\x09-\x0D]+", r.copy or "")
