@@ -184,6 +184,19 @@ def test_personal_data(spark):
     assert clean[21] is None and clean[22] == "" and clean[30] == prose(30)
 
 
+def test_terms_in_fixed_phrases_and_among_copies(spark):
+    # Made-up people and addresses.
+    signed = [f"{prose(k, words=30)} contact Quillon Vexley at qv@x.example {prose(k + 50, words=30)}" for k in range(8)]
+    copied = [f"{prose(k + 100, words=30)} w{k} Zaphodia x{k} z@b.example {prose(k + 150, words=30)}" for k in range(8)]
+    # One text in many slightly different copies: its rare word proves nothing.
+    words = f"{prose(200, words=40)} gloves from Brimtown order@c.example {prose(201, words=40)}".split()
+    edited = [" ".join([*words[:k], f"edit{k}", *words[k + 1:]]) for k in [*range(35), *range(50, 80)]]
+    texts = [*signed, *copied, *copied[:1] * 40, *edited, "Quillon Vexley, Zaphodia, Brimtown", *[prose(k) for k in range(300, 500)]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    clean = {r.doc_id: r.text for r in personal_data.sanitise(docs).collect()}
+    assert clean[texts.index("Quillon Vexley, Zaphodia, Brimtown")] == "[term] [term], [term], Brimtown"
+
+
 def test_similar_documents(docs, empty):
     def shingles(text):
         words = re.findall(r"[^\x20\x09-\x0D]+", (text or "").lower())
