@@ -9,7 +9,8 @@ spelled out in pairs; its groups are tied to one of them instead. What hangs tog
 possible link lies within one. A family is then expanded to its members,
 once for each different set, and their true overlap is counted. A large family is cut into blocks by size
 and hash, and pairs of blocks whose sizes fit are verified side by side, so no task grows with a family. From
-each block pair only links that connect something new come back; components are complete all the same.
+each block pair come the number of links of every set and those links that connect something new; components
+are complete all the same. A pair of sets is counted in one task only, and once for each copy of the other set.
 
 How common a shingle is comes from a table of ``CELLS`` counters over all documents; any order gives right
 results, a good one keeps families small.
@@ -124,9 +125,23 @@ def _families(rows: DataFrame, percent: int) -> DataFrame:
     return components(ties).select(F.col("node").alias("group_id"), F.col("component").alias("family"))
 
 
-def _verify(keys: list, texts: pa.Array, words: int, percent: int) -> Iterator[tuple]:
-    """Links between texts that connect parts not connected before."""
-    sets = list(_shingle_sets(texts, words))
+def _verify(table: pa.Table, words: int, percent: int) -> tuple[list[tuple], list[tuple]]:
+    """Links between texts that connect parts not connected before, and the number of links of each set.
+
+    Rows of ``side`` 0 are counted with all others, rows of side 1 and 2 only with those of the other side.
+    """
+    keys, wanted = table.column("key").to_pylist(), table.column("one").to_numpy()
+    # A key may have several rows: each set is taken once, from a row that holds it.
+    held = {}
+    for row, own in _shingle_sets(table.column("text").chunk(0), words):
+        if own.sum().view(np.int64) == wanted[row]:
+            held.setdefault(int(wanted[row]), (row, own))
+    sets = list(held.values())
+    if not sets:
+        return [], []
+    links = []
+    side, copies = (table.column(x).to_numpy()[[row for row, _ in sets]] for x in ("side", "copies"))
+    n_links = np.zeros(len(sets), np.int64)
     size = np.array([len(x) for _, x in sets], np.int64)
     rows = np.repeat(np.arange(len(sets)), size)
     _, shingle, often = np.unique(np.concatenate([x for _, x in sets]), return_inverse=True, return_counts=True)
@@ -143,12 +158,16 @@ def _verify(keys: list, texts: pa.Array, words: int, percent: int) -> Iterator[t
         linked = np.flatnonzero(100 * both >= percent * (size[:k] + size[k] - both))
         _, example = np.unique(part[linked], return_index=True)
         for other in linked[example]:
-            yield keys[sets[k][0]], keys[sets[other][0]]
+            links.append((keys[sets[k][0]], keys[sets[other][0]]))
+        counted = linked[(side[linked] != side[k]) | (side[k] == 0)]
+        n_links[k] += copies[counted].sum()
+        n_links[counted] += copies[k]
         part[np.isin(part, part[linked])] = part[k] = part[linked].min() if len(linked) else k
+    return links, [(one, int(n)) for one, n in zip(held, n_links, strict=True) if n]
 
 
 def _links(docs: DataFrame, members: DataFrame, key: str, text: str, words: int, percent: int) -> DataFrame:
-    """(a, b) keys of linked members, enough of them to connect all that belong together."""
+    """(a, b) keys of linked members, enough to connect all that belong together, and (one, n) links of each set."""
     step = -float(np.log(percent / 100))
     level = F.floor(F.log("n_shingles") / F.lit(step)).cast("int") if step else F.col("n_shingles").cast("int")
     members = members.withColumn("level", level)
@@ -160,24 +179,28 @@ def _links(docs: DataFrame, members: DataFrame, key: str, text: str, words: int,
         F.ceil("most").cast("int"))).withColumn("part", F.pmod(F.xxhash64("key"), F.greatest("cuts", F.lit(1))).cast("int"))
     each = F.sequence(F.lit(0), F.col("cuts") - 1)
     pair = lambda low, p, high, q: F.concat_ws(":", low, p, high, q)
-    same = F.transform(each, lambda q: pair(F.col("level"), F.least("part", q), F.col("level"), F.greatest("part", q)))
-    above = F.transform(each, lambda q: pair(F.col("level"), F.col("part"), F.col("level") + 1, q))
-    below = F.transform(each, lambda q: pair(F.col("level") - 1, q, F.col("level"), F.col("part")))
-    tasks = F.when(F.col("cuts") == 0, F.array(F.lit(""))).otherwise(F.concat(same, above, below))
-    cut = materialize(cut.select("key", "family", tasks.alias("tasks")))
+    on = lambda side, task: F.struct(task.alias("task"), side.cast("int").alias("side"))
+    same = F.transform(each, lambda q: on(F.when(F.col("part") == q, 0).when(F.col("part") < q, 1).otherwise(2), pair(
+        F.col("level"), F.least("part", q), F.col("level"), F.greatest("part", q))))
+    above = F.transform(each, lambda q: on(F.lit(1), pair(F.col("level"), F.col("part"), F.col("level") + 1, q)))
+    below = F.transform(each, lambda q: on(F.lit(2), pair(F.col("level") - 1, q, F.col("level"), F.col("part"))))
+    tasks = F.when(F.col("cuts") == 0, F.array(on(F.lit(0), F.lit("")))).otherwise(F.concat(same, above, below))
+    cut = materialize(cut.select("key", "family", "one", "copies", tasks.alias("tasks")))
     texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), F.xxhash64(F.col(key)).alias("hash"))
     texts = where_present(texts, "hash", presence(cut.select(F.xxhash64("key"))))
     dealt = (texts.join(cut, "key")
-             .select("key", "text", F.explode("tasks").alias("task"), "family")
-             .select("key", "text", F.xxhash64("family", "task").alias("task"))
+             .select("key", "text", "one", "copies", F.explode("tasks").alias("of"), "family")
+             .select("key", "text", "one", "copies", "of.side", F.xxhash64("family", "of.task").alias("task"))
              .repartition("task").sortWithinPartitions("task"))
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def links(rows: list[pa.RecordBatch]) -> pa.RecordBatch:
             table = pa.Table.from_batches(rows).combine_chunks()
-            found = list(_verify(table.column("key").to_pylist(), table.column("text").chunk(0), words, percent))
-            kind = table.schema.field("key").type
-            return pa.RecordBatch.from_arrays([pa.array([x[k] for x in found], kind) for k in (0, 1)], ["a", "b"])
+            found, counts = _verify(table, words, percent)
+            rows = [*[(*x, None, None) for x in found], *[(None, None, *x) for x in counts]]
+            kinds = (*[table.schema.field("key").type] * 2, pa.int64(), pa.int64())
+            return pa.RecordBatch.from_arrays([pa.array([x[k] for x in rows], kind) for k, kind in enumerate(kinds)],
+                                              ["a", "b", "one", "n"])
 
         held, task = [], None
         for batch in batches:
@@ -194,27 +217,33 @@ def _links(docs: DataFrame, members: DataFrame, key: str, text: str, words: int,
             yield links(held)
 
     kind = dict(texts.dtypes)["key"]
-    return dealt.mapInArrow(verify, f"a {kind}, b {kind}")
+    return materialize(dealt.mapInArrow(verify, f"a {kind}, b {kind}, one long, n long"))
 
 
 def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = 5,
                       percent: int = 80) -> DataFrame:
-    """``key``, ``n_shingles`` and ``component_id`` of every row.
+    """``key``, ``n_shingles``, ``component_id`` and ``n_links`` of every row.
 
     Two documents are linked when their sets of ``words``-word shingles have a Jaccard similarity of at least
-    ``percent`` in a hundred. ``component_id`` is the least key that a document reaches over links.
+    ``percent`` in a hundred. ``component_id`` is the least key that a document reaches over links,
+    ``n_links`` the number of other rows that it is linked with itself.
     """
     texts = docs.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text"))
     rows = materialize(_prefixes(texts, "text", words, percent))
     whole = ["one", "two", "n_shingles", "group_id"]
-    sets = materialize(rows.where("n_shingles > 0").groupBy(*whole).agg(F.min("key").alias("first")))
+    sets = materialize(rows.where("n_shingles > 0").groupBy(*whole).agg(
+        F.min("key").alias("first"), F.count("*").alias("copies")))
     members = (sets.join(_families(rows, percent), "group_id", "left")
-               .select(F.col("first").alias("key"), "n_shingles", F.coalesce("family", "group_id").alias("family")))
-    joined = components(_links(texts, members, "key", "text", words, percent))
-    named = sets.join(joined.withColumnRenamed("node", "first"), "first", "left").select(
-        *whole, F.coalesce("component", "first").alias("component_id"))
+               .select(F.col("first").alias("key"), "n_shingles", "one", "copies", F.coalesce("family", "group_id").alias("family")))
+    links = _links(texts, members, "key", "text", words, percent)
+    joined = components(links.where("one is null"))
+    counts = links.where("one is not null").groupBy("one").agg(F.sum("n").alias("n"))
+    named = sets.join(joined.withColumnRenamed("node", "first"), "first", "left").join(counts, "one", "left").select(
+        *whole, F.coalesce("component", "first").alias("component_id"),
+        (F.col("copies") - 1 + F.coalesce("n", F.lit(0))).alias("n_links"))
     return (rows.drop("prefix").join(named, whole, "left")
-            .select(F.col("key").alias(key), "n_shingles", F.coalesce("component_id", "key").alias("component_id")))
+            .select(F.col("key").alias(key), "n_shingles", F.coalesce("component_id", "key").alias("component_id"),
+                    F.coalesce("n_links", F.lit(0)).alias("n_links")))
 
 
 def without_near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", **options) -> DataFrame:

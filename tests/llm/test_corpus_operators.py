@@ -212,6 +212,21 @@ def test_similar_documents(docs, empty):
     found = ngram_join.similar_documents(docs, words=4, percent=85).where("doc_id is not null").collect()
     assert {r.doc_id: r.component_id for r in found} == name
     assert all(r.n_shingles == len(dict(rows)[r.doc_id]) for r in found)
+    linked = lambda x: sum(bool(x and y) and 100 * len(x & y) >= 85 * len(x | y) for _, y in rows)
+    assert all(r.n_links == max(0, linked(dict(rows)[r.doc_id]) - 1) for r in found)
     assert ngram_join.similar_documents(empty).count() == 0
     kept = ngram_join.without_near_copies(docs, words=4, percent=85)
     assert kept.columns == docs.columns and kept.count() == len(set(name.values())) + 1
+
+
+def test_links_are_counted_once_across_blocks(spark, monkeypatch):
+    base = prose(7, words=120).split()
+    texts = [" ".join([*base[:3 * k], f"edit{k}", *base[3 * k + 1:100 + k % 20]]) for k in range(30)]
+    texts += texts[:5]
+    sets = [set(zip(*[x.split()[k:] for k in range(4)])) for x in texts]
+    wanted = {k: sum(100 * len(x & y) >= 85 * len(x | y) for y in sets) - 1 for k, x in enumerate(sets)}
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for members in (1000, 6):
+        monkeypatch.setattr(ngram_join, "MEMBERS", members)
+        found = ngram_join.similar_documents(docs, words=4, percent=85).collect()
+        assert {r.doc_id: r.n_links for r in found} == wanted and max(wanted.values()) > 5
