@@ -128,7 +128,8 @@ def word_shingles(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.
     counts = np.diff(first)
     code = np.zeros(len(words), np.uint64)
     for k in range(size):
-        code[:len(words) - k] = code[:len(words) - k] * np.uint64(0xD6E8FEB86659FD93) + words[k:]
+        rest = max(0, len(words) - k)
+        code[:rest] = code[:rest] * np.uint64(0xD6E8FEB86659FD93) + words[k:]
     keep = np.ones(len(words), bool)
     tail = first[1:][:, None] - np.arange(1, size)
     keep[tail[tail >= first[:-1][:, None]]] = False
