@@ -35,6 +35,8 @@ from aitlens.session import materialize
 
 EPS = 0.45
 TIME_WEIGHT = 0.6
+#: Parts that scaled time is cut into, so that no task gets all events of a frequent template.
+CELLS = 64
 EVENT_KEY = ["session_id", "file_name", "line_no"]
 
 SIGNIFICANT_COLUMNS = ["session_id", "file_name", "line_no", "ts", "t_rel_s", "level", "severity_rank",
@@ -61,7 +63,12 @@ def with_scaled_time(sig: DataFrame, time_weight: float = TIME_WEIGHT) -> DataFr
             .drop("_t", "_tmin", "_tmax"))
 
 
-def _nodes(sig: DataFrame, vectors: DataFrame, time_weight: float) -> DataFrame:
+def time_cell(tau: F.Column, time_weight: float, cells: int = CELLS) -> F.Column:
+    """The part of scaled time that ``tau`` lies in."""
+    return F.least(F.greatest(F.floor(tau / F.lit(time_weight) * cells), F.lit(0)), F.lit(cells - 1)).cast("int")
+
+
+def event_nodes(sig: DataFrame, vectors: DataFrame, time_weight: float) -> DataFrame:
     """Significant events with template key, scaled time and whether they have any term."""
     has = vectors.select(*EVENT_KEY).distinct().withColumn("h", F.lit(1.0))
     return (with_scaled_time(sig, time_weight)
@@ -114,7 +121,7 @@ def _distance(dot, same, ta, tb, ha, hb) -> F.Column:
     return F.lit(1.0) - (dot + same + ta * tb) / (na * nb)
 
 
-def _template_pairs(nodes: DataFrame, vectors: DataFrame, eps: float,
+def template_pairs(nodes: DataFrame, vectors: DataFrame, eps: float,
                     time_weight: float) -> DataFrame:
     """Pairs of templates whose events can link: those sharing terms (with their product ``dot``) or a subsystem.
 
@@ -161,8 +168,8 @@ def _template_pairs(nodes: DataFrame, vectors: DataFrame, eps: float,
 def event_links(sig: DataFrame, vectors: DataFrame, eps: float = EPS, time_weight: float = TIME_WEIGHT,
                 nodes: DataFrame | None = None) -> DataFrame:
     """Unordered pairs of significant events of a session with distance <= ``eps``."""
-    nodes = nodes if nodes is not None else _nodes(sig, vectors, time_weight)
-    pairs_of_templates = _template_pairs(nodes, vectors, eps, time_weight)
+    nodes = nodes if nodes is not None else event_nodes(sig, vectors, time_weight)
+    pairs_of_templates = template_pairs(nodes, vectors, eps, time_weight)
     pkey = ["session_id", "sub_a", "msg_a", "sub_b", "msg_b"]
 
     ev = nodes.select("session_id", "subsystem", "masked", "file_name", "line_no", "tau", "h")
@@ -196,24 +203,24 @@ def event_links(sig: DataFrame, vectors: DataFrame, eps: float = EPS, time_weigh
     )
 
 
-def _linked_templates(nodes: DataFrame, vectors: DataFrame, templates: DataFrame, eps: float,
-                      time_weight: float, cells: int = 64) -> DataFrame:
+def linked_templates(nodes: DataFrame, pairs: DataFrame, templates: DataFrame, time_weight: float,
+                     cells: int = CELLS) -> DataFrame:
     """Edges (session_id, u, v) between the roots of templates of which any two events link.
 
+    ``pairs`` are pairs of templates with the distance ``eps`` up to which their events link.
+
     A template's own events all link, so one link settles a pair of templates. Moving the earlier event of a
     pair towards the later one never lowers the similarity, so the best pair is an event with the last event
     of the other template at or before it. That event is looked up per cell of scaled time; the latest time
     of the cells before is carried in. The work grows with the events, not with their pairs.
     """
     tkey = ["session_id", "subsystem", "masked"]
-    cell = F.least(F.floor(F.col("tau") / F.lit(time_weight) * cells), F.lit(cells - 1)).cast("int")
-    times = nodes.select(*tkey, "tau").distinct().withColumn("cell", cell)
+    times = nodes.select(*tkey, "tau").distinct().withColumn("cell", time_cell(F.col("tau"), time_weight, cells))
     carried = (times.groupBy(*tkey, "cell").agg(F.max("tau").alias("tau"))
                .withColumn("next", F.lead("cell", 1, cells - 1).over(Window.partitionBy(*tkey).orderBy("cell")))
                .where("next > cell").withColumn("cell", F.explode(F.sequence(F.col("cell") + 1, F.col("next"))))
                .select(*times.columns))
     times = times.unionByName(carried)
-    pairs = materialize(_template_pairs(nodes, vectors, eps, time_weight))
 
     def side(x: str) -> DataFrame:
         keys = {"subsystem": f"sub_{x}", "masked": f"msg_{x}"}
@@ -223,14 +230,14 @@ def _linked_templates(nodes: DataFrame, vectors: DataFrame, templates: DataFrame
     pkey = ["session_id", "sub_a", "msg_a", "sub_b", "msg_b"]
     upto = Window.partitionBy(*pkey, "cell").orderBy("tau").rangeBetween(Window.unboundedPreceding, 0)
     met = side("a").unionByName(side("b"), allowMissingColumns=True).select(
-        *pkey, "dot", F.coalesce("ta", F.max("ta").over(upto)).alias("ta"),
+        *pkey, "dot", "eps", F.coalesce("ta", F.max("ta").over(upto)).alias("ta"),
         F.coalesce("tb", F.max("tb").over(upto)).alias("tb")).where("ta IS NOT NULL AND tb IS NOT NULL")
     roots = {x: templates.select("session_id", F.col("subsystem").alias(f"sub_{x}"), F.col("masked").alias(f"msg_{x}"),
                                  F.col("root").alias(end), F.col("h").alias(f"h{x}")) for x, end in (("a", "u"), ("b", "v"))}
     same = (F.col("sub_a") == F.col("sub_b")).cast("double")
     distance = _distance(F.col("dot"), same, F.col("ta"), F.col("tb"), F.col("ha"), F.col("hb"))
     return (met.join(roots["a"], ["session_id", "sub_a", "msg_a"]).join(roots["b"], ["session_id", "sub_b", "msg_b"])
-            .where(distance <= F.lit(eps)).select("session_id", "u", "v").distinct())
+            .where(distance <= F.col("eps")).select("session_id", "u", "v").distinct())
 
 
 def incident_labels(nodes: DataFrame, vectors: DataFrame, eps: float = EPS,
@@ -245,7 +252,8 @@ def incident_labels(nodes: DataFrame, vectors: DataFrame, eps: float = EPS,
     tkey = ["session_id", "subsystem", "masked"]
     templates = materialize(nodes.groupBy(*tkey).agg(
         F.min(node).alias("root"), F.max("h").alias("h"), F.count(F.lit(1)).alias("n")))
-    joined = connected_components(_linked_templates(nodes, vectors, templates, eps, time_weight))
+    pairs = materialize(template_pairs(nodes, vectors, eps, time_weight).withColumn("eps", F.lit(eps)))
+    joined = connected_components(linked_templates(nodes, pairs, templates, time_weight))
     label = F.coalesce(F.col("label"), F.when(F.col("n") > 1, F.col("root")))
     labels = (templates.join(joined.withColumnRenamed("node", "root"), ["session_id", "root"], "left")
               .select(*tkey, label.alias("label")).where("label IS NOT NULL"))
@@ -301,10 +309,18 @@ class Clustering:
 
 
 def cluster_incidents(sig: DataFrame, vectors: DataFrame, events: DataFrame | None = None,
-                      eps: float = EPS, time_weight: float = TIME_WEIGHT) -> Clustering:
-    """Incident membership, incidents and noise events of the significant events."""
-    nodes = materialize(_nodes(sig, vectors, time_weight))
-    labels = materialize(incident_labels(nodes, vectors, eps, time_weight))
+                      eps: float = EPS, time_weight: float = TIME_WEIGHT, min_samples: int = 2) -> Clustering:
+    """Incident membership, incidents and noise events of the significant events.
+
+    With ``min_samples`` above 2 an incident needs an event with so many neighbours, itself included.
+    """
+    nodes = materialize(event_nodes(sig, vectors, time_weight))
+    if min_samples <= 2:
+        labels = materialize(incident_labels(nodes, vectors, eps, time_weight))
+    else:
+        from aitlens.operators.density import density_labels
+
+        labels = materialize(density_labels(nodes, vectors, [(eps, min_samples)], time_weight).select("session_id", "node", "label"))
     node = F.struct("file_name", "line_no")
     members = sig.withColumn("node", node).join(labels, ["session_id", "node"])
     null_last_t = [F.col("t_rel_s").isNull(), F.col("t_rel_s")]

@@ -68,9 +68,9 @@ def reprocess_sessions(spark: SparkSession, base_dir: str, session_ids: list[str
         c = c.select_sessions(session_ids)
     ids = c.discovered_sessions
     written = {}
+    replaced = ids if session_ids is None else spark.createDataFrame([(x,) for x in session_ids], "session_id string")
     for name, df in analysis_tables(c).items():
-        written[name] = write_table(spark, base_dir, f"analysis/{name}", df.join(ids, "session_id", "left_semi"),
-                                    replace="partitions")
+        written[name] = write_table(spark, base_dir, f"analysis/{name}", df.join(ids, "session_id", "left_semi"), replaced=replaced)
     return _manifest({k: v.join(ids, "session_id", "left_semi") for k, v in written.items()})
 
 

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aitlens.functions.text import mask_numbers
-from aitlens.operators import cluster, kb
+from aitlens.operators import cluster, density, kb
 from aitlens.plans.campaign import Campaign
 from aitlens.plans.store import write_table
+from aitlens.session import materialize
 from aitlens.sources.config import severity_rank
 from aitlens.sources.logs import LOG_EVENT_COLUMNS, LOG_KEY, log_quarantine as quarantine_of
 
@@ -133,6 +134,17 @@ def noise_events(spark: SparkSession, base_dir: str) -> DataFrame:
     return Campaign(spark, base_dir).clustering.noise
 
 
+#: Link distances and least group sizes that are compared when a campaign's clustering is set up.
+SWEEP = [(eps, least) for eps in (0.25, 0.35, 0.45) for least in (2, 3, 5)]
+
+
+def clustering_sweep(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Incidents and noise for nine pairs of link distance and least group size."""
+    c = Campaign(spark, base_dir)
+    nodes = materialize(cluster.event_nodes(c.significant, c.vectors, cluster.TIME_WEIGHT))
+    return density.sweep(c.significant, nodes, c.vectors, SWEEP)
+
+
 def signature_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
     """Knowledge-base signature of every significant event, by code or by keyword."""
     c = Campaign(spark, base_dir)

@@ -1,33 +1,127 @@
-"""Writing the maintained tables.
+"""Written tables: a stop at any moment leaves either the old table or the new one.
 
-Tables are parquet folders partitioned by ``session_id`` under ``table_root`` (the session's shared
-work folder). A full job replaces the whole table; reprocessing replaces only the partitions of the
-sessions it recomputed. Spark's commit protocol publishes a job's files only when the job succeeds, so
-a job that is stopped and rerun leaves the same table as a single clean run.
+A table is a folder. ``data/version=<id>`` holds what one write produced, partitioned by session, and is never
+changed afterwards. ``states/<n>`` is a small table that says which partitions of which versions make up the table;
+the latest complete one counts. A write adds its data first and a state last, so until that moment readers see the
+old rows, and what an interrupted write left behind is never read. Replacing the sessions of a load also removes
+rows of sessions whose new result is empty.
+
+Data of replaced versions stays, because a running reader may still need it. ``obsolete`` names it, so that a clean-up
+job can delete it after a while.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from aitlens.session import table_root
+from aitlens.sources.config import bounded_broadcast
+
+#: A state row names one partition of a version, or with ``whole`` all of it.
+STATE = "version string, part string, whole boolean"
 
 
 def table_location(spark: SparkSession, base_dir: str, name: str) -> str:
     return f"{table_root(spark, base_dir)}/{name}"
 
 
-def write_table(spark: SparkSession, base_dir: str, name: str, df: DataFrame,
-                partition_by: str | None = "session_id", replace: str = "all") -> DataFrame:
-    """Write ``df`` as table ``name`` and return the written table read back with ``df``'s schema.
+def _state_number(spark: SparkSession, path: str) -> int:
+    """Number of the latest complete state, 0 if there is none."""
+    jvm = spark.sparkContext._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{path}/states/*/_SUCCESS")
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
+    return max((int(x.getPath().getParent().getName()) for x in found or []), default=0)
+
+
+def _state(spark: SparkSession, path: str) -> DataFrame:
+    number = _state_number(spark, path)
+    return spark.read.schema(STATE).parquet(f"{path}/states/{number}") if number else spark.createDataFrame([], STATE)
+
+
+def _switch(spark: SparkSession, path: str, state: DataFrame) -> None:
+    """Make ``state`` the current one. The marker file that ends the write is what readers look for."""
+    state.coalesce(1).write.mode("overwrite").parquet(f"{path}/states/{_state_number(spark, path) + 1}")
+
+
+def _parts(spark: SparkSession, path: str, version: str, partition_by: str) -> DataFrame:
+    schema = T.StructType([T.StructField(partition_by, T.StringType())])
+    data = spark.read.schema(schema).option("basePath", f"{path}/data/version={version}").parquet(f"{path}/data/version={version}")
+    return data.select(F.lit(version).alias("version"), F.col(partition_by).alias("part"), F.lit(False).alias("whole")).distinct()
+
+
+def replace_table(df: DataFrame, path: str, partition_by: str | None = "session_id") -> None:
+    """Replace all rows of the table at ``path``."""
+    version = uuid.uuid4().hex
+    writer = df.write.partitionBy(partition_by) if partition_by else df.write
+    writer.parquet(f"{path}/data/version={version}")
+    _switch(df.sparkSession, path, df.sparkSession.createDataFrame([(version, None, True)], STATE))
+
+
+def replace_partitions(df: DataFrame, path: str, replaced: DataFrame | None = None, partition_by: str = "session_id") -> None:
+    """Replace the rows of some sessions: those in ``replaced``, a one-column frame, and those present in ``df``."""
+    spark, version = df.sparkSession, uuid.uuid4().hex
+    df.write.partitionBy(partition_by).parquet(f"{path}/data/version={version}")
+    added = _parts(spark, path, version, partition_by)
+    state = _state(spark, path)
+    for row in state.where("whole").collect():  # one at most: the version that last replaced the whole table
+        state = state.where("not whole").unionByName(_parts(spark, path, row.version, partition_by))
+    gone = added.select("part")
+    if replaced is not None:
+        gone = gone.unionByName(replaced.select(F.col(replaced.columns[0]).cast("string").alias("part"))).distinct()
+    kept = state.alias("s").join(gone.alias("g"), F.col("s.part").eqNullSafe(F.col("g.part")), "left_anti")
+    _switch(spark, path, kept.unionByName(added))
+
+
+def read_path(spark: SparkSession, path: str, schema: T.StructType | None = None, partition_by: str = "session_id") -> DataFrame:
+    """The current rows of the table at ``path``; with a ``schema``, a table never written is empty."""
+    number = _state_number(spark, path)
+    if not number and schema is not None:
+        return spark.createDataFrame([], schema)
+    state = _state(spark, path)
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    versions = [r.version for r in state.select("version", "whole").distinct().where("whole").collect()]
+    if versions:
+        data = reader.parquet(f"{path}/data/version={versions[0]}")
+        return data.select(*schema.fieldNames()) if schema is not None else data
+    if schema is not None:
+        reader = spark.read.schema(T.StructType([*schema.fields, T.StructField("version", T.StringType())]))
+    if state.isEmpty():
+        return (reader.parquet(f"{path}/data")).where(F.lit(False)).drop("version")
+    data = reader.parquet(f"{path}/data")
+    current = bounded_broadcast(state.select(F.col("version").alias("_version"), "part"))
+    rows = data.join(current, (F.col("version") == F.col("_version")) & F.col(partition_by).cast("string").eqNullSafe(F.col("part")), "left_semi")
+    return rows.select(*schema.fieldNames()) if schema is not None else rows.drop("version")
+
+
+def obsolete(spark: SparkSession, path: str) -> DataFrame:
+    """(version, part) folders under ``data`` that the current table does not use."""
+    state = _state(spark, path)
+    listed = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(f"{path}/data").select("path")
+    here = listed.select(F.regexp_extract("path", "/version=([^/]+)/", 1).alias("version"),
+                         F.url_decode(F.regexp_extract("path", "/version=[^/]+/[^/=]+=([^/]+)/", 1)).alias("part")).distinct()
+    whole = state.where("whole").select("version")
+    return here.join(whole, "version", "left_anti").join(state.select("version", "part"), ["version", "part"], "left_anti")
+
+
+def read_table(spark: SparkSession, base_dir: str, name: str, schema: T.StructType | None = None) -> DataFrame:
+    """A table written for the input folder ``base_dir``."""
+    return read_path(spark, table_location(spark, base_dir, name), schema)
+
+
+def write_table(spark: SparkSession, base_dir: str, name: str, df: DataFrame, partition_by: str | None = "session_id",
+                replaced: DataFrame | None = None) -> DataFrame:
+    """Write ``df`` as table ``name`` and return the written table with ``df``'s schema.
 
-    ``replace='all'`` overwrites the whole table; ``replace='partitions'`` overwrites only the
-    ``partition_by`` values present in ``df`` and keeps the others.
+    Without ``replaced`` the whole table is replaced; with it only the sessions it names, whether or not ``df`` still
+    has rows of them.
     """
     path = table_location(spark, base_dir, name)
-    mode = "static" if replace == "all" else "dynamic"
-    writer = df.write.mode("overwrite").option("partitionOverwriteMode", mode)
-    if partition_by:
-        writer = writer.partitionBy(partition_by)
-    writer.parquet(path)
-    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
+    if replaced is None:
+        replace_table(df, path, partition_by)
+    else:
+        replace_partitions(df, path, replaced, partition_by)
+    return read_path(spark, path, df.schema, partition_by)

@@ -17,6 +17,8 @@ from pyspark.sql import types as T
 
 from aitlens.functions.text import WS, drop_one_trailing_cr, strip_ws
 from aitlens.functions.time import iso_to_utc, seconds_between
+from aitlens.session import materialize
+from aitlens.sources.files import numbered_lines
 
 LOG_LINES_SCHEMA = T.StructType([
     T.StructField("line_id", T.LongType()),
@@ -51,25 +53,23 @@ def read_log_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_log_files(spark: SparkSession, paths: list[str] | str,
-                   session_pattern: str = r"test_session_(.+?)\.log(?:\.\d+)?$") -> DataFrame:
-    """Raw ``.log`` text files -> shipped-line rows (session_id, file_name, line_no, line).
+                   session_pattern: str = r"test_session_(.+?)\.log") -> DataFrame:
+    """Lines of raw log files, rotated ones included, in the layout of shipped lines.
 
-    Each file is read whole (logs are rotated, so a file is bounded) and split on line breaks;
-    bad UTF-8 bytes become replacement characters. The session id comes from the file name.
+    ``line_no`` counts all lines of a file from 1; the session id comes from the file name.
     """
-    raw = spark.read.text(paths, wholetext=True)
-    named = raw.select(F.col("_metadata.file_name").alias("file_name"),
-                       F.make_valid_utf8(F.col("value")).alias("value"))
-    lines = named.select(
-        F.regexp_extract("file_name", session_pattern, 1).alias("session_id"),
-        "file_name",
-        F.posexplode(F.split(F.regexp_replace("value", r"\r?\n$", ""), r"\r?\n")).alias("pos", "line"),
-    )
+    lines = numbered_lines(spark, paths, "*.log*")
     return lines.select(
-        F.xxhash64("file_name", "pos").alias("line_id"), "session_id", "file_name",
-        (F.col("pos") + 1).cast("long").alias("line_no"), "line",
-        F.current_timestamp().alias("received_at"),
-    )
+        F.xxhash64("path", "line_no").alias("line_id"), F.regexp_extract("file_name", session_pattern, 1).alias("session_id"),
+        "file_name", "line_no", "line", F.col("modified_at").alias("received_at"))
+
+
+def file_log_events(spark: SparkSession, paths: list[str] | str) -> DataFrame:
+    """Log events parsed straight from raw log files; all files of a session share one clock.
+
+    Lines need no de-duplication here: each stands once at its place in its file.
+    """
+    return with_relative_time(materialize(parse_lines(read_log_files(spark, paths))))
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:

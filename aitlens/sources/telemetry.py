@@ -8,19 +8,26 @@ valid stamp; samples keep file order through ``row_no``.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from aitlens.functions.time import parse_stamp, seconds_between
+from aitlens.session import materialize
 from aitlens.sources.config import bounded_broadcast
+from aitlens.sources.files import csv_fields, numbered_lines
 
-#: Parameters that CSV files are read for unless others are named, in file order.
+#: Measured parameters of landed telemetry, in file order.
 PARAMETER_COLUMNS = [
     "eps_bus_voltage_v", "eps_load_current_a", "eps_soc_pct", "tcs_radiator_temp_c",
     "tcs_cpu_temp_c", "aocs_wheel_speed_rpm", "comms_rx_power_dbm",
 ]
 
+#: Parameters that telemetry CSV files are read for.
+CSV_PARAMETERS = [*PARAMETER_COLUMNS, "pl_ccd_temp_c"]
+
 #: Columns of telemetry and sample tables that are never measurements, even where they hold numbers.
 NOT_MEASURED = ["session_id", "row_no", "t_rel_s", "sample_idx", "obc_frame_counter"]
 
@@ -62,28 +69,38 @@ def typed_rows(raw: DataFrame) -> DataFrame:
     )
 
 
-def _earliest_with_value(col: str) -> F.Column:
-    """Value of ``col`` from the earliest-arriving copy that carries one (NULL when no copy does)."""
-    return F.min_by(F.col(col), F.when(F.col(col).isNotNull(), F.struct("received_at", "ts_text"))).alias(col)
+def earliest_values(copies: DataFrame, values: list[str], arrived: Callable[[str], F.Column]) -> DataFrame:
+    """One row per sample key; ``arrived`` gives the arrival time of a copy's value in a column.
 
+    Copies of a sample may disagree. Each column takes the value that arrived first, the smallest of those that
+    arrived together, so a later copy fills what the first one lacked and the order of rows does not matter. The
+    struct ``arrived`` keeps the arrival time of every value, for merges with copies still to come.
+    """
+    first = [F.min(F.when(F.col(c).isNotNull(), F.struct(arrived(c).alias("at"), F.col(c).alias("value")))).alias(c) for c in values]
+    return copies.groupBy(*SAMPLE_KEY).agg(*first).select(
+        *SAMPLE_KEY, *[F.col(c)["value"].alias(c) for c in values], F.struct(*[F.col(c)["at"].alias(c) for c in values]).alias("arrived"))
 
-def samples_without_time(raw: DataFrame) -> DataFrame:
-    """Distinct valid samples (no ``t_rel_s`` yet).
 
-    Copies of a sample are resolved column by column to the earliest arrival carrying a value, so a
-    re-sent row fills values a first copy lacked and the result never depends on which copy a task
-    meets first. The grouping is a hash aggregate with map-side partial aggregation.
-    """
+def samples_with_arrivals(raw: DataFrame) -> DataFrame:
+    """Distinct valid samples without ``t_rel_s``, and the arrival time of each of their values."""
     rows = typed_rows(raw).filter(F.col("ts").isNotNull())
-    value_cols = [c for c in rows.columns if c not in ("session_id", "row_no", "ts_text", "received_at")]
-    return rows.groupBy(*SAMPLE_KEY).agg(*[_earliest_with_value(c) for c in value_cols])
+    values = [c for c in rows.columns if c not in (*SAMPLE_KEY, "ts_text", "received_at")]
+    return earliest_values(rows, values, lambda _: F.col("received_at"))
+
+
+def samples_without_time(raw: DataFrame) -> DataFrame:
+    """Distinct valid samples (no ``t_rel_s`` yet)."""
+    return samples_with_arrivals(raw).drop("arrived")
+
 
+def with_relative_time(samples: DataFrame, others: list[str] | None = None) -> DataFrame:
+    """Add ``t_rel_s`` from the session's earliest valid stamp (partial aggregate + join).
 
-def with_relative_time(samples: DataFrame) -> DataFrame:
-    """Add ``t_rel_s`` from the session's earliest valid stamp (partial aggregate + join)."""
+    Columns that no sample has are left out, apart from ``others``.
+    """
     starts = samples.groupBy("session_id").agg(F.min("ts").alias("_t0"))
     out = samples.join(starts, "session_id").withColumn("t_rel_s", seconds_between(F.col("ts"), F.col("_t0")))
-    return out.select(*sample_columns(out))
+    return out.select(*sample_columns(out), *(others or []))
 
 
 def telemetry_samples(raw: DataFrame) -> DataFrame:
@@ -110,42 +127,35 @@ def telemetry_long(samples: DataFrame, limits: DataFrame) -> DataFrame:
     return long.join(dims, "parameter").select(*ids[:4], "parameter", "param_ord", "value", *ids[4:])
 
 
-def read_telemetry_csv(spark: SparkSession, paths: list[str] | str,
-                       session_pattern: str = r"telemetry_(.+?)\.csv$",
-                       parameters: list[str] = PARAMETER_COLUMNS) -> DataFrame:
-    """Raw per-session telemetry CSV files -> landed rows (session_id, row_no, ts, parameters, ...).
+#: A plain decimal number; words such as nan or ERR are no values.
+NUMBER = r"^\s*[-+]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][-+]?[0-9]+)?\s*$"
+
 
-    ``row_no`` is the line number inside the file (the header is line 1), computed without reading a
-    file in one piece: lines are counted per file split, split offsets come from prefix sums over the
-    (small) table of splits, and a line's position inside its split follows the reader's order. Each
-    file's header names its columns, so files may carry any subset of the parameters; missing ones are
-    NULL. The session id comes from the file name; ``received_at`` is the file's modification time.
+def read_telemetry_csv(spark: SparkSession, paths: list[str] | str, parameters: list[str] = CSV_PARAMETERS,
+                       session_pattern: str = r"telemetry_(.+?)\.csv") -> tuple[DataFrame, DataFrame]:
+    """Raw telemetry CSV files, one per session -> (samples without ``t_rel_s``, rejected lines).
+
+    ``row_no`` is the line number in the file, whose header is line 1 and names its columns in any order. Columns
+    that a file lacks are NULL, as are fields missing at a line's end and values that are no numbers. Lines with
+    more fields than the header or without a valid stamp are rejected; blank lines are neither.
     """
-    from pyspark.sql import Window
-
-    lines = spark.read.text(paths).select(
-        F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_name").alias("_name"),
-        F.col("_metadata.file_block_start").alias("_blk"),
-        F.col("_metadata.file_modification_time").alias("received_at"),
-        F.monotonically_increasing_id().alias("_mid"), F.regexp_replace("value", r"\r$", "").alias("_line"))
-    counts = lines.groupBy("_file", "_blk").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.withColumn("_off", F.coalesce(F.sum("_n").over(
-        Window.partitionBy("_file").orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    pos = F.row_number().over(Window.partitionBy("_file", "_blk").orderBy("_mid"))
-    numbered = (lines.withColumn("_pos", pos).join(offsets.drop("_n"), ["_file", "_blk"])
-                .withColumn("row_no", (F.col("_off") + F.col("_pos")).cast("long")))
-    header = numbered.filter(F.col("row_no") == 1).select("_file", F.split(F.trim("_line"), r"\s*,\s*").alias("_cols"))
-    data = numbered.filter(F.col("row_no") > 1).join(header, "_file")
-    record = F.map_from_arrays(F.col("_cols"), F.split(F.col("_line"), ","))
-    stamp_col = F.coalesce(record["timestamp"], record["ts"])
+    lines = numbered_lines(spark, paths, "*.csv").where(~F.col("line").rlike(r"^\s*$") | (F.col("line_no") == 1))
+    fields = lines.select("path", "file_name", "line_no", "line", csv_fields(F.col("line")).alias("fields"))
+    names = F.transform("fields", lambda name: F.trim(name))
+    header = materialize(fields.where("line_no = 1").select("path", names.alias("names")))
+    records = fields.where("line_no > 1").join(bounded_broadcast(header), "path")
+
+    def field(name: str) -> F.Column:
+        place = F.array_position("names", name).cast("int")
+        return F.when(place > 0, F.get("fields", place - 1))
 
     def number(name: str) -> F.Column:
-        return F.trim(record[name]).try_cast("double")
-
-    return data.select(
-        F.regexp_extract("_name", session_pattern, 1).alias("session_id"), "row_no",
-        F.trim(stamp_col).alias("ts"),
-        *[number(c).alias(c) for c in parameters],
-        F.trim(record["obc_frame_counter"]).try_cast("long").alias("obc_frame_counter"),
-        "received_at",
-    )
+        return F.when(field(name).rlike(NUMBER), F.trim(field(name)).try_cast("double"))
+
+    rows = materialize(records.select(
+        F.regexp_extract("file_name", session_pattern, 1).alias("session_id"), F.col("line_no").alias("row_no"),
+        F.when(F.size("fields") <= F.size("names"), parse_stamp(field("timestamp"))).alias("ts"),
+        *[number(c).alias(c) for c in parameters], F.trim(field("obc_frame_counter")).try_cast("long").alias("obc_frame_counter"),
+        "file_name", "line"))
+    rejected = rows.where("ts is null").select("session_id", "file_name", F.col("row_no").alias("line_no"), "line")
+    return rows.where("ts is not null").drop("file_name", "line"), rejected

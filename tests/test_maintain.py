@@ -1,6 +1,7 @@
 """Maintained tables: idempotent merges and resuming after a stop."""
 
 import tempfile
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,7 +9,9 @@ from pyspark.sql import functions as F
 from conftest import dataset_dirs
 from aitlens.plans import maintain
 from aitlens.plans.campaign import Campaign
+from aitlens.plans.store import read_path
 from aitlens.session import table_root
+from aitlens.sources import telemetry
 
 
 def _base(root):
@@ -29,9 +32,9 @@ def test_merge_twice_and_resume(spark, data_root):
     loads = maintain.arrival_loads(c.log_lines, 3)
     # Apply the first load twice: the second merge must change nothing.
     maintain.merge_log_lines(spark, path, loads[0][1])
-    first = _rows(maintain.read_or_empty(spark, path, maintain.LOG_EVENTS_SCHEMA), ["session_id", "file_name", "line_no"])
+    first = _rows(read_path(spark, path, maintain.LOG_EVENTS_SCHEMA), ["session_id", "file_name", "line_no"])
     maintain.merge_log_lines(spark, path, loads[0][1])
-    again = _rows(maintain.read_or_empty(spark, path, maintain.LOG_EVENTS_SCHEMA), ["session_id", "file_name", "line_no"])
+    again = _rows(read_path(spark, path, maintain.LOG_EVENTS_SCHEMA), ["session_id", "file_name", "line_no"])
     assert first == again
     # Half of the lines have landed; the next run finds the rest and ends equal to a full ingest.
     key = ["session_id", "file_name", "line_no"]
@@ -54,8 +57,27 @@ def test_samples_upsert_equals_ingest(spark, data_root):
     got = maintain.upsert_samples(spark, c.raw_telemetry, f"{folder}/s", f"{folder}/q", n_loads=2)
     key = ["session_id", "row_no"]
     assert _rows(got, key) == _rows(c.samples, key)
-    q = maintain.read_or_empty(spark, f"{folder}/q", maintain.QUARANTINE_SCHEMA)
+    q = read_path(spark, f"{folder}/q", maintain.QUARANTINE_SCHEMA)
     assert sorted(tuple(r) for r in q.select("session_id", "row_no").collect()) == sorted(
         tuple(r) for r in c.telemetry_quarantine.select("session_id", "row_no").collect())
     events = maintain.refresh_events(got, c.limits, f"{folder}/e")
     assert events.filter(F.col("parameter").isNotNull()).count() == c.anomaly_events.count()
+
+
+def test_copies_of_a_sample_in_any_order(spark):
+    """Copies made up for the test: the first arrival with a value counts, the smallest among those arriving together."""
+    columns = "session_id string, row_no long, ts string, eps_soc_pct double, obc_frame_counter long, received_at timestamp"
+    at = lambda k: datetime(2026, 3, 1, 12, k)
+    copies = [("S", 2, "2026-03-01T10:00:00Z", 5.0, 7, at(1)), ("S", 2, "2026-03-01 10:00:00", 3.0, 7, at(1)),
+              ("S", 2, "2026-03-01T10:00:00Z", 1.0, 9, at(2)), ("S", 3, "2026-03-01T10:00:01Z", None, None, at(1)),
+              ("S", 3, "2026-03-01T10:00:01Z", float("nan"), 4, at(3)), ("S", 3, "bad", 8.0, 2, at(2))]
+    want = [(2, 3.0, 7), (3, None, 4)]
+    rows = spark.createDataFrame(copies, columns)
+    result = lambda df: sorted(tuple(r) for r in df.select("row_no", "eps_soc_pct", "obc_frame_counter").collect())
+    assert result(telemetry.telemetry_samples(telemetry.landed_rows(rows))) == want
+    for loads in ([[0, 3], [1, 2], [4, 5]], [[4, 5, 2], [1, 0, 3]]):
+        folder = tempfile.mkdtemp(prefix="aitlens-maintain-")
+        for load in loads:
+            load = telemetry.landed_rows(spark.createDataFrame([copies[k] for k in load], columns))
+            maintain.merge_telemetry_rows(spark, f"{folder}/s", f"{folder}/q", load)
+        assert result(read_path(spark, f"{folder}/s", maintain.samples_schema(load))) == want
