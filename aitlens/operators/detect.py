@@ -12,13 +12,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from aitlens.operators.intervals import overlap_join
 from aitlens.operators.ordering import dense_index, gap_runs, with_halo
+from aitlens.session import materialize
 from aitlens.sources.config import bounded_broadcast, subsystem_of
 from aitlens.sources.telemetry import parameter_columns
 
 #: Detector defaults.
 Z_WINDOW = 60
-Z_MIN_COUNT = 30
 Z_THRESHOLD = 4.0
 EVENT_GAP_S = 15.0
 #: Positions per block of the rolling window (each block is one window partition).
@@ -53,28 +54,32 @@ def sample_index(samples: DataFrame) -> DataFrame:
     return dense_index(samples, ["session_id"], "row_no", out="sample_idx")
 
 
-def rolling_z(long_idx: DataFrame, window: int = Z_WINDOW, min_count: int = Z_MIN_COUNT,
-              threshold: float = Z_THRESHOLD, block: int = Z_BLOCK) -> DataFrame:
-    """Add ``z`` and ``z_flag`` to long-form rows that carry ``sample_idx``.
+def rolling_scores(long_idx: DataFrame, windows: list[int], min_count: int | None = None, block: int = Z_BLOCK) -> DataFrame:
+    """Add ``z_<size>`` for every window size to long-form rows that carry ``sample_idx``.
 
-    The window of a sample is itself and the ``window - 1`` samples before it (NULL values take a
-    place). Mean and sample standard deviation come from the window's non-NULL values; ``z`` is NULL
-    for a NULL value, fewer than ``min_count`` values, or a zero deviation. ``z_flag`` is |z| > threshold.
+    The window of a sample is itself and the ``size - 1`` samples before it (NULL values take a place). Mean and sample
+    standard deviation come from the window's non-NULL values; the score is NULL for a NULL value, fewer than
+    ``min_count`` values (by default half the window), or a zero deviation. All sizes share one sort of the rows.
     """
-    halo = window - 1
-    framed = with_halo(long_idx, "sample_idx", halo, block)
-    w = (Window.partitionBy("session_id", "parameter", "_block").orderBy("sample_idx")
-         .rowsBetween(-halo, 0))
-    stats = (framed
-             .withColumn("_n", F.count("value").over(w))
-             .withColumn("_mean", F.avg("value").over(w))
-             .withColumn("_sd", F.stddev_samp("value").over(w))
-             .filter(~F.col("_is_halo")))
-    ok = F.col("value").isNotNull() & (F.col("_n") >= min_count) & (F.col("_sd") > 0)
-    z = F.when(ok, (F.col("value") - F.col("_mean")) / F.col("_sd"))
-    return (stats.withColumn("z", z)
-            .withColumn("z_flag", F.coalesce(F.abs(F.col("z")) > F.lit(threshold), F.lit(False)))
-            .drop("_block", "_is_halo", "_n", "_mean", "_sd"))
+    halo = max(windows) - 1
+    framed = with_halo(long_idx, "sample_idx", halo, max(block, halo + 1))
+    order = Window.partitionBy("session_id", "parameter", "_block").orderBy("sample_idx")
+    for size in windows:
+        w = order.rowsBetween(1 - size, 0)
+        framed = (framed.withColumn(f"_n_{size}", F.count("value").over(w)).withColumn(f"_mean_{size}", F.avg("value").over(w))
+                  .withColumn(f"_sd_{size}", F.stddev_samp("value").over(w)))
+    framed = framed.filter(~F.col("_is_halo"))
+    for size in windows:
+        ok = F.col("value").isNotNull() & (F.col(f"_n_{size}") >= (min_count or size // 2)) & (F.col(f"_sd_{size}") > 0)
+        framed = framed.withColumn(f"z_{size}", F.when(ok, (F.col("value") - F.col(f"_mean_{size}")) / F.col(f"_sd_{size}")))
+    return framed.drop("_block", "_is_halo", *[f"_{c}_{size}" for size in windows for c in ("n", "mean", "sd")])
+
+
+def rolling_z(long_idx: DataFrame, window: int = Z_WINDOW, min_count: int | None = None,
+              threshold: float = Z_THRESHOLD, block: int = Z_BLOCK) -> DataFrame:
+    """Add ``z``, the score of ``rolling_scores`` for one window, and ``z_flag``, which is |z| > threshold."""
+    return (rolling_scores(long_idx, [window], min_count, block).withColumnRenamed(f"z_{window}", "z")
+            .withColumn("z_flag", F.coalesce(F.abs(F.col("z")) > F.lit(threshold), F.lit(False))))
 
 
 def z_rows(samples: DataFrame, long: DataFrame, **z_args) -> DataFrame:
@@ -104,8 +109,11 @@ def sample_flags(samples: DataFrame, rows: DataFrame) -> DataFrame:
                       *[F.coalesce(F.col(c), F.lit(False)).alias(c) for c in ("ool_any", "ool_red", "zscore_any")])
 
 
-def anomaly_events(rows: DataFrame, gap: float = EVENT_GAP_S) -> DataFrame:
-    """Merge flagged samples of each (session, parameter) into events (gap at most ``gap`` seconds)."""
+def anomaly_events(rows: DataFrame, gap: float = EVENT_GAP_S, causes: bool = False) -> DataFrame:
+    """Merge flagged samples of each (session, parameter) into events (gap at most ``gap`` seconds).
+
+    With ``causes``, ``n_out_of_limits`` tells how many of an event's samples were YELLOW or RED.
+    """
     flagged = rows.filter((F.col("status") != "NOMINAL") | F.col("z_flag")).select(
         "session_id", "parameter", "row_no", "t_rel_s", "value", "status", "unit", "nominal")
     runs = gap_runs(flagged, ["session_id", "parameter"], "row_no", "t_rel_s", gap, out="first_row_no")
@@ -118,6 +126,7 @@ def anomaly_events(rows: DataFrame, gap: float = EVENT_GAP_S) -> DataFrame:
         F.max("value").alias("_max"),
         F.min("value").alias("_min"),
         F.count(F.lit(1)).alias("n_samples"),
+        F.count_if(F.col("status") != "NOMINAL").alias("n_out_of_limits"),
     )
     peak = F.when(F.abs(F.col("_max") - F.col("nominal")) >= F.abs(F.col("_min") - F.col("nominal")),
                   F.col("_max")).otherwise(F.col("_min"))
@@ -125,10 +134,47 @@ def anomaly_events(rows: DataFrame, gap: float = EVENT_GAP_S) -> DataFrame:
         "session_id", "parameter", "first_row_no", "unit", subsystem_of("parameter").alias("subsystem"),
         F.when(F.col("_red"), F.lit("RED")).otherwise(F.lit("YELLOW")).alias("severity"),
         F.lit("OOL/z-score").alias("method"), "t_start_s", "t_end_s", peak.alias("peak_value"),
-        "nominal", "n_samples",
+        "nominal", "n_samples", *(["n_out_of_limits"] if causes else []),
     )
 
 
+def drift_sweep(samples: DataFrame, long: DataFrame, limits: DataFrame, faults: DataFrame, windows: list[int],
+                thresholds: list[float]) -> DataFrame:
+    """How every pair of drift window and threshold trades detected faults against false alarms.
+
+    One pass over the samples gives the scores of all windows. Only samples that some setting flags go on, once for
+    each setting that flags them, so the events of all settings are merged side by side. An event and a fault of one
+    subsystem belong together when their times overlap.
+    """
+    scored = classify(rolling_scores(long if "sample_idx" in long.columns else long.join(
+        sample_index(samples).select("session_id", "row_no", "sample_idx"), ["session_id", "row_no"]), windows), limits)
+    least = min(thresholds)
+    drifting = lambda size, limit: F.coalesce(F.abs(F.col(f"z_{size}")) > limit, F.lit(False))
+    flagged = materialize(scored.where((F.col("status") != "NOMINAL") | F.greatest(*[drifting(w, least) for w in windows], F.lit(False))))
+    settings = [(w, float(t)) for w in windows for t in thresholds]
+    tried = F.array(*[F.struct(F.lit(w).alias("window_size"), F.lit(t).alias("threshold"), drifting(w, t).alias("z_flag"))
+                      for w, t in settings])
+    setting = F.concat_ws("|", "window_size", "threshold", "session_id")
+    rows = flagged.select("*", F.inline(tried)).withColumn("session_id", setting)
+    events = materialize(anomaly_events(rows, causes=True))
+    truth = F.array(*[F.struct(F.lit(w).alias("window_size"), F.lit(t).alias("threshold")) for w, t in settings])
+    truth = faults.select("fault_id", "session_id", F.col("subsystem"), F.col("start_s").cast("double").alias("start_s"),
+                          F.col("end_s").cast("double").alias("end_s"), F.inline(truth)).withColumn("session_id", setting)
+    met = materialize(overlap_join(events.select("session_id", "parameter", "first_row_no", "subsystem", "t_start_s", "t_end_s"), truth,
+                                   ["session_id", "subsystem"], ("t_start_s", "t_end_s"), ("start_s", "end_s")))
+    by = [F.substring_index("session_id", "|", 2).alias("setting")]
+    counts = [events.groupBy(*by).agg(F.count("*").alias("n_events"), F.count_if(F.col("n_out_of_limits") == 0).alias("n_drift_only")),
+              met.select("session_id", "parameter", "first_row_no").distinct().groupBy(*by).agg(F.count("*").alias("n_true")),
+              met.select("session_id", "fault_id").distinct().groupBy(*by).agg(F.count("*").alias("n_detected"))]
+    out = samples.sparkSession.createDataFrame(settings, "window_size int, threshold double").withColumn(
+        "setting", F.concat_ws("|", "window_size", "threshold"))
+    for part in counts:
+        out = out.join(part, "setting", "left")
+    n = lambda c: F.coalesce(c, F.lit(0)).cast("long")
+    return out.select("window_size", "threshold", n("n_events").alias("n_events"), n("n_drift_only").alias("n_drift_only"),
+                      (n("n_events") - n("n_true")).alias("n_false_alarms"), n("n_detected").alias("n_detected"))
+
+
 def ool_stats(samples: DataFrame, flags: DataFrame, events: DataFrame) -> DataFrame:
     """Per session: samples, red samples, yellow-only samples, drifting samples, parameter events."""
     per = flags.groupBy("session_id").agg(

@@ -321,7 +321,7 @@ def quantile_per_group(df: DataFrame, key: str, value: str, q: float, buckets: i
     """Exact ``q`` quantile per group with linear interpolation (position q * (n - 1), 0-based).
 
     Values are counted in equal-width buckets over each group's range; prefix sums over the (small)
-    bucket table locate the two order statistics, and only their buckets are ranked row by row.
+    bucket table locate the two order statistics, and only the different values of their buckets are ranked.
     """
     stats = df.groupBy(key).agg(F.count(value).alias("_n"), F.min(value).alias("_lo"), F.max(value).alias("_hi"))
     width = (F.col("_hi") - F.col("_lo")) / F.lit(float(buckets))
@@ -338,14 +338,12 @@ def quantile_per_group(df: DataFrame, key: str, value: str, q: float, buckets: i
             .filter(((F.col("_k0") >= F.col("_start")) & (F.col("_k0") < F.col("_end")))
                     | ((F.col("_k1") >= F.col("_start")) & (F.col("_k1") < F.col("_end"))))
             .select(key, "_b", "_start"))
-    ranked = (d.join(need, [key, "_b"])
-              .withColumn("_rank", F.col("_start") - 1 + F.row_number().over(
-                  Window.partitionBy(key, "_b").orderBy(value))))
+    equal = d.join(need, [key, "_b"]).groupBy(key, "_b", "_start", value).agg(F.count(F.lit(1)).alias("_equal"))
+    ranked = equal.withColumn("_next", F.col("_start") + F.sum("_equal").over(Window.partitionBy(key, "_b").orderBy(value)))
     picks = ranked.join(targets.select(key, "_k0", "_k1", "_frac"), key)
-    v = picks.groupBy(key).agg(
-        F.max(F.when(F.col("_rank") == F.col("_k0"), F.col(value))).alias("_v0"),
-        F.max(F.when(F.col("_rank") == F.col("_k1"), F.col(value))).alias("_v1"),
-        F.first("_frac").alias("_frac"))
+    at = lambda k: (F.col(k) < F.col("_next")) & (F.col(k) >= F.col("_next") - F.col("_equal"))
+    v = picks.groupBy(key).agg(F.max(F.when(at("_k0"), F.col(value))).alias("_v0"),
+                               F.max(F.when(at("_k1"), F.col(value))).alias("_v1"), F.first("_frac").alias("_frac"))
     return v.select(key, (F.col("_v0") + F.col("_frac") * (F.col("_v1") - F.col("_v0"))).alias("cut"))
 
 

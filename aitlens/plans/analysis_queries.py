@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from aitlens.functions.text import strip_ws
+from aitlens.functions.text import mask_numbers, strip_ws
 from aitlens.functions.time import seconds_between
-from aitlens.operators import briefing, kb
+from aitlens.operators import briefing, kb, recall, shift, trend
 from aitlens.operators.intervals import overlap_join
 from aitlens.plans.campaign import Campaign
 from aitlens.plans.store import write_table
@@ -235,3 +235,27 @@ def campaign_subsystem_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
         F.count_if(F.col("severity") == "RED").alias("n_red"), F.count_if(F.col("severity") == "YELLOW").alias("n_yellow"),
         F.sum(F.col("t_end_s") - F.col("t_start_s")).alias("total_duration_s"),
         F.count_distinct("session_id").alias("n_sessions"))
+
+
+def _incident_events(c: Campaign) -> DataFrame:
+    """The events of all incidents with their templates."""
+    key = ["session_id", "file_name", "line_no"]
+    return c.clustering.members.join(c.significant, key).select(
+        "session_id", "incident_id", "subsystem", mask_numbers(F.col("message")).alias("masked"), "ts")
+
+
+def incident_telemetry_shift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every parameter during each incident compared with the rest of the session."""
+    c = Campaign(spark, base_dir)
+    return shift.incident_shift(c.incidents, c.long, c.limits)
+
+
+def similar_past_incidents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The three most similar earlier incidents of other sessions for each incident."""
+    return recall.similar_earlier(_incident_events(Campaign(spark, base_dir)))
+
+
+def unit_parameter_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Slow drifts of every unit's parameters from session to session."""
+    c = Campaign(spark, base_dir)
+    return trend.unit_trend(c.sessions, c.samples, c.long, c.limits)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from aitlens.operators import detect
 from aitlens.plans.campaign import Campaign
 from aitlens.plans.store import write_table
+from aitlens.session import materialize
 from aitlens.sources.config import subsystem_of
 from aitlens.sources.telemetry import sample_columns
 from aitlens.functions.time import seconds_between
@@ -170,17 +171,33 @@ def approx_param_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def detect_anomalies(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The whole detection job per sample: limit, drift and multivariate flags aligned on the sample.
+    """The whole detection job: flags of every sample, merged events and statistics, from one run of the detectors.
 
-    One row per sample with its ool/z flags, its isolation-forest score and outlier flag. The merged
-    events and statistics of the same run are the ``anomaly_events``/``multivariate_events`` and
-    ``ool_stats`` jobs.
+    ``events`` lists the events, multivariate ones included, that begin with the sample. ``statistics`` describes the
+    sample's session: its samples, those out of limits, drifting or unusual, and its events. Both are written as
+    tables of their own, ``detected_events`` and ``detection_statistics``.
     """
     c = Campaign(spark, base_dir)
-    out = c.sample_flags.join(c.iforest.outliers.select("session_id", "row_no", "iso_score", "iso_outlier"),
-                              ["session_id", "row_no"], "left")
-    return out.select("session_id", "row_no", "ts", "t_rel_s", "ool_any", "ool_red", "zscore_any",
-                      "iso_score", F.coalesce("iso_outlier", F.lit(False)).alias("iso_outlier"))
+    outliers = c.iforest.outliers.select("session_id", "row_no", "iso_score", "iso_outlier")
+    flags = materialize(c.sample_flags.join(outliers, ["session_id", "row_no"], "left")
+                        .withColumn("iso_outlier", F.coalesce("iso_outlier", F.lit(False))))
+    events = c.anomaly_events.unionByName(c.multivariate_events.select(*detect.EVENT_COLUMNS))
+    events = write_table(spark, base_dir, "detected_events", events)
+    unusual = flags.groupBy("session_id").agg(F.count_if("iso_outlier").alias("n_iso_outliers"))
+    statistics = detect.ool_stats(c.samples, flags, events).withColumnRenamed("n_param_events", "n_events").join(unusual, "session_id")
+    statistics = write_table(spark, base_dir, "detection_statistics", statistics)
+    beginning = events.groupBy("session_id", F.col("first_row_no").alias("row_no")).agg(F.array_sort(F.collect_list(F.struct(
+        "parameter", "severity", "method", "t_start_s", "t_end_s", "peak_value", "n_samples"))).alias("events"))
+    per_session = statistics.select("session_id", F.struct(*[x for x in statistics.columns if x != "session_id"]).alias("statistics"))
+    return flags.join(beginning, ["session_id", "row_no"], "left").join(per_session, "session_id").select(
+        "session_id", "row_no", "ts", "t_rel_s", "ool_any", "ool_red", "zscore_any", "iso_score", "iso_outlier",
+        F.coalesce("events", F.array().cast(beginning.schema["events"].dataType)).alias("events"), "statistics")
+
+
+def drift_threshold_sweep(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Detected faults and false alarms for nine pairs of drift window and threshold."""
+    c = Campaign(spark, base_dir)
+    return detect.drift_sweep(c.samples, c.long, c.limits, c.faults, [30, 60, 120], [3.0, 4.0, 5.0])
 
 
 # DuckDB statements of some of the jobs above, used by the tests as independent checks. Each reads the
