@@ -75,22 +75,53 @@ def _powers(base: int, n: int) -> np.ndarray:
     return have
 
 
+#: A second, smaller hash works modulo this prime, because strings that repeat in certain ways are equal modulo 2**64.
+_PRIME = np.uint64(2**31 - 1)
+_SMALL_VALUE = _RNG.integers(1, 2**31 - 1, 256, dtype=np.uint64)
+_SMALL_BASE = 1_162_261_467
+
+
+def _reduce(x: np.ndarray) -> np.ndarray:
+    """Numbers below 2**63 modulo ``_PRIME``; the prime itself may stand for zero, but not after a second call."""
+    x = (x & _PRIME) + (x >> np.uint64(31))
+    x = (x & _PRIME) + (x >> np.uint64(31))
+    return np.where(x >= _PRIME, x - _PRIME, x)
+
+
+def _small_powers(base: int, n: int) -> np.ndarray:
+    have = _POWERS.get(-base)
+    if have is None or len(have) < n:
+        have = np.ones(1, np.uint64)
+        while len(have) < max(n, 1 << 20) + 1:
+            have = np.concatenate([have, _reduce(have * np.uint64(pow(base, len(have), int(_PRIME))))])
+        if len(have) <= 1 << 24:
+            _POWERS[-base] = have
+    return have
+
+
 class RangeHash:
     """64-bit hashes of arbitrary byte ranges of one block, each in constant time."""
 
     def __init__(self, data: np.ndarray):
-        self.sums = np.zeros(len(data) + 1, np.uint64)
+        self.sums, self.small = np.zeros((2, len(data) + 1), np.uint64)
         np.cumsum(_BYTE_VALUE[data] * _powers(_BASE, len(data))[:len(data)], out=self.sums[1:])
+        np.cumsum(_reduce(_SMALL_VALUE[data] * _small_powers(_SMALL_BASE, len(data))[:len(data)]), out=self.small[1:])
         self.inverse = _powers(_BASE_INVERSE, len(data) + 1)
+        self.small_inverse = _small_powers(pow(_SMALL_BASE, -1, int(_PRIME)), len(data) + 1)
 
     def grams(self, length: int) -> np.ndarray:
         """Hash of every range of ``length`` bytes."""
-        n = max(0, len(self.sums) - length)
-        return mix((self.sums[length:] - self.sums[:n]) * self.inverse[:n]) if n else np.zeros(0, np.uint64)
+        start = slice(0, max(0, len(self.sums) - length))
+        return self._hash(start, slice(length, None)) if start.stop else np.zeros(0, np.uint64)
 
     def ranges(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         """Hash of each range ``[start, end)``."""
-        return mix((self.sums[end] - self.sums[start]) * self.inverse[start])
+        return self._hash(start, end)
+
+    def _hash(self, start, end) -> np.ndarray:
+        large = (self.sums[end] - self.sums[start]) * self.inverse[start]
+        small = _reduce(_reduce(self.small[end] - self.small[start]) * self.small_inverse[start])
+        return mix(large + mix(small))
 
 
 def lower_case(column: pa.Array) -> pa.Array:

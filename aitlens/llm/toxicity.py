@@ -91,21 +91,25 @@ def fit_non_negative(toxic: np.ndarray, unlabelled: np.ndarray, prior: float, st
     return weights[:-1].astype(np.float64), float(weights[-1])
 
 
-def train(docs: DataFrame, toxic: str = "toxic", key: str = "doc_id", text: str = "text",
+def train(docs: DataFrame, labels: DataFrame | None = None, toxic: str = "toxic", key: str = "doc_id", text: str = "text",
           prior: float | None = None, positives: int = 3000, unlabelled: int = 6000,
           features: int = 300) -> ToxicityModel:
     """Fit a model on about ``positives`` confirmed toxic texts (where ``toxic`` is 1) and ``unlabelled`` others.
 
     The unlabelled sample is drawn from all rows, whatever their label. ``prior`` is the share of toxic texts
-    in the corpus; by default the share among the rows that carry a label. ``features`` bounds the inputs.
+    in the corpus; by default the share among the rows that carry a label. ``features`` bounds the inputs. ``labels``
+    holds the labels by ``key`` where the texts do not carry them. Texts are only fetched for the sampled keys.
     """
-    total, labelled, confirmed = docs.select(F.count("*"), F.count(toxic), F.count(F.when(F.col(toxic) == 1, 1))).first()
+    marked = docs.select(key, toxic) if labels is None else docs.select(key).join(labels.select(key, toxic), key, "left")
+    total, labelled, confirmed = marked.select(F.count("*"), F.count(toxic), F.count(F.when(F.col(toxic) == 1, 1))).first()
     if not confirmed:
         return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), -np.inf)
     prior = confirmed / labelled if prior is None else prior
-    parts = docs.select(F.col(text).alias("text"), F.explode(F.array(
+    chosen = marked.select(key, F.explode(F.array(
         F.when((F.col(toxic) == 1) & sampled(key, F.lit(min(1.0, positives / confirmed))), 1),
-        F.when(sampled(key, F.lit(min(1.0, unlabelled / total))), 0))).alias("confirmed")).where("confirmed is not null")
+        F.when(sampled(key, F.lit(min(1.0, unlabelled / total))), 0))).alias("confirmed")).where("confirmed is not null").distinct()
+    # About ``positives + unlabelled`` rows, whatever the size of the corpus.
+    parts = docs.select(key, F.col(text).alias("text")).join(F.broadcast(chosen), key).select("text", "confirmed")
 
     def describe(batches):
         for batch in batches:
@@ -153,5 +157,5 @@ def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select(
         "doc_id", (fold("doc_id", 3) == 1).alias("held_out"), "text")
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    model = train(docs.where("not held_out").join(labels, "doc_id", "left"))
+    model = train(docs.where("not held_out"), labels)
     return score(docs, model, keep_text=False)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from aitlens.llm import (bpe, fingerprints, host_rules, language_id, mixing, ngram_join, personal_data, repeats,
                          sharding, toxicity)
+from aitlens.llm.textbytes import RangeHash, word_shingles
 
 WORDS = {"en": "the and of that with from this have were which".split(),
          "de": "der und die nicht mit auch eine werden über für".split()}
@@ -70,6 +71,8 @@ def test_toxicity(spark):
     scored = {r.doc_id: r for r in toxicity.score(docs, toxicity.train(docs, prior=0.2)).collect()}
     assert all(scored[k].predicted == int(k % 5 == 0) for k in range(400))
     assert scored[400].score == scored[401].score < 0.5
+    by_key = toxicity.train(docs.drop("toxic"), docs.select("doc_id", "toxic"), prior=0.2)
+    assert {r.doc_id for r in toxicity.score(docs, by_key).where("predicted = 1").collect()} == set(range(0, 400, 5))
     nothing = toxicity.train(docs.where("toxic = 0"))
     assert {r.score for r in toxicity.score(docs, nothing).collect()} == {0.0}
 
@@ -142,16 +145,43 @@ def test_a_bad_host_takes_its_documents_along(spark):
     assert {r.doc_id for r in judged if r.kept} == {k for k in range(400) if k % 10}
 
 
-def test_fingerprints(docs):
-    rows = fingerprints.neighbour_likeness(docs.where("doc_id is not null").dropDuplicates(["doc_id"])).collect()
-    texts = {r.doc_id: r.text or "" for r in docs.collect()}
-    by_id = {r.doc_id: r for r in rows}
-    assert sorted(by_id) == list(range(51)) and len(rows) == 51
-    for k in range(51):
-        edited = fingerprints.edited_text(texts[k], texts[(k + 1) % 51])
-        assert by_id[k].edited_sha256 == hashlib.sha256(edited.encode()).hexdigest()
-    assert by_id[40].fingerprint == by_id[41].fingerprint and by_id[40].near_next == 1 and by_id[41].near_next > 0.8
-    assert by_id[44].near_next == 1 and by_id[43].near_next == 0
+def test_fingerprints_estimate_the_jaccard_similarity(spark):
+    def shingles(text):
+        words = re.findall(r"[^\x20\x09-\x0D]+", text.lower())
+        return {tuple(words[k:k + 5]) for k in range(max(1, len(words) - 4))}
+
+    method, errors = fingerprints.OnePermutationMinHash(), []
+    for k in range(60):
+        text = prose(k, words=300)
+        other = text[:len(text) * k // 60] + prose(900 + k, words=300)[len(text) * k // 60:]
+        own, changed = method.fingerprints(pa.array([text, other]))
+        both = shingles(text) & shingles(other)
+        errors.append(method.likeness(own, changed) - len(both) / len(shingles(text) | shingles(other)))
+    assert abs(np.mean(errors)) < 0.02 and np.std(errors) < 0.05
+    rows = spark.createDataFrame([("a b",), ("A  b",), ("",), (None,)], "text string")
+    found = [r.fingerprint for r in fingerprints.fingerprint(rows).collect()]
+    assert found[0] == found[1] != "" and found[2:] == ["", ""]
+
+
+@pytest.mark.parametrize("words", range(6))
+def test_a_block_with_few_words(words):
+    """A block may hold any number of words, also fewer than a shingle has."""
+    text = " ".join("see you soon my friend".split()[:words])
+    data = np.frombuffer(text.encode(), np.uint8)
+    for size in (4, 5):
+        hashes, first = word_shingles(data, np.array([0, len(data)]), size)
+        assert len(hashes) == first[-1] == (max(1, words - size + 1) if words else 0)
+
+
+def test_strings_equal_modulo_powers_of_two_differ():
+    """The Thue-Morse string and its complement collide in any hash that is a polynomial modulo 2**64."""
+    one = bytes(97 + bin(k).count("1") % 2 for k in range(4096))
+    other = one.translate(bytes.maketrans(b"ab", b"ba"))
+    data = np.frombuffer(one + other, np.uint8)
+    for size in (1024, 2048, 4096):
+        first, second = RangeHash(data).ranges(np.array([0, 4096]), np.array([size, 4096 + size]))
+        assert first != second
+        assert RangeHash(data[4096:]).grams(size)[0] == second
 
 
 def test_bpe_equals_the_library_and_streams():
