@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from aitlens.functions.text import mask_numbers, strip_ws
 from aitlens.functions.time import seconds_between
-from aitlens.operators import briefing, kb, recall, shift, trend
+from aitlens.operators import briefing, kb, recall, review, shift, trend
 from aitlens.operators.intervals import overlap_join
 from aitlens.plans.campaign import Campaign
 from aitlens.plans.store import write_table
@@ -259,3 +259,38 @@ def unit_parameter_trend(spark: SparkSession, base_dir: str) -> DataFrame:
     """Slow drifts of every unit's parameters from session to session."""
     c = Campaign(spark, base_dir)
     return trend.unit_trend(c.sessions, c.samples, c.long, c.limits)
+
+
+def incident_timeline(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Incidents, noise events and telemetry anomalies of every session in one time-ordered list."""
+    c = Campaign(spark, base_dir)
+    noise = c.clustering.noise.join(c.significant.select("session_id", "file_name", "line_no", "ts"), ["session_id", "file_name", "line_no"])
+    return review.timeline(c.incidents, _incident_events(c), noise, c.anomaly_events, c.samples)
+
+
+def channel_envelopes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Range and quantiles of every parameter per test type against its yellow limits."""
+    c = Campaign(spark, base_dir)
+    return review.envelopes(c.classified, c.sessions)
+
+
+def telemetry_rollups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Minute, hour and day summaries of every channel, written as the rollup table."""
+    return write_table(spark, base_dir, "telemetry_rollups", review.rollups(Campaign(spark, base_dir).classified))
+
+
+def incident_families(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Incidents of the whole campaign grouped by fault."""
+    c = Campaign(spark, base_dir)
+    return review.families(c.incidents, _incident_events(c), c.sessions, kb.incident_signatures(c.incidents, c.kb, c.hints))
+
+
+def procedure_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every parameter during each test procedure, compared over all sessions that ran it."""
+    c = Campaign(spark, base_dir)
+    return review.procedures(c.log_events, c.samples, c.limits)
+
+
+def critical_precursors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Log messages that tend to come within ten minutes before critical events."""
+    return review.precursors(Campaign(spark, base_dir).log_events)
