@@ -16,11 +16,11 @@ in alphabetical order; without any labelled text everything is ``und``. Repeated
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,7 +28,7 @@ from aitlens.llm.columns import append, fold, sampled
 from aitlens.llm.textbytes import blocks
 
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
+LETTER = regex.compile(r"\p{L}")
 #: A text starts after this many line breaks, so that its first bytes have contexts too.
 LEAD = np.full(3, 10, np.uint8)
 

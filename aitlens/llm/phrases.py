@@ -233,8 +233,12 @@ def collocations(docs: DataFrame, text: str = "text", language: str = "lang", le
 
     best = F.when(F.col("w3") == 0, cut(1, "n1", "n2")).otherwise(F.least(cut(1, "n1", "n23"), cut(2, "n12", "n3")))
     weighed = whole.select("lang", F.concat_ws(" ", "word1", "word2", "word3").alias("phrase"), "a", best.alias("best"))
-    order = Window.partitionBy("lang").orderBy(F.desc("best.score"), F.desc("a"), "phrase")
-    ranked = weighed.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
+    # The best of each of some parts first, so that no task gets all phrases of a language.
+    order = [F.desc("best.score"), F.desc("a"), F.col("phrase")]
+    part = F.pmod(F.xxhash64("phrase"), F.lit(32))
+    few = (weighed.withColumn("part", part).withColumn("rank", F.row_number().over(Window.partitionBy("lang", "part").orderBy(*order)))
+           .where(F.col("rank") <= top).drop("part", "rank"))
+    ranked = few.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*order))).where(F.col("rank") <= top)
     totals = words.where("word is null").select("lang", "n")
     return ranked.join(totals, "lang").select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "best.l", "best.r", "n",
                                               "best.score")
