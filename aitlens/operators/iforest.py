@@ -8,11 +8,10 @@ value inside the node's range, up to depth ``ceil(log2(psi))``. A sample's score
 
 Spark plan:
 
-* Sampling: every (sample, tree) gets a key in [0, 1) from a seeded hash of the sample; an Arrow-batched
-  pass keeps samples whose key passes a pre-filter for some tree, carrying their tree lists, and each
-  tree's subsample is its ``psi`` smallest keys. Results do not depend on the partitioning.
-* Fit: ``groupBy(session).applyInPandas`` grows the session's trees from its candidates, at most about
-  n_trees x (psi + margin) rows whatever the session size.
+* Sampling: a seeded hash of each sample decides whether it belongs to its session's pool of about ``POOL``
+  samples, a filter inside the scan. Every tree draws its subsample from the pool by a second hash. Results do
+  not depend on the partitioning.
+* Fit: ``groupBy(session).applyInPandas`` grows the session's trees from its pool, whatever the session size.
 * Score: samples are cut into chunks of bounded size; each chunk is cogrouped with its session's forest
   and scored by vectorised numpy traversal. The forest is copied once per chunk, not once per sample.
 * Outliers: the exact 0.98 quantile per session with linear interpolation, found by counting scores in
@@ -36,6 +35,8 @@ from aitlens.session import materialize
 
 N_TREES = 200
 MAX_SAMPLES = 256
+#: Samples of a session that its trees draw from.
+POOL = 16_384
 SEED = 0
 CONTAMINATION = 0.02
 SCORE_CHUNK = 65_536
@@ -94,19 +95,6 @@ def _tree_keys(row_hash: np.ndarray, n_trees: int) -> np.ndarray:
     return (h >> np.uint64(11)).astype(np.float64) / float(1 << 53)
 
 
-def _in_some_tree(n_trees: int):
-    """Arrow-batch filter: keep samples whose key passes the pre-filter for at least one tree."""
-    def run(batches):
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            keys = _tree_keys(pdf["_row_hash"].to_numpy().astype(np.int64).view(np.uint64), n_trees)
-            hit = (keys < pdf["_keep"].to_numpy()[:, None]).any(axis=1)
-            if hit.any():
-                yield pdf[hit]
-    return run
-
-
 def _grow_forest(x: np.ndarray, subsets: list[np.ndarray], rng: np.random.Generator, max_depth: int):
     """Grow one isolation tree per subset, all trees together, level by level.
 
@@ -178,30 +166,22 @@ def _grow_forest(x: np.ndarray, subsets: list[np.ndarray], rng: np.random.Genera
 
 
 def _fit_session(pdf: pd.DataFrame, n_trees: int = N_TREES) -> pd.DataFrame:
-    """Grow every tree of one session: tree t takes the psi candidates with the smallest keys for t."""
+    """Grow every tree of one session: tree t takes the psi samples of the pool with the smallest keys for t."""
     session = pdf["session_id"].iloc[0]
     psi = int(pdf["_psi"].iloc[0])
-    keep = float(pdf["_keep"].iloc[0])
     base_seed = int(pdf["_tree_seed"].iloc[0]) & ((1 << 63) - 1)
     pdf = pdf.sort_values("row_no", kind="stable")
     x_all = np.vstack(pdf["features"].to_numpy()).astype(np.float64)
     keys = _tree_keys(pdf["_row_hash"].to_numpy().astype(np.int64).view(np.uint64), n_trees)
-    keys = np.where(keys < keep, keys, np.inf)
     take = min(psi, keys.shape[0])
     part = np.argpartition(keys, take - 1, axis=0)[:take] if take < keys.shape[0] else \
         np.tile(np.arange(keys.shape[0])[:, None], (1, n_trees))
-    subsets, tree_ids = [], []
-    for t in range(n_trees):
-        sel = part[:, t]
-        sel = np.sort(sel[np.isfinite(keys[sel, t])])
-        if sel.size:
-            subsets.append(sel)
-            tree_ids.append(t)
+    subsets = [np.sort(part[:, t]) for t in range(n_trees)]
     max_depth = int(math.ceil(math.log2(max(psi, 2))))
     trees = _grow_forest(x_all, subsets, np.random.default_rng(base_seed), max_depth)
     out = [{"session_id": session, "tree_id": t, "psi": psi, "n_features": x_all.shape[1], "feature": f,
             "threshold": th, "left": lf, "right": rg, "leaf_path": lp}
-           for t, (f, th, lf, rg, lp) in zip(tree_ids, trees)]
+           for t, (f, th, lf, rg, lp) in enumerate(trees)]
     return pd.DataFrame(out, columns=[f.name for f in MODEL_SCHEMA.fields])
 
 
@@ -264,33 +244,23 @@ def feature_rows(standardised: DataFrame) -> DataFrame:
 CANDIDATE_SCHEMA = T.StructType([
     T.StructField("session_id", T.StringType()), T.StructField("row_no", T.LongType()),
     T.StructField("features", T.ArrayType(T.DoubleType())), T.StructField("_psi", T.LongType()),
-    T.StructField("_keep", T.DoubleType()), T.StructField("_row_hash", T.LongType()),
-    T.StructField("_tree_seed", T.LongType()),
+    T.StructField("_row_hash", T.LongType()), T.StructField("_tree_seed", T.LongType()),
 ])
 
 
-def candidates(features: DataFrame, n_trees: int = N_TREES, max_samples: int = MAX_SAMPLES,
-               seed: int = SEED) -> DataFrame:
-    """Samples that may enter some tree's subsample.
+def candidates(features: DataFrame, max_samples: int = MAX_SAMPLES, seed: int = SEED, pool: int = POOL) -> DataFrame:
+    """The pool of each session: all samples of a small one, about ``pool`` of a large one, chosen by their hash.
 
-    Every (sample, tree) has a key in [0, 1) from a seeded hash of (session, row_no); tree t's
-    subsample is the ``psi = min(max_samples, n)`` samples with the smallest keys for t. Keys above a
-    bound chosen so that about ``psi + 10 sqrt(psi) + 20`` keys per tree pass are dropped first, so a
-    session ships at most about ``n_trees * (psi + margin)`` rows to its fit whatever its size. When
-    the bound is 1 (small sessions) every sample passes and the vectorised filter is skipped.
+    The margin keeps a pool from falling short of ``max_samples`` by chance.
     """
     n = features.groupBy("session_id").agg(F.count(F.lit(1)).alias("_n"))
-    psi = F.least(F.col("_n"), F.lit(max_samples))
-    margin = psi + F.lit(10.0) * F.sqrt(psi.cast("double")) + F.lit(20.0)
-    d = (features.join(n, "session_id")
-         .withColumn("_psi", psi.cast("long"))
-         .withColumn("_keep", F.least(F.lit(1.0), margin / F.col("_n")))
-         .withColumn("_row_hash", F.xxhash64(F.lit(seed), F.col("session_id"), F.col("row_no")))
-         .withColumn("_tree_seed", F.xxhash64(F.lit(seed), F.lit("tree"), F.col("session_id")))
-         .select(*CANDIDATE_SCHEMA.fieldNames()))
-    small = d.filter(F.col("_keep") >= 1.0)
-    large = d.filter(F.col("_keep") < 1.0).mapInPandas(_in_some_tree(n_trees), CANDIDATE_SCHEMA)
-    return small.unionByName(large)
+    row_hash = F.xxhash64(F.lit(seed), F.col("session_id"), F.col("row_no"))
+    share = F.lit(pool + 10 * math.sqrt(pool)) / F.col("_n")
+    return (features.join(n, "session_id").where(F.pmod(F.xxhash64(F.lit("pool"), row_hash), F.lit(1 << 40)) < share * float(1 << 40))
+            .withColumn("_psi", F.least(F.col("_n"), F.lit(max_samples)).cast("long"))
+            .withColumn("_row_hash", row_hash)
+            .withColumn("_tree_seed", F.xxhash64(F.lit(seed), F.lit("tree"), F.col("session_id")))
+            .select(*CANDIDATE_SCHEMA.fieldNames()))
 
 
 def fit(features: DataFrame, n_trees: int = N_TREES, max_samples: int = MAX_SAMPLES, seed: int = SEED) -> DataFrame:
@@ -299,7 +269,7 @@ def fit(features: DataFrame, n_trees: int = N_TREES, max_samples: int = MAX_SAMP
     Explicit hash partitioning by session keeps the Python work spread over all cores; adaptive
     execution would otherwise merge these small-but-CPU-heavy partitions into one or two.
     """
-    rows = candidates(features, n_trees, max_samples, seed)
+    rows = candidates(features, max_samples, seed)
     parts = max(1, rows.sparkSession.sparkContext.defaultParallelism * 2)
     return rows.repartition(parts, "session_id").groupBy("session_id").applyInPandas(
         lambda pdf: _fit_session(pdf, n_trees), MODEL_SCHEMA)

@@ -163,9 +163,11 @@ def test_rule_briefing_text_and_replies(spark):
         (3, "S", 1, "m", T0, '[1, 2]'), (4, "S", 1, "m", T0, '{"severity": "ERR'),
         (5, "S", 1, "m", T0, ''), (6, "S", 1, "m", T0, None),
         (7, "S", 1, "m", T0, '{"explanation": "a"} more words'), (8, "S", 1, "m", T0, '{"explanation": "a"}, {}'),
+        (9, "S", 1, "m", T0, '{"explanation": "a", "severity": "ERROR", "explanation": "b °C"}'), (10, "S", 1, "m", T0, '{"a": 1, "a": NaN}'),
     ], "reply_id long, session_id string, incident_id int, model string, requested_at timestamp, body string")
     p = {x.reply_id: x for x in briefing.parse_replies(replies).collect()}
-    assert [p[i].valid for i in range(1, 9)] == [True, True] + [False] * 6
+    assert [p[i].valid for i in range(1, 11)] == [True, True] + [False] * 6 + [True, False]
+    assert (p[9].explanation, p[9].severity) == ("b °C", "ERROR")
     assert p[1].severity == "ERROR" and p[1].likely_causes == ["c"] and p[1].references == []
     assert p[2].severity is None and p[2].explanation == "only"
     assert p[3].explanation is None
@@ -190,6 +192,13 @@ def test_a_session_of_one_sample_has_a_score(spark):
     assert [(r.iso_score, r.iso_outlier) for r in flags] == [(0.5, False)]
 
 
+def test_trees_draw_from_a_bounded_pool(spark, monkeypatch):
+    feats = spark.range(5000).selectExpr("'S' session_id", "id row_no", "array(cast(id as double)) features")
+    pool = iforest.candidates(feats, pool=400)
+    assert 400 <= pool.count() <= 800 and pool.select("_psi").distinct().collect()[0][0] == 256
+    assert {r.row_no for r in pool.collect()} == {r.row_no for r in iforest.candidates(feats.repartition(9), pool=400).collect()}
+
+
 def test_iforest_deterministic_and_finds_outliers(spark):
     rng = np.random.default_rng(11)
     rows = []
