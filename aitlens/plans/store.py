@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from aitlens.session import table_root
-from aitlens.sources.config import bounded_broadcast
+from aitlens.sources.config import BROADCAST_ROW_LIMIT
 
 #: A state row names one partition of a version, or with ``whole`` all of it.
 STATE = "version string, part string, whole boolean"
@@ -83,16 +83,17 @@ def read_path(spark: SparkSession, path: str, schema: T.StructType | None = None
         return spark.createDataFrame([], schema)
     state = _state(spark, path)
     reader = spark.read.schema(schema) if schema is not None else spark.read
-    versions = [r.version for r in state.select("version", "whole").distinct().where("whole").collect()]
-    if versions:
-        data = reader.parquet(f"{path}/data/version={versions[0]}")
+    size, whole = state.agg(F.count("*"), F.max(F.when(F.col("whole"), F.col("version")))).first()
+    if whole:
+        data = reader.parquet(f"{path}/data/version={whole}")
         return data.select(*schema.fieldNames()) if schema is not None else data
     if schema is not None:
         reader = spark.read.schema(T.StructType([*schema.fields, T.StructField("version", T.StringType())]))
-    if state.isEmpty():
+    if not size:
         return (reader.parquet(f"{path}/data")).where(F.lit(False)).drop("version")
     data = reader.parquet(f"{path}/data")
-    current = bounded_broadcast(state.select(F.col("version").alias("_version"), "part"))
+    current = state.select(F.col("version").alias("_version"), "part")
+    current = F.broadcast(current) if size <= BROADCAST_ROW_LIMIT else current
     rows = data.join(current, (F.col("version") == F.col("_version")) & F.col(partition_by).cast("string").eqNullSafe(F.col("part")), "left_semi")
     return rows.select(*schema.fieldNames()) if schema is not None else rows.drop("version")
 
