@@ -131,7 +131,7 @@ class Encoder:
 
     def _forget(self) -> None:
         self.words, self.order = np.zeros(0, np.uint64), np.zeros(0, np.int64)
-        self.ids, self.strings = Ragged(np.uint32), Ragged(np.uint8)
+        self.ids = Ragged(np.uint32)
         special = [x.encode() for x in self.vocabulary.special]
         if special:
             offsets = np.concatenate([[0], np.cumsum([len(x) for x in special])])
@@ -139,9 +139,7 @@ class Encoder:
             self._learn(hashes, [[x] for x in self.vocabulary.special.values()])
 
     def _learn(self, hashes: np.ndarray, tokens: list[list[int]]) -> None:
-        names = self.vocabulary.tokens
         self.ids.extend([np.array(x, np.uint32) for x in tokens])
-        self.strings.extend([np.frombuffer("".join([names[y] + " " for y in x]).encode(), np.uint8) for x in tokens])
         order = np.concatenate([self.order, len(self.words) + np.arange(len(hashes))])
         words = np.concatenate([self.words, hashes])
         by_hash = np.argsort(words, kind="stable")
@@ -187,11 +185,8 @@ class Encoder:
                 special.append(k % 2 == 1)
         return parts, np.array(owner, np.int64), np.array(special, bool)
 
-    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Tokens of all texts laid end to end with the offsets of each text, and their strings likewise.
-
-        Every string is UTF-8 and ends in a blank.
-        """
+    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Tokens of all texts laid end to end, and the offsets of each text."""
         parts, owner, special = self._segments(texts)
         joined = "".join(parts)
         points = np.frombuffer(joined.encode("utf-32-le", "replace"), np.uint32)
@@ -220,8 +215,7 @@ class Encoder:
         rows = np.searchsorted(starts, np.append(begins, len(points)))
         text_words = np.append(rows[np.searchsorted(owner, np.arange(len(texts)))], len(starts))
         ids, id_ends = self.ids.take(word)
-        strings, string_ends = self.strings.take(word)
-        return ids, id_ends[text_words], strings, string_ends[text_words]
+        return ids, id_ends[text_words]
 
 
 class Ragged:
@@ -242,32 +236,48 @@ class Ragged:
 
 
 class Decoder:
-    """Turns tokens back into text piece by piece.
+    """Turns tokens back into text piece by piece, in memory that does not grow with the text.
 
-    ``feed`` takes more tokens and returns the text that is certain by now; ``finish`` returns the rest. An
-    end mark becomes a blank. Bytes that form no character become U+FFFD.
+    ``feed`` takes more tokens and returns the text that is certain by now; ``finish`` returns the rest and makes
+    ready for another text. The bytes of a character may come from several tokens; bytes that form no character
+    become U+FFFD. An end mark becomes a blank. With ``plain``, tokens are spelled as in the vocabulary, a blank between
+    them, which is how a vocabulary file that names no decoder is meant to be read.
     """
 
-    def __init__(self, vocabulary: Vocabulary):
-        self.vocabulary = vocabulary
-        self.byte = {x: b for b, x in enumerate(byte_letters())}
+    def __init__(self, vocabulary: Vocabulary, plain: bool = False):
+        byte = {x: b for b, x in enumerate(byte_letters())}
+
+        def spelled(token: str) -> bytes:
+            if plain:
+                return b" " + token.encode()
+            if token in vocabulary.special:
+                return token.encode()
+            return bytes(byte[x] for x in token.removesuffix(END)) + b" " * token.endswith(END)
+
+        self.bytes = {i: spelled(token) for i, token in vocabulary.tokens.items()}
         self.state = codecs.getincrementaldecoder("utf-8")("replace")
+        self.plain = self.skip = plain
 
     def feed(self, ids) -> str:
-        out = []
-        for token in ids:
-            string = self.vocabulary.tokens[int(token)]
-            if string in self.vocabulary.special:
-                out.append(self.state.decode(b"", True) + string)
-                continue
-            ends = string.endswith(END)
-            out.append(self.state.decode(bytes(self.byte[x] for x in string.removesuffix(END)), ends))
-            if ends:
-                out.append(" ")
-        return "".join(out)
+        data = b"".join([self.bytes[x] for x in np.asarray(ids).tolist()])
+        if self.skip and data:
+            data, self.skip = data[1:], False
+        return self.state.decode(data)
 
     def finish(self) -> str:
-        return self.state.decode(b"", True)
+        rest = self.state.decode(b"", True)
+        self.state.reset()
+        self.skip = self.plain
+        return rest
+
+
+def text_digest(decoder: Decoder, ids: np.ndarray, at_once: int = 1 << 16) -> str:
+    """SHA-256 of the text that some tokens stand for, of which only a piece is held at a time."""
+    digest = hashlib.sha256()
+    for start in range(0, len(ids), at_once):
+        digest.update(decoder.feed(ids[start:start + at_once]).encode())
+    digest.update(decoder.finish().encode())
+    return digest.hexdigest()
 
 
 def read_vocabulary(path: str) -> str:
@@ -310,7 +320,7 @@ def tokenize(docs: DataFrame, vocabulary: str, text: str = "text", keep_text: bo
         def compute(column: pa.Array) -> dict[str, object]:
             ids, ends = [np.zeros(0, np.uint32)], [np.zeros(1, np.int64)]
             for texts in _batches(column.fill_null("").to_pylist()):
-                own, own_ends, _, _ = encoder.encode(texts)
+                own, own_ends = encoder.encode(texts)
                 ids.append(own)
                 ends.append(own_ends[1:] + ends[-1][-1])
             ends = np.concatenate(ends)
@@ -331,16 +341,16 @@ def digests(docs: DataFrame, vocabulary: str, text: str = "text", keep_text: boo
 
     def start():
         encoder = _encoder(shared.value)
+        decoder = Decoder(encoder.vocabulary, plain=True)
 
         def compute(column: pa.Array) -> dict[str, object]:
             count, of_ids, of_text = [], [], []
             for texts in _batches(column.fill_null("").to_pylist()):
-                ids, ends, strings, places = encoder.encode(texts)
+                ids, ends = encoder.encode(texts)
                 count.append(np.diff(ends))
                 ids = ids.astype("<u4")
                 of_ids += [hashlib.sha256(ids[a:b]).hexdigest() for a, b in zip(ends[:-1], ends[1:], strict=True)]
-                of_text += [hashlib.sha256(strings[a:max(a, b - 1)]).hexdigest()
-                            for a, b in zip(places[:-1], places[1:], strict=True)]
+                of_text += [text_digest(decoder, ids[a:b]) for a, b in zip(ends[:-1], ends[1:], strict=True)]
             return {"n_tokens": np.concatenate([np.zeros(0, np.int64), *count]),
                     "ids_sha256": pa.array(of_ids, pa.string()), "decoded_sha256": pa.array(of_text, pa.string())}
 

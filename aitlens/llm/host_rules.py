@@ -82,12 +82,16 @@ def host_verdicts(measured: DataFrame, host: str, most_failures: float = 0.5) ->
 
 
 def judge(docs: DataFrame, host: str = "source", text: str = "text", most_failures: float = 0.5) -> DataFrame:
-    """Replace the text by its measures and add ``base_failed``, the host's ``failure_rate`` and ``kept``."""
-    measured = materialize(measure(docs, text))
-    verdicts = host_verdicts(measured, host, most_failures).select(host, "failure_rate", "host_kept")
+    """Replace the text by its measures and add ``base_failed``, the host's ``failure_rate`` and ``kept``.
+
+    These replace input columns of the same names.
+    """
+    measured = materialize(measure(docs.drop("base_failed", "failure_rate", "kept"), text))
+    verdicts = (host_verdicts(measured, host, most_failures)
+                .select(host, "failure_rate", F.col("host_kept").alias("#host_kept")))
     failed = fails_base()
     return (measured.join(verdicts, host, "left").withColumn("base_failed", failed)
-            .withColumn("kept", ~failed & F.coalesce("host_kept", F.lit(True))).drop("host_kept"))
+            .withColumn("kept", ~failed & F.coalesce("#host_kept", F.lit(True))).drop("#host_kept"))
 
 
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:

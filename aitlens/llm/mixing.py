@@ -91,8 +91,8 @@ def mix(docs: DataFrame, key: str = "doc_id", source: str = "source", text: str
     rows = _cut(within.withColumn("step", step), "step", "step").select("#source", F.col("last").alias("last_step"))
     plan = plan.join(blocks.select("#source", "last_block"), "#source", "left").join(rows, "#source", "left")
 
-    joined = named.withColumn("block", block).withColumn("row", F.xxhash64(F.col(key))).select(
-        F.struct(*docs.columns).alias("#row"), "#source", "block", "row").join(small(plan), "#source")
+    joined = named.select(F.struct(*docs.columns).alias("#row"), "#source", block.alias("block"),
+                          F.xxhash64(F.col(key)).alias("row")).join(small(plan), "#source")
     taken = (order < F.col("last_block")) | ((order == F.col("last_block")) & (step <= F.col("last_step")))
     passes = F.col("full") + F.coalesce(taken, F.lit(False)).cast("int")
     repeated = joined.where(passes > 0).withColumn("pass_no", F.explode(F.sequence(F.lit(0), passes - 1)))

@@ -228,8 +228,8 @@ def find_personal_data(docs: DataFrame, text: str = "text", reach: int = 5, supp
              for t in column.to_pylist()], pa.list_(item))}
 
     judged = append(docs.withColumn("#id", F.xxhash64(content)), text, f"found {SPANS}", start, keep_text)
-    return (judged.join(terms.withColumnRenamed("text_id", "#id"), "#id", "left")
-            .withColumn("found", F.concat("found", F.coalesce("terms", F.array().cast(SPANS)))).drop("#id", "terms"))
+    return (judged.join(terms.select(F.col("text_id").alias("#id"), F.col("terms").alias("#terms")), "#id", "left")
+            .withColumn("found", F.concat("found", F.coalesce("#terms", F.array().cast(SPANS)))).drop("#id", "#terms"))
 
 
 def sanitise(docs: DataFrame, text: str = "text", **options) -> DataFrame:
@@ -250,9 +250,10 @@ def sanitise(docs: DataFrame, text: str = "text", **options) -> DataFrame:
             return {text: pa.array(out, pa.string())}
         return compute
 
-    found = find_personal_data(docs, text, **options)
+    own = {c: f"#{c}" for c in docs.columns if c.lower() == "found"}
+    found = find_personal_data(docs.withColumnsRenamed(own), text, **options)
     both = found.withColumn("#both", F.struct(F.col(text).alias("text"), "found")).drop("found")
-    return append(both, "#both", f"`{text}` string", start).select(*docs.columns)
+    return append(both, "#both", f"`{text}` string", start).select(*[F.col(own.get(c, c)).alias(c) for c in docs.columns])
 
 
 def document_personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:

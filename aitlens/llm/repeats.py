@@ -202,7 +202,7 @@ def remove_repeats(docs: DataFrame, text: str = "text") -> DataFrame:
                                              [*batch.schema.names[:-2], *NEW])
 
     others = [c for c in docs.columns if c.lower() not in NEW]
-    joined = (docs.select(*others, content.alias("#text"), number.alias("row")).join(covered, "row", "left")
+    joined = (docs.select(*others, content.alias("#text"), number.alias("#row")).join(covered.withColumnRenamed("row", "#row"), "#row", "left")
               .select(*others, "#text", "#runs"))
     schema = ", ".join(f"`{c}` {kind}" for c, kind in docs.select(*others).dtypes)
     return joined.mapInArrow(cut, f"{schema}, n_bytes long, n_removed long, n_spans long, removed array<long>, kept binary")

@@ -22,11 +22,11 @@ MOST_BITS = 62
 
 
 def _prefix(bits) -> object:
-    return F.expr(f"shiftright(code, {MOST_BITS} - {bits})")
+    return F.expr(f"shiftright(`#code`, {MOST_BITS} - {bits})")
 
 
 def directory(coded: DataFrame, limit: int, ahead: int = 10) -> DataFrame:
-    """(depth, prefix, shard_bytes) of every shard for rows with ``code`` and ``n_bytes``.
+    """(depth, prefix, shard_bytes) of every shard for rows with ``#code`` and ``n_bytes``.
 
     Totals are formed for prefixes of ``ahead`` more bits at a time, and only below shards that still exceed
     the limit.
@@ -55,23 +55,28 @@ def directory(coded: DataFrame, limit: int, ahead: int = 10) -> DataFrame:
 
 
 def assign_shards(docs: DataFrame, limit: int, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Replace the text by ``n_bytes``, ``shard`` (its hash bits), ``depth`` (their number) and ``shard_bytes``."""
+    """Replace the text by ``n_bytes``, ``shard`` (its hash bits), ``depth`` (their number) and ``shard_bytes``.
+
+    These replace input columns of the same names; all other columns stay.
+    """
     of_key = F.shiftrightunsigned(F.xxhash64(F.col(key)), 24)
     of_row = F.shiftrightunsigned(F.xxhash64(F.monotonically_increasing_id()), 42)
-    others = [c for c in docs.columns if c not in (text, "n_bytes", "code", "shard", "depth", "shard_bytes")]
+    others = [c for c in docs.columns if c.lower() not in (text.lower(), "n_bytes", "shard", "depth", "shard_bytes")]
     coded = materialize(docs.select(*others, F.coalesce(F.octet_length(text), F.lit(0)).cast("long").alias("n_bytes"),
-                                    F.shiftleft(of_key, 22).bitwiseOR(of_row).alias("code")))
-    shards = materialize(directory(coded, limit))
+                                    F.shiftleft(of_key, 22).bitwiseOR(of_row).alias("#code")))
+    shards = materialize(directory(coded.select("#code", "n_bytes"), limit)).withColumnRenamed("prefix", "#prefix")
     depths = sorted(r[0] for r in shards.select("depth").distinct().collect())
     tried = F.explode(F.array(*[F.lit(d) for d in depths])) if depths else F.lit(0)
-    placed = coded.withColumn("depth", tried).withColumn("prefix", _prefix("depth")).join(shards, ["depth", "prefix"])
-    bits = F.when(F.col("depth") == 0, "").otherwise(F.expr("lpad(bin(prefix), depth, '0')"))
+    placed = coded.withColumn("depth", tried).withColumn("#prefix", _prefix("depth")).join(shards, ["depth", "#prefix"])
+    bits = F.when(F.col("depth") == 0, "").otherwise(F.expr("lpad(bin(`#prefix`), depth, '0')"))
     return placed.select(*others, "n_bytes", bits.alias("shard"), "depth", "shard_bytes")
 
 
 def write_shards(docs: DataFrame, assigned: DataFrame, path: str, key: str = "doc_id") -> None:
     """Write the rows into one folder per shard under ``path``; ``key`` must be unique."""
-    (docs.join(assigned.select(key, "shard"), key).repartition("shard").write.partitionBy("shard").parquet(path))
+    shard = assigned.select(F.col(key).alias("#key"), "shard")
+    (docs.drop("shard").join(shard, F.col(key).eqNullSafe(F.col("#key"))).drop("#key")
+     .repartition("shard").write.partitionBy("shard").parquet(path))
 
 
 def document_shards(spark: SparkSession, sf_dir: str, limit: int = 32 << 20) -> DataFrame:

@@ -192,14 +192,38 @@ def test_bpe_equals_the_library_and_streams():
     rng = random.Random(5)
     parts = ["a", "th", "in", "hello", "Σ", "É", "日本", "'s", "'LL", " ", "\n", "12", "!!", "<|endoftext|>", "é", "😀", "\x85"]
     texts = ["", *["".join(rng.choice(parts) for _ in range(rng.randrange(60))) for _ in range(300)], "hath" * 900]
-    ids, ends, strings, places = bpe.Encoder(vocabulary, buffer=vocabulary.lookahead + 400).encode(texts)
+    plain = bpe.Decoder(vocabulary, plain=True)
+    ids, ends = bpe.Encoder(vocabulary, buffer=vocabulary.lookahead + 400).encode(texts)
     for k, text in enumerate(texts):
         wanted = library.encode(text, add_special_tokens=False).ids
         assert ids[ends[k]:ends[k + 1]].tolist() == wanted
-        assert strings[places[k]:places[k + 1]].tobytes().decode().removesuffix(" ") == library.decode(wanted, skip_special_tokens=False)
+        decoded = library.decode(wanted, skip_special_tokens=False)
+        assert "".join([*[plain.feed([x]) for x in wanted], plain.finish()]) == decoded
+        assert bpe.text_digest(plain, np.array(wanted), at_once=7) == hashlib.sha256(decoded.encode()).hexdigest()
     decoder = bpe.Decoder(vocabulary)
     own = bpe.Encoder(vocabulary).encode(["hello 日本 wörld"])[0]
     assert "".join([*[decoder.feed([x]) for x in own], decoder.finish()]) == "hello 日本 wörld "
+    cut = own[:-1]  # whole characters come out as soon as their last byte is known, a broken one at the end
+    assert "hello 日本 wörld ".startswith((decoder.feed(cut) + decoder.finish()).rstrip("\ufffd"))
+
+
+def test_other_columns_survive_whatever_their_names(spark, tmp_path):
+    """Input columns named like intermediate results come back unchanged."""
+    names = ["row", "block", "prefix", "code", "cell", "terms", "text_id", "found", "tokens", "full", "left", "host_kept",
+             "failure_rate", "order", "start", "Kept"]
+    rows = [(k, f"src{k % 2}", prose(k), *[f"{x}{k}" for x in names]) for k in range(12)]
+    docs = spark.createDataFrame(rows, ["doc_id", "source", "text", *names])
+    results = {"mix": mixing.mix(docs), "shards": sharding.assign_shards(docs, 2000), "repeats": repeats.remove_repeats(docs),
+               "personal": personal_data.find_personal_data(docs), "sanitise": personal_data.sanitise(docs), "judge": host_rules.judge(docs)}
+    replaced = {"repeats": {"Kept"}, "personal": {"found"}, "judge": {"failure_rate", "Kept"}}
+    for name, result in results.items():
+        assert len({c.lower() for c in result.columns}) == len(result.columns), name
+        own = [x for x in names if x not in replaced.get(name, ())]
+        found = result.select("doc_id", *own).distinct().collect()
+        assert sorted(map(tuple, found)) == [(k, *[f"{x}{k}" for x in own]) for k in range(12)], name
+    keyed = docs.unionByName(docs.where("doc_id = 3").withColumn("doc_id", F.lit(None).cast("long")))
+    sharding.write_shards(keyed, sharding.assign_shards(keyed, 2000), str(tmp_path / "shards"))
+    assert spark.read.parquet(str(tmp_path / "shards")).count() == 13
 
 
 def test_personal_data(spark):
