@@ -32,7 +32,7 @@ from aitlens.llm.textbytes import LOWER, RangeHash, mix, text_bytes
 from aitlens.session import materialize
 
 #: Suffixes that one group should hold, and words that a task counts at a time.
-BUDGET, WORDS_AT_ONCE = 2_000_000, 1_000_000
+BUDGET, WORDS_AT_ONCE = 500_000, 500_000
 #: Texts are read in stretches of about so many bytes.
 STRETCH = 1 << 20
 ENDS_PIECE = np.zeros(256, bool)
