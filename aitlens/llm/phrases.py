@@ -27,12 +27,14 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from aitlens.llm.columns import may_be_present, pieces, presence
+from aitlens.llm.columns import may_be_present, pieces, presence, rows_per_batch
 from aitlens.llm.textbytes import LOWER, RangeHash, mix, text_bytes
 from aitlens.session import materialize
 
 #: Suffixes that one group should hold, and words that a task counts at a time.
 BUDGET, WORDS_AT_ONCE = 500_000, 500_000
+#: Rows that Python gets at a time: texts, or packed suffixes of up to some hundred kilobytes each.
+ROWS = 200
 #: Texts are read in stretches of about so many bytes.
 STRETCH = 1 << 20
 ENDS_PIECE = np.zeros(256, bool)
@@ -197,6 +199,8 @@ def count_phrases(texts: DataFrame, words: DataFrame, least: int) -> DataFrame:
                 parts.append(np.frombuffer(rows.as_buffer(), np.uint64).reshape(4, -1))
         if parts:
             yield read(parts)
+        parts.clear()
+        pa.default_memory_pool().release_unused()
 
     dealt = texts.mapInArrow(deal, "group long, suffixes binary").repartition("group").sortWithinPartitions("group")
     counts = dealt.mapInArrow(grow, "w1 long, w2 long, w3 long, n long").groupBy("w1", "w2", "w3").agg(F.sum("n").alias("n"))
@@ -212,8 +216,9 @@ def collocations(docs: DataFrame, text: str = "text", language: str = "lang", le
     occurrences lie within one longer phrase are left out. ``n`` counts all words of the language.
     """
     texts = docs.select(F.col(text).cast("string").alias("text"), F.coalesce(F.col(language).cast("string"), F.lit("und")).alias("lang"))
-    words = count_words(texts, least)
-    counts = count_phrases(texts, words, least)
+    with rows_per_batch(docs.sparkSession, ROWS):
+        words = count_words(texts, least)
+        counts = count_phrases(texts, words, least)
     word = lambda k: words.where("word is not null").select(F.col("w").alias(f"w{k}"), F.col("n").alias(f"n{k}"), F.col("word").alias(f"word{k}"),
                                                             *(["lang"] if k == 1 else []))
     pair = lambda a, b: counts.where("w3 = 0").select(F.col("w1").alias(f"w{a}"), F.col("w2").alias(f"w{b}"), F.col("n").alias(f"n{a}{b}"))
