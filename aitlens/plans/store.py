@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from aitlens.session import table_root
-from aitlens.sources.config import BROADCAST_ROW_LIMIT
+from aitlens.session import materialize, table_root
+from aitlens.sources.config import BROADCAST_ROW_LIMIT, bounded_broadcast
 
 #: A state row names one partition of a version, or with ``whole`` all of it.
 STATE = "version string, part string, whole boolean"
@@ -92,12 +92,34 @@ def read_path(spark: SparkSession, path: str, schema: T.StructType | None = None
     if not size:
         return (reader.parquet(f"{path}/data")).where(F.lit(False)).drop("version")
     data = reader.parquet(f"{path}/data")
-    current = state.select(F.col("version").alias("_version"), "part")
+    current = state.select(F.col("version").alias("_version"), F.col("part").alias("_part"))
     current = F.broadcast(current) if size <= BROADCAST_ROW_LIMIT else current
-    rows = data.join(current, (F.col("version") == F.col("_version")) & F.col(partition_by).cast("string").eqNullSafe(F.col("part")), "left_semi")
+    rows = data.join(current, (F.col("version") == F.col("_version")) & F.col(partition_by).cast("string").eqNullSafe(F.col("_part")), "left_semi")
     return rows.select(*schema.fieldNames()) if schema is not None else rows.drop("version")
 
 
+def partition_names(spark: SparkSession, path: str) -> DataFrame:
+    """``part``: names of the partitions that make up a table whose partitions are replaced one by one."""
+    return _state(spark, path).where("not whole").select("part")
+
+
+def read_partitions(spark: SparkSession, path: str, schema: T.StructType, wanted: DataFrame, partition_by: str) -> DataFrame:
+    """The current rows of the partitions that ``wanted``, a one-column frame without NULL, names.
+
+    The join is on folder columns alone, so Spark opens only the files of these partitions. It prunes folders at run
+    time only where the small side is filtered by a comparison, hence the one on ``version``.
+    """
+    if not _state_number(spark, path):
+        return spark.createDataFrame([], schema)
+    names = wanted.select(F.col(wanted.columns[0]).alias("part")).distinct()
+    current = materialize(_state(spark, path).join(names, "part", "left_semi")).where("not whole and version > ''")
+    current = bounded_broadcast(current.select(F.col("version").alias("_version"), F.col("part").alias("_part")))
+    stored = T.StructType([*schema.fields, T.StructField("version", T.StringType())])
+    data = spark.read.schema(stored).parquet(f"{path}/data")
+    here = (F.col("version") == F.col("_version")) & (F.col(partition_by) == F.col("_part"))
+    return data.join(current, here, "left_semi").select(*schema.fieldNames())
+
+
 def obsolete(spark: SparkSession, path: str) -> DataFrame:
     """(version, part) folders under ``data`` that the current table does not use."""
     state = _state(spark, path)

@@ -28,7 +28,7 @@ RECOMMENDED_CONF = {
 
 #: Layout version of the written tables. Maintained tables resume from their stored state, so a
 #: change in how a table is computed gets a new version folder instead of resuming older state.
-TABLE_LAYOUT = "v5"
+TABLE_LAYOUT = "v6"
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "aitlens",

@@ -1,15 +1,15 @@
 """Maintained tables: idempotent merges and resuming after a stop."""
 
 import tempfile
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pytest
-from pyspark.sql import functions as F
 
 from conftest import dataset_dirs
-from aitlens.plans import maintain
+from aitlens.operators import detect
+from aitlens.plans import maintain, sample_blocks
 from aitlens.plans.campaign import Campaign
-from aitlens.plans.store import read_path
+from aitlens.plans.store import read_partitions, read_path
 from aitlens.session import table_root
 from aitlens.sources import telemetry
 
@@ -60,8 +60,6 @@ def test_samples_upsert_equals_ingest(spark, data_root):
     q = read_path(spark, f"{folder}/q", maintain.QUARANTINE_SCHEMA)
     assert sorted(tuple(r) for r in q.select("session_id", "row_no").collect()) == sorted(
         tuple(r) for r in c.telemetry_quarantine.select("session_id", "row_no").collect())
-    events = maintain.refresh_events(got, c.limits, f"{folder}/e")
-    assert events.filter(F.col("parameter").isNotNull()).count() == c.anomaly_events.count()
 
 
 def test_copies_of_a_sample_in_any_order(spark):
@@ -80,4 +78,56 @@ def test_copies_of_a_sample_in_any_order(spark):
         for load in loads:
             load = telemetry.landed_rows(spark.createDataFrame([copies[k] for k in load], columns))
             maintain.merge_telemetry_rows(spark, f"{folder}/s", f"{folder}/q", load)
-        assert result(read_path(spark, f"{folder}/s", maintain.samples_schema(load))) == want
+        assert result(sample_blocks.read_rows(spark, f"{folder}/s", maintain.samples_schema(load))) == want
+
+
+def _telemetry(spark, rows):
+    """Landed telemetry made up for the test: (row, second, bus voltage, arrival minute) of one session."""
+    start = datetime(2026, 3, 1, 10)
+    return telemetry.landed_rows(spark.createDataFrame(
+        [("LONG.1", n, str(start + timedelta(seconds=s)), v, n, datetime(2026, 3, 1, 12, m)) for n, s, v, m in rows],
+        "session_id string, row_no long, ts string, eps_bus_voltage_v double, obc_frame_counter long, received_at timestamp"))
+
+
+def _events(df):
+    return sorted(tuple(r) for r in df.select(*maintain.EVENTS_SCHEMA.fieldNames()).collect())
+
+
+def test_loads_rewrite_only_their_blocks(spark, data_root):
+    """Late rows join, split and extend events across blocks of 40 rows, fewer than a drift window holds."""
+    limits = Campaign(spark, _base(data_root)).limits
+    volts = lambda n: 60.0 if n in (38, 39, 41, 42, 120, 230) else 28.0 + 0.05 * (n % 5) + (0.9 if n == 165 else 0)
+    row = lambda n, minute: (n, n * 8, volts(n), minute)
+    late = [40, 121, 150]
+    loads = [[row(n, 1) for n in range(2, 200) if n not in late], [row(n, 2) for n in range(200, 240)],
+             [row(n, 3) for n in late], [(1, -5, 28.0, 5)]]
+    folder = tempfile.mkdtemp(prefix="aitlens-blocks-")
+    written, landed = [], []
+    for load in loads:
+        change = maintain.merge_telemetry_rows(spark, f"{folder}/s", f"{folder}/q", _telemetry(spark, load), 40)
+        maintain.refresh_events(change, limits, f"{folder}/e")
+        written.append(sorted(int(r.part.rsplit(".", 1)[1]) for r in change.parts.collect()))
+        landed += load
+        samples = telemetry.telemetry_samples(_telemetry(spark, landed))
+        want = detect.anomaly_events(detect.detector_rows(samples, telemetry.telemetry_long(samples, limits), limits))
+        assert _events(maintain.read_events(spark, f"{folder}/e")) == _events(want)
+    # The last load brings an earlier first stamp, which moves the relative time of every sample.
+    assert written == [[0, 1, 2, 3, 4], [5], [1, 3], [0, 1, 2, 3, 4, 5]]
+    stored = sample_blocks.read_rows(spark, f"{folder}/s", maintain.samples_schema(samples))
+    assert _rows(stored, ["row_no"]) == _rows(samples, ["row_no"])
+
+
+def test_incremental_events_equal_batch(spark, data_root):
+    c = Campaign(spark, _base(data_root))
+    folder = tempfile.mkdtemp(prefix="aitlens-blocks-")
+    got = maintain.incremental_events(spark, c.raw_telemetry, c.limits, f"{folder}/s", f"{folder}/q", f"{folder}/e", 3, 1000)
+    assert _events(got) == _events(c.anomaly_events)
+
+
+def test_reading_blocks_opens_only_their_files(spark):
+    folder = tempfile.mkdtemp(prefix="aitlens-blocks-")
+    rows = _telemetry(spark, [(n, n, 28.0, 1) for n in range(100)])
+    change = maintain.merge_telemetry_rows(spark, folder + "/s", folder + "/q", rows, 10)
+    one = read_partitions(spark, folder + "/s", sample_blocks.with_part(change.schema), change.parts.where("part = 'LONG.1.3'"), "part")
+    assert sorted(r.row_no for r in one.collect()) == list(range(30, 40))
+    assert "dynamicpruning" in one._jdf.queryExecution().executedPlan().toString()
