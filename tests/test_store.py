@@ -54,3 +54,13 @@ def test_a_stop_half_way_leaves_the_old_table(spark, table, monkeypatch, step):
     assert rows_of(spark, path) == before
     store.replace_partitions(frame([("a", 9)]), path)
     assert rows_of(spark, path, frame([]).schema) == [("007", 4), ("a", 9), ("b", 2), ("c d/é", 3)]
+
+
+def test_a_partition_is_one_file_however_many_tasks_hold_its_rows(spark, tmp_path):
+    rows = spark.range(400).selectExpr("concat('S', id % 4) AS session_id", "id AS row_no").repartition(7)
+    for name, write in (("all", store.replace_table), ("some", store.replace_partitions)):
+        path = f"{tmp_path}/{name}"
+        write(rows, path)
+        files = [f.parent.name for f in (tmp_path / name / "data").rglob("*.parquet")]
+        assert sorted(files) == [f"session_id=S{k}" for k in range(4)]
+        assert store.read_path(spark, path, rows.schema).count() == 400
