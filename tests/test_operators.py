@@ -106,6 +106,27 @@ def test_rolling_z_blocks_match_single_block(spark):
     assert big.z.iloc[28] is None or math.isnan(big.z.iloc[28])     # 29 values: too few
 
 
+def test_drift_scores_equal_window_aggregates_across_batches(spark):
+    rng = np.random.default_rng(8)
+    rows = [(s, i, p, None if rng.random() < 0.1 else float("inf") if (s, i) == ("B", 60) else 0.1 if i % 150 > 90 else rng.normal(5, 1))
+            for s, n in (("A", 400), ("B", 90), ("C", 3)) for p in ("p", "q") for i in range(n)]
+    df = spark.createDataFrame(rows, "session_id string, sample_idx long, parameter string, value double")
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, 7)
+    try:
+        scored = detect.rolling_scores(df, [5, 40], block=64)
+        got = {tuple(r)[:3]: tuple(r)[3:] for r in scored.select("session_id", "parameter", "sample_idx", "z_5", "z_40").collect()}
+    finally:
+        spark.conf.set(setting, before)
+    assert "Window" not in scored._jdf.queryExecution().executedPlan().toString()
+    order = "OVER (PARTITION BY session_id, parameter ORDER BY sample_idx ROWS BETWEEN {} PRECEDING AND CURRENT ROW)"
+    z = [f"CASE WHEN value IS NOT NULL AND count(value) {w} >= {size // 2} AND stddev_samp(value) {w} > 0 "
+         f"THEN (value - avg(value) {w}) / stddev_samp(value) {w} END AS z_{size}" for size in (5, 40) for w in [order.format(size - 1)]]
+    want = {tuple(r)[:3]: tuple(r)[3:] for r in df.selectExpr("session_id", "parameter", "sample_idx", *z).collect()}
+    assert len(got) == len(rows) and repr(sorted(got.items())) == repr(sorted(want.items()))
+
+
 def test_limit_bounds_and_gap_boundary(spark):
     limits = spark.createDataFrame([(1, "eps_bus_voltage_v", "V", 31.0, 0.1, 29.5, 32.5, 28.0, 33.6, None)],
                                    LIMITS_SCHEMA)
