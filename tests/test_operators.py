@@ -331,3 +331,20 @@ def test_overlap_join_matches_all_pairs(spark):
     want = [(l[1], r[1]) for l in left for r in right
             if l[0] == r[0] and None not in (l[3], r[3]) and r[3] >= l[2] - 30 and r[2] <= l[3] + 30]
     assert sorted(got) == sorted(want) and len(got) == len(set(got)) and len(want) > 100
+
+
+def test_drift_scores_of_whole_samples_equal_those_of_single_values(spark):
+    # Made-up values with missing ones, a constant stretch, and a session shorter than the window.
+    rows = [(name, i + 2 * (i > 70), float(i), None if i % 17 == 3 else float(i * i % 23), 5.0 if i < 100 else float(i % 7))
+            for name, n in (("a", 200), ("b", 40)) for i in range(n)]
+    samples = spark.createDataFrame(rows, "session_id string, row_no long, t_rel_s double, p double, q double").withColumn(
+        "ts", F.timestamp_seconds("row_no"))
+    limits = spark.createDataFrame([(c, i, "V", 3.0, 1.0, 0.0, 20.0, 1.0, 21.0, c) for i, c in enumerate("pq")],
+                                   "parameter string, param_ord int, unit string, nominal double, std double, red_low double, "
+                                   "yellow_high double, yellow_low double, red_high double, description string")
+    scored = detect.scored_samples(samples)
+    assert scored.count() == len(rows)
+    want = detect.detector_rows(samples, telemetry.telemetry_long(samples, limits), limits)
+    got = detect.scored_rows(scored, limits).select(*want.columns)
+    assert sorted(got.collect(), key=str) == sorted(want.collect(), key=str)
+    assert got.where("z is not null").count() > 200
