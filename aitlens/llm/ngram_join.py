@@ -1,10 +1,12 @@
 """Documents whose word n-grams overlap: a grouped prefix join on Jaccard similarity.
 
-Order the shingles of all documents from rare to common. Two sets that are similar enough must then share
-one of the first few shingles of each, its prefix. Documents with the same prefix and size form one group,
-and only groups take part in the join on prefix shingles.
+Order the shingles of all documents from rare to common, and take each with the one that follows it in its
+document. A shingle that only one of two sets holds spoils few of these runs, so two sets that are similar
+enough must share one of the first runs of each, its prefix. Single shingles would do as well, but the larger
+the corpus, the more texts share one of them by chance; two in a row are shared by copies and hardly by others.
+Documents with the same prefix and size form one group, and only groups take part in the join on prefix runs.
 
-Pairs of groups must share enough of their prefixes to be similar at all. A shingle in many prefixes is not
+Pairs of groups must share enough of their prefixes to be similar at all. A run in many prefixes is not
 spelled out in pairs; its groups are tied to one of them instead. What hangs together becomes a family: every
 possible link lies within one. A family is then expanded to its members,
 once for each different set, and their true overlap is counted. A large family is cut into blocks by size
@@ -25,7 +27,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aitlens.llm.columns import append, pieces, presence, where_present
@@ -35,7 +37,7 @@ from aitlens.session import materialize
 
 CELLS = 1 << 20
 SLOTS = 16
-#: Shingles in up to so many prefixes are joined to pairs.
+#: Runs in up to so many prefixes are joined to pairs.
 FEW = 32
 #: The most different sets, and the most shingles, that one block holds.
 MEMBERS, SHINGLES = 1000, 1_500_000
@@ -77,8 +79,14 @@ def shingle_counts(docs: DataFrame, text: str, words: int) -> np.ndarray:
     return np.minimum(total.ravel(), 2**32 - 1).astype(np.uint32)
 
 
+def _width(percent: int) -> int:
+    """Shingles in a run: two, unless so many may differ that no run need be left."""
+    return 2 if percent > 50 else 1
+
+
 def _prefixes(docs: DataFrame, text: str, words: int, percent: int) -> DataFrame:
     """Per row: number of shingles, two hashes of the whole set, the group, and the prefix."""
+    width = _width(percent)
     counts = docs.sparkSession.sparkContext.broadcast(shingle_counts(docs, text, words))
 
     def start():
@@ -89,11 +97,16 @@ def _prefixes(docs: DataFrame, text: str, words: int, percent: int) -> DataFrame
             for row, own in _shingle_sets(column, words):
                 size[row] = len(own)
                 one[row], two[row] = own.sum(), np.bitwise_xor.reduce(mix(own))
-                length = len(own) - (percent * len(own) + 99) // 100 + 1
+                length = width * (100 - percent) * len(own) // 100 + 1
                 common = counts.value[(own % np.uint64(CELLS)).astype(np.int64)]
-                chosen = np.lexsort((own, common))[:length]
-                group[row] = mix(own[chosen]).sum() + np.uint64(len(own))
-                prefixes[row] = own[chosen[common[chosen] > 1]].view(np.int64)
+                chosen = np.lexsort((own, common))[:length + width - 1]
+                runs, shared = own[chosen], common[chosen] > 1
+                group[row] = mix(runs).sum() + np.uint64(len(own))
+                if width == 2:
+                    # The last shingle of a set is followed by its end, which all sets have.
+                    runs = mix(mix(runs[:length]) + np.append(runs[1:], np.uint64(0))[:length])
+                    shared = shared[:length] & np.append(shared[1:], True)[:length]
+                prefixes[row] = runs[shared].view(np.int64)
             return {"n_shingles": size, "one": one.view(np.int64), "two": two.view(np.int64),
                     "group_id": group.view(np.int64), "prefix": pa.array(prefixes, pa.list_(pa.int64()))}
         return compute
@@ -105,22 +118,23 @@ def _prefixes(docs: DataFrame, text: str, words: int, percent: int) -> DataFrame
 def _families(rows: DataFrame, percent: int) -> DataFrame:
     """(group_id, family) for groups that may hold similar documents.
 
-    Shingles in a few prefixes are joined to pairs of groups. Similar groups share many of them: whatever
-    else they share lies behind one of the two prefixes, where only so many shingles are left. Shingles in
-    many prefixes tie all their groups to one.
+    Runs in a few prefixes are joined to pairs of groups. Similar groups share many of them: a shingle that
+    only one of two sets holds spoils at most ``width`` runs there and one less in the other set, and all
+    other runs of the prefixes are the same. Runs in many prefixes tie all their groups to one.
     """
-    held = rows.select("group_id", "n_shingles", F.explode("prefix").alias("shingle"))
-    shared = (held.groupBy("shingle").agg(F.min("group_id").alias("least"), F.max("group_id").alias("last"))
-              .where("least < last").select("shingle"))
-    held = held.join(shared, "shingle").distinct()
-    counts = held.groupBy("shingle").agg(F.count("*").alias("groups"), F.min("group_id").alias("b"))
-    held = materialize(held.join(counts, "shingle"))
-    few = held.where(F.col("groups") <= FEW).select("shingle", F.col("group_id").alias("a"), F.col("n_shingles").alias("n"))
-    other = few.select("shingle", F.col("a").alias("b"), F.col("n").alias("m"))
-    behind = F.floor((F.greatest("n", "m") * percent + 99) / 100) - 1
-    needed = F.ceil((F.col("n") + F.col("m")) * percent / (100 + percent)) - behind
-    pairs = (few.join(other, "shingle").where((F.col("a") < F.col("b")) & (F.least("n", "m") * 100 >= F.greatest("n", "m") * percent))
-             .groupBy("a", "b", "n", "m").count().where(F.col("count") >= needed).select("a", "b"))
+    width = _width(percent)
+    of_run = Window.partitionBy("run")
+    held = rows.select("group_id", "n_shingles", F.explode("prefix").alias("run"))
+    held = (held.withColumns({"b": F.min("group_id").over(of_run), "last": F.max("group_id").over(of_run)})
+            .where("b < last").drop("last").distinct())
+    held = materialize(held.withColumn("groups", F.count("*").over(of_run)))
+    few = held.where(F.col("groups") <= FEW).select("run", F.col("group_id").alias("a"), F.col("n_shingles").alias("n"))
+    other = few.select("run", F.col("a").alias("b"), F.col("n").alias("m"))
+    both = F.ceil((F.col("n") + F.col("m")) * percent / (100 + percent))
+    left = lambda own, met: (F.floor(F.col(own) * (width * (100 - percent)) / 100) + 1
+                             - width * (F.col(own) - both) - (width - 1) * (F.col(met) - both))
+    pairs = (few.join(other, "run").where((F.col("a") < F.col("b")) & (F.least("n", "m") * 100 >= F.greatest("n", "m") * percent))
+             .groupBy("a", "b", "n", "m").count().where(F.col("count") >= F.least(left("n", "m"), left("m", "n"))).select("a", "b"))
     ties = pairs.unionByName(held.where(F.col("groups") > FEW).select(F.col("group_id").alias("a"), "b"))
     return components(ties).select(F.col("node").alias("group_id"), F.col("component").alias("family"))
 

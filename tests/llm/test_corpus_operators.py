@@ -284,3 +284,28 @@ def test_links_are_counted_once_across_blocks(spark, monkeypatch):
         monkeypatch.setattr(ngram_join, "MEMBERS", members)
         found = ngram_join.similar_documents(docs, words=4, percent=85).collect()
         assert {r.doc_id: r.n_links for r in found} == wanted and max(wanted.values()) > 5
+
+
+def test_texts_that_share_phrases_by_chance_form_no_family(spark, monkeypatch):
+    # So few counters tell rare shingles from common ones as badly as the usual number does in a very large corpus.
+    monkeypatch.setattr(ngram_join, "CELLS", ngram_join.SLOTS)
+    rng = random.Random(3)
+    texts = [" ".join(f"see page p{rng.randrange(50)} of word{k}x{n}" for n in range(20)) for k in range(200)]
+    texts.append(texts[7].replace("word7x3", "edited"))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    families = ngram_join._families(ngram_join._prefixes(docs, "text", 4, 85), 85)
+    assert [r["count"] for r in families.groupBy("family").count().collect()] == [2]
+
+
+@pytest.mark.parametrize("percent", [40, 60])
+def test_similar_documents_at_other_thresholds(spark, percent):
+    rng = random.Random(percent)
+    texts = []
+    for k in range(12):
+        words = [f"w{k}x{n}" for n in range(rng.choice([1, 2, 5, 30]))]
+        texts += [" ".join(words), *[" ".join(x for x in words if rng.random() > share) for share in (0.1, 0.3, 0.6)]]
+    sets = [set(x.split()) for x in texts]
+    wanted = [max(0, sum(bool(x) and 100 * len(x & y) >= percent * len(x | y) for y in sets) - 1) for x in sets]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = ngram_join.similar_documents(docs, words=1, percent=percent).collect()
+    assert [r.n_links for r in sorted(found)] == wanted
