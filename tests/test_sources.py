@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from aitlens.plans import file_jobs
 from aitlens.plans.store import read_table
-from aitlens.sources import files
+from aitlens.sources import files, logs
 from bruteforce import parse_iso
 
 
@@ -116,3 +116,15 @@ def test_quoted_fields(spark):
     lines = ['a,,"b ""c"", d",', '"x" ,"unclosed,1', "", '"",""""']
     rows = spark.createDataFrame([(x,) for x in lines], "line string").select(files.csv_fields(F.col("line")).alias("f"))
     assert [r.f for r in rows.collect()] == [["a", "", 'b "c", d', ""], ["x", '"unclosed', "1"], [""], ["", '"']]
+
+
+def test_a_log_line_is_matched_once(spark):
+    stamp = "2026-07-03T13:32:54Z"
+    # Made-up lines: one with the mark between groups in its message, one that looks like marked groups.
+    lines = [f"{stamp} [INFO] EPS | a{logs.MARK}b (EPS-1)", logs.MARK.join([stamp, "INFO", "EPS", "", "m"])]
+    events = logs.parse_lines(spark.createDataFrame([("s", "f", n, x) for n, x in enumerate(lines)],
+                                                    "session_id string, file_name string, line_no long, line string"))
+    found = {r.line_no: (r.level, r.message, r.code, r.parsed) for r in events.collect()}
+    assert found == {0: ("INFO", f"a{logs.MARK}b", "EPS-1", True), 1: ("UNKNOWN", lines[1], None, False)}
+    plan = events._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count(r"\|(.*?)") == 1

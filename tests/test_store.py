@@ -64,3 +64,15 @@ def test_a_partition_is_one_file_however_many_tasks_hold_its_rows(spark, tmp_pat
         files = [f.parent.name for f in (tmp_path / name / "data").rglob("*.parquet")]
         assert sorted(files) == [f"session_id=S{k}" for k in range(4)]
         assert store.read_path(spark, path, rows.schema).count() == 400
+
+
+def test_reading_lists_only_versions_in_use(spark, table):
+    path, frame = table
+    store.replace_partitions(frame([("a", 5), (None, 6)]), path)
+    store.replace_partitions(frame([("a", 7), ("b, {x}%=", 8), (None, 9)]), path)
+    current = {r.version for r in store._state(spark, path).collect()}
+    for rows in (store.read_path(spark, path, frame([]).schema),
+                 store.read_partitions(spark, path, frame([]).schema, spark.createDataFrame([("a",), ("b",)], "part string"), "session_id")):
+        assert {x.split("/version=")[1].split("/")[0] for x in rows.inputFiles() if "/version=" in x} <= current
+    assert set(map(tuple, store.read_path(spark, path).select("session_id", "value").collect())) == {
+        ("007", 4), ("a", 7), ("b", 2), ("c d/é", 3), ("b, {x}%=", 8), (None, 9)}
